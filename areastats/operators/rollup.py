@@ -214,8 +214,8 @@ def catalog_rules(
     """Rule of every (project, measure) from catalog variable rows.
 
     The ORG variable of the project's survey carrying the measure gives the
-    rule (the first by table and order if several); without one, the
-    template survey's. ``overrides`` maps a measure, or a (project, measure)
+    rule (the first by table and order if several); where it has none (no
+    variable, or the attribute is absent), the template survey's. ``overrides`` maps a measure, or a (project, measure)
     pair, to rule text and wins over the catalog.
     """
     guid_to_measure = {}
@@ -235,7 +235,7 @@ def catalog_rules(
                 text = overrides[(p, m)]
             elif m in overrides:
                 text = overrides[m]
-            elif (p, m) in own:
+            elif own.get((p, m)) is not None:
                 text = own[(p, m)]
             else:
                 text = own.get((template, m))
