@@ -276,8 +276,13 @@ def inherit_display_names(surveys: DataFrame, template: str) -> DataFrame:
 
     A survey's year is the last four characters of its id.
     """
-    tpl = surveys.filter(F.col("survey") == template).select(F.col("display_name").alias("_tpl"))
-    return surveys.join(F.broadcast(tpl.limit(1)), how="left").select(
+    tpl = (
+        surveys.filter(F.col("survey") == template)
+        .agg(F.max("display_name").alias("_tpl"))
+        .withColumn("_k", F.lit(1))
+    )
+    # One row: the template's name, joined to every survey.
+    return surveys.withColumn("_k", F.lit(1)).join(F.broadcast(tpl), "_k", "left").select(
         "survey",
         F.when(F.col("survey") == template, F.col("display_name"))
         .otherwise(year_display_name(F.col("_tpl"), F.right("survey", F.lit(4))))

@@ -177,3 +177,153 @@ def split_wide_tables(spark: SparkSession, data_dir: str, width: int = 200) -> D
     """Column chunk of every measure a file fills, for width-limited targets."""
     filled = facts_ops.filled_measures(Tables(spark, data_dir)["area_facts"])
     return facts_ops.split_wide(filled, width)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named like the tables.
+
+LEVEL_IDS = ("SL010", "SL030", "SL040", "SL050", "SL140")
+MEASURES = tuple(f"pad_v{n}" for n in range(1, 24))
+
+COVERED_AREAS_SQL = """
+SELECT DISTINCT c.dataset, g.sumlev, g.fips, g.name
+FROM gazetteer g JOIN (SELECT DISTINCT dataset, label FROM geo_coverage) c ON g.type = c.label
+"""
+
+DUPLICATE_GAZETTEER_CODES_SQL = """
+SELECT fips, count(*) AS n_rows, list_sort(list_distinct(list(name))) AS names
+FROM gazetteer GROUP BY fips HAVING count(*) > 1
+"""
+
+ORPHAN_AREAS_SQL = f"""
+WITH lv AS (SELECT DISTINCT sumlev, ord, code_len FROM geo_levels WHERE project = '{REFERENCE_PROJECT}'),
+pl AS (SELECT c.sumlev, p.sumlev AS parent_sumlev, p.code_len AS parent_len
+       FROM lv c JOIN lv p ON p.ord = c.ord - 1)
+SELECT DISTINCT g.sumlev, g.fips, left(g.fips, pl.parent_len) AS parent_code
+FROM gazetteer g JOIN pl ON g.sumlev = pl.sumlev
+WHERE NOT EXISTS (SELECT 1 FROM gazetteer q WHERE q.sumlev = pl.parent_sumlev AND q.fips = left(g.fips, pl.parent_len))
+"""
+
+MANIFEST_NUMBERS_SQL = """
+SELECT project, filename, split_part(filename, '_', 1) AS dataset, name AS title,
+       printf('%03d', CAST(row_number() OVER (PARTITION BY project ORDER BY line) + 4 AS INTEGER)) AS table_suffix
+FROM (SELECT DISTINCT * FROM file_manifest)
+"""
+
+NUMBER_TABLES_SQL = f"""
+SELECT m.project, m.filename, m.dataset, m.table_suffix, m.title
+FROM ({MANIFEST_NUMBERS_SQL}) m
+WHERE EXISTS (SELECT 1 FROM area_facts f WHERE f.project = m.project AND f.source_file = m.filename)
+"""
+
+REFRESH_TABLE_REGISTRY_SQL = f"""
+SELECT DISTINCT m.filename AS desc_name, m.table_suffix AS code_name, CAST(right(m.project, 4) AS INTEGER) AS project_year
+FROM ({MANIFEST_NUMBERS_SQL}) m
+WHERE EXISTS (SELECT 1 FROM area_facts f WHERE f.project = m.project AND f.source_file = m.filename)
+"""
+
+FACTS_LONG_FORM_SQL = (
+    "SELECT project, source_file, delivered_at, geo, sumlev, measure, value FROM (UNPIVOT (SELECT project, source_file, "
+    "delivered_at, geo, sumlev, "
+    + ", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in MEASURES[:22])
+    + " FROM area_facts) ON "
+    + ", ".join(MEASURES[:22])
+    + " INTO NAME measure VALUE value)"
+)
+
+
+def _ancestor_sql(row: str, levels_alias: str = "lv") -> tuple[str, str, str]:
+    """Select list, joins and qname for ancestors of ``row`` (alias with project, fips, row_ord)."""
+    cols, joins = [], []
+    for lid in LEVEL_IDS:
+        p = lid.lower()
+        joins.append(
+            f"LEFT JOIN {levels_alias} l{p} ON l{p}.project = {row}.project AND l{p}.sumlev = '{lid}' "
+            f"LEFT JOIN gazetteer n{p} ON n{p}.sumlev = '{lid}' AND l{p}.ord <= {row}.row_ord "
+            f"AND n{p}.fips = left({row}.fips, l{p}.code_len)"
+        )
+        cols.append(
+            f"CASE WHEN l{p}.ord <= {row}.row_ord THEN CASE WHEN l{p}.part_len = 0 THEN left({row}.fips, l{p}.code_len) "
+            f"ELSE right(left({row}.fips, l{p}.code_len), l{p}.part_len) END END AS {p}_fips, n{p}.name AS {p}_name"
+        )
+    qname = "concat_ws(', ', " + ", ".join(f"n{lid.lower()}.name" for lid in reversed(LEVEL_IDS)) + ") AS qname"
+    return ", ".join(cols), " ".join(joins), qname
+
+
+_ANC_COLS, _ANC_JOINS, _ANC_QNAME = _ancestor_sql("g")
+
+ATTACH_AREA_ANCESTORS_SQL = f"""
+WITH lv AS (SELECT DISTINCT project, ord, sumlev, code_len, part_len FROM geo_levels WHERE project = '{REFERENCE_PROJECT}'),
+g AS (SELECT l.project, g.sumlev, g.fips, g.name, l.ord AS row_ord FROM gazetteer g JOIN lv l ON g.sumlev = l.sumlev)
+SELECT g.sumlev, g.fips, g.name, {_ANC_QNAME}, {_ANC_COLS}
+FROM g {_ANC_JOINS}
+"""
+
+COVERED_BY_FILE_SQL = """
+WITH lv AS (SELECT DISTINCT project, ord, sumlev, code_len, part_len FROM geo_levels),
+cov AS (SELECT DISTINCT dataset, label FROM geo_coverage),
+files AS (SELECT DISTINCT project, source_file, split_part(source_file, '_', 1) AS dataset FROM area_facts)
+SELECT f.project, f.source_file, g.sumlev, g.fips, g.name, l.ord AS row_ord
+FROM files f JOIN cov c ON c.dataset = f.dataset
+JOIN gazetteer g ON g.type = c.label
+JOIN lv l ON l.project = f.project AND l.sumlev = g.sumlev
+"""
+
+_FACT_MATCH = "f.project = g.project AND f.source_file = g.source_file AND f.geo = g.fips AND (f.sumlev IS NULL OR f.sumlev = g.sumlev)"
+
+LOAD_LEVEL_TABLES_SQL = f"""
+WITH lv AS (SELECT DISTINCT project, ord, sumlev, code_len, part_len FROM geo_levels),
+g AS ({COVERED_BY_FILE_SQL}),
+man AS ({MANIFEST_NUMBERS_SQL})
+SELECT g.project, g.source_file, man.table_suffix, g.sumlev, g.fips, g.name, {_ANC_QNAME}, {_ANC_COLS},
+       {", ".join(f"f.{m}" for m in MEASURES)}
+FROM g LEFT JOIN area_facts f ON {_FACT_MATCH}
+LEFT JOIN man ON man.project = g.project AND man.filename = g.source_file
+{_ANC_JOINS}
+"""
+
+FACT_LOAD_AUDIT_SQL = f"""
+WITH g AS ({COVERED_BY_FILE_SQL}),
+fk AS (SELECT project, source_file, sumlev, geo, count(*) AS n_rows FROM area_facts GROUP BY ALL),
+m AS (SELECT fk.project, fk.source_file, fk.sumlev, fk.geo, any_value(fk.n_rows) AS n_rows, count(g.fips) AS n_match
+      FROM fk LEFT JOIN g ON g.project = fk.project AND g.source_file = fk.source_file AND g.fips = fk.geo
+                        AND (fk.sumlev IS NULL OR fk.sumlev = g.sumlev)
+      GROUP BY fk.project, fk.source_file, fk.sumlev, fk.geo),
+per AS (SELECT project, source_file, sum(n_rows) AS input_rows,
+               coalesce(sum(n_rows) FILTER (WHERE n_match > 0), 0) AS matched,
+               coalesce(sum(n_rows * (n_match - 1)) FILTER (WHERE n_match > 0), 0) AS fanout
+        FROM m GROUP BY ALL),
+pad AS (SELECT g.project, g.source_file, count(*) AS padded FROM g
+        WHERE NOT EXISTS (SELECT 1 FROM area_facts f WHERE {_FACT_MATCH}) GROUP BY ALL)
+SELECT per.project, per.source_file, CAST(input_rows AS BIGINT) AS input_rows, CAST(matched AS BIGINT) AS matched_rows,
+       CAST(input_rows - matched AS BIGINT) AS rejected_rows, CAST(fanout AS BIGINT) AS fanout_rows,
+       CAST(coalesce(padded, 0) AS BIGINT) AS padded_rows
+FROM per LEFT JOIN pad USING (project, source_file)
+"""
+
+AREAS_WITHOUT_DATA_SQL = f"""
+WITH g AS ({COVERED_BY_FILE_SQL})
+SELECT DISTINCT g.project, g.source_file, g.sumlev, g.fips FROM g
+WHERE NOT EXISTS (SELECT 1 FROM area_facts f WHERE {_FACT_MATCH})
+"""
+
+QUARANTINE_UNMATCHED_FACTS_SQL = f"""
+WITH g AS ({COVERED_BY_FILE_SQL}),
+lens AS (SELECT DISTINCT project, code_len FROM geo_levels)
+SELECT f.project, f.source_file, f.delivered_at, f.geo, f.sumlev,
+       CASE WHEN NOT regexp_full_match(f.geo, '[0-9]+')
+                 OR NOT EXISTS (SELECT 1 FROM lens WHERE lens.project = f.project AND lens.code_len = length(f.geo))
+            THEN 'malformed'
+            WHEN NOT EXISTS (SELECT 1 FROM gazetteer q WHERE q.fips = f.geo) THEN 'unknown_code'
+            ELSE 'not_covered' END AS reason
+FROM area_facts f
+WHERE NOT EXISTS (SELECT 1 FROM g WHERE {_FACT_MATCH})
+"""
+
+MERGE_FACT_DELIVERIES_SQL = (
+    "SELECT project, source_file, delivered_at, geo, sumlev, "
+    + ", ".join(MEASURES)
+    + " FROM (SELECT *, row_number() OVER (PARTITION BY project, source_file, sumlev, geo ORDER BY delivered_at DESC, "
+    + ", ".join(f"{m} DESC NULLS LAST" for m in MEASURES)
+    + ") AS rn FROM area_facts) WHERE rn = 1"
+)

@@ -111,3 +111,131 @@ def reconcile_register_with_facts(spark: SparkSession, data_dir: str) -> DataFra
         "published_population",
         (F.col("register_population") - F.col("published_population")).alias("difference"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named like the tables.
+
+DEDUPED_RECORDS_SQL = "SELECT DISTINCT ON (record_id) * FROM residents"
+
+AGE_STRUCTURE_SQL = f"""
+WITH r AS ({DEDUPED_RECORDS_SQL})
+SELECT year, municipality_code,
+       count(*) FILTER (WHERE age < 18) AS under_18,
+       count(*) FILTER (WHERE age BETWEEN 18 AND 34) AS age_18_34,
+       count(*) FILTER (WHERE age BETWEEN 35 AND 64) AS age_35_64,
+       count(*) FILTER (WHERE age >= 65) AS age_65_plus,
+       count(*) FILTER (WHERE age IS NULL) AS unknown_age,
+       avg(age + 0.5) AS mean_age
+FROM r GROUP BY year, municipality_code
+"""
+
+SEX_RATIO_SQL = f"""
+WITH r AS ({DEDUPED_RECORDS_SQL}),
+c AS (SELECT year, municipality_code,
+             count(*) FILTER (WHERE upper(trim(sex)) = 'H') AS men,
+             count(*) FILTER (WHERE upper(trim(sex)) = 'M') AS women
+      FROM r GROUP BY year, municipality_code)
+SELECT year, municipality_code, men, women,
+       CASE WHEN men = 0 THEN NULL ELSE 100.0 * women / men END AS women_per_100_men
+FROM c
+"""
+
+POPULATION_PYRAMID_SQL = f"""
+WITH r AS ({DEDUPED_RECORDS_SQL})
+SELECT year, left(municipality_code, 6) AS province, upper(trim(sex)) AS sex,
+       CAST(least(floor(age / 5) * 5, 100) AS INTEGER) AS band_start,
+       count(*) AS persons, sum(weight) AS weighted_persons
+FROM r WHERE age IS NOT NULL AND upper(trim(sex)) IN ('H', 'M')
+GROUP BY ALL
+"""
+
+TOP_BIRTH_PLACE_SQL = f"""
+WITH r AS ({DEDUPED_RECORDS_SQL}),
+c AS (SELECT year, municipality_code, lower(trim(birth_place)) AS birth_place, count(*) AS persons
+      FROM r WHERE birth_place IS NOT NULL GROUP BY ALL),
+t AS (SELECT *, sum(persons) OVER (PARTITION BY year, municipality_code) AS total,
+             row_number() OVER (PARTITION BY year, municipality_code ORDER BY persons DESC, birth_place) AS rn
+      FROM c)
+SELECT year, municipality_code, birth_place, persons, persons / total AS share FROM t WHERE rn = 1
+"""
+
+FOREIGN_BORN_SHARE_SQL = f"""
+WITH r AS ({DEDUPED_RECORDS_SQL}),
+c AS (SELECT year, municipality_code, count(*) AS known,
+             count(*) FILTER (WHERE starts_with(lower(trim(birth_place)), 'extranjero')) AS abroad,
+             coalesce(sum(weight) FILTER (WHERE starts_with(lower(trim(birth_place)), 'extranjero')), 0) AS w_abroad,
+             sum(weight) AS w_known
+      FROM r WHERE birth_place IS NOT NULL GROUP BY ALL)
+SELECT year, municipality_code, known, abroad, abroad / known AS share,
+       CASE WHEN w_known = 0 THEN NULL ELSE w_abroad / w_known END AS weighted_share
+FROM c
+"""
+
+LATE_REGISTRATIONS_SQL = f"""
+WITH r AS (SELECT *, make_timestamp(year, 1, 1, 0, 0, 0) AS ref FROM ({DEDUPED_RECORDS_SQL})),
+c AS (SELECT year, municipality_code, count(*) AS records,
+             count(*) FILTER (WHERE registered_at >= ref) AS late_records,
+             max(floor(epoch(registered_at - ref) / 86400)) FILTER (WHERE registered_at >= ref) AS max_days
+      FROM r GROUP BY year, municipality_code)
+SELECT year, municipality_code, records, late_records, late_records / records AS late_share,
+       CAST(max_days AS INTEGER) AS max_days_late
+FROM c
+"""
+
+HOUSEHOLD_SIZE_DISTRIBUTION_SQL = """
+WITH h AS (SELECT year, household_id, count(DISTINCT person_id) AS household_size FROM residents GROUP BY ALL)
+SELECT year, CAST(household_size AS INTEGER) AS household_size, count(*) AS households,
+       count(*) * any_value(household_size) AS persons
+FROM h GROUP BY year, household_size
+"""
+
+MIGRATION_FLOWS_SQL = """
+WITH pm AS (
+  SELECT person_id, year, municipality_code FROM (
+    SELECT *, row_number() OVER (PARTITION BY person_id, year
+                                 ORDER BY registered_at DESC, municipality_code) AS rn
+    FROM residents) WHERE rn = 1)
+SELECT a.year AS year_from, a.municipality_code AS origin, b.municipality_code AS destination,
+       count(DISTINCT a.person_id) AS movers
+FROM pm a JOIN pm b ON a.person_id = b.person_id AND b.year = a.year + 1
+WHERE a.municipality_code <> b.municipality_code
+GROUP BY ALL
+"""
+
+TABULATE_RESIDENTS_BY_AREA_SQL = f"""
+WITH r AS ({DEDUPED_RECORDS_SQL}),
+lv AS (SELECT DISTINCT sumlev, code_len FROM geo_levels WHERE project = '{REFERENCE_PROJECT}'),
+x AS (SELECT r.year, lv.sumlev,
+             CASE WHEN lv.code_len <= 11 THEN left(r.municipality_code, lv.code_len) ELSE r.tract_code END AS fips,
+             upper(trim(r.sex)) AS s, r.weight
+      FROM r CROSS JOIN lv)
+SELECT year, sumlev, fips, count(*) AS population,
+       count(*) FILTER (WHERE s = 'H') AS men, count(*) FILTER (WHERE s = 'M') AS women,
+       sum(weight) AS weighted_population
+FROM x WHERE fips IS NOT NULL GROUP BY ALL
+"""
+
+# Latest delivery per key; among tied deliveries the greatest whole row, as merge_latest does.
+LATEST_FACTS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY project, source_file, sumlev, geo "
+    "ORDER BY delivered_at DESC, "
+    + ", ".join(f"pad_v{n} DESC NULLS LAST" for n in range(1, 24))
+    + ") AS rn FROM area_facts) WHERE rn = 1"
+)
+
+PUBLISHED_POPULATION_SQL = f"""
+SELECT CAST(right(project, 4) AS INTEGER) AS year, geo AS fips, pad_v1 AS published_population
+FROM ({LATEST_FACTS_SQL})
+WHERE source_file = 'PAD_Tabla1.csv' AND starts_with(project, 'PAD')
+  AND (sumlev = 'SL050' OR (sumlev IS NULL AND length(geo) = 11))
+"""
+
+RECONCILE_REGISTER_WITH_FACTS_SQL = f"""
+WITH r AS ({DEDUPED_RECORDS_SQL}),
+reg AS (SELECT year, municipality_code AS fips, count(*) AS register_population FROM r GROUP BY ALL),
+pub AS ({PUBLISHED_POPULATION_SQL})
+SELECT year, fips, register_population, published_population,
+       register_population - published_population AS difference
+FROM reg FULL JOIN pub USING (year, fips)
+"""

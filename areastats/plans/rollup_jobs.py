@@ -220,3 +220,84 @@ def check_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.filter(
         F.col("parent_value").isNotNull() & (F.col("n_children") > 0) & (F.col("children_sum") != F.col("parent_value"))
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named like the tables
+# (default source level).
+
+_LATEST_FACTS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY project, source_file, sumlev, geo "
+    "ORDER BY delivered_at DESC, "
+    + ", ".join(f"pad_v{n} DESC NULLS LAST" for n in range(1, 24))
+    + ") AS rn FROM area_facts) WHERE rn = 1"
+)
+
+# Source rows expanded to every level at or above the source level: (project, source_file, sumlev, fips, measures).
+EXPANDED_SOURCE_ROWS_SQL = f"""
+SELECT s.project, s.source_file, up.sumlev, left(s.geo, up.code_len) AS fips, s.geo,
+       s.* EXCLUDE (project, source_file, sumlev, geo, delivered_at)
+FROM ({_LATEST_FACTS_SQL}) s
+JOIN (SELECT l.project, l.sumlev, l.code_len
+      FROM (SELECT DISTINCT project, ord, sumlev, code_len FROM geo_levels) l
+      JOIN (SELECT DISTINCT project, ord FROM geo_levels WHERE sumlev = '{SOURCE_LEVEL}') src
+        ON src.project = l.project AND l.ord <= src.ord) up ON up.project = s.project
+WHERE (s.sumlev = '{SOURCE_LEVEL}' OR s.sumlev IS NULL)
+  AND s.geo IN (SELECT fips FROM gazetteer WHERE sumlev = '{SOURCE_LEVEL}')
+"""
+
+ROLLUP_ADD_SQL = f"""
+WITH x AS ({EXPANDED_SOURCE_ROWS_SQL}),
+y AS (SELECT project, source_file, sumlev, fips,
+        {", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in ADDITIVE_MEASURES)} FROM x),
+u AS (UNPIVOT INCLUDE NULLS y ON {", ".join(ADDITIVE_MEASURES)} INTO NAME measure VALUE value)
+SELECT project, source_file, sumlev, fips, measure, sum(value) AS value, count(value) AS n_sources
+FROM u GROUP BY ALL
+"""
+
+ROLLUP_DENSITY_SQL = f"""
+WITH x AS ({EXPANDED_SOURCE_ROWS_SQL})
+SELECT project, sumlev, fips, CAST(sum(pad_v1) AS BIGINT) AS population, sum(pad_v4) AS area_km2,
+       CASE WHEN sum(pad_v4) = 0 THEN NULL ELSE sum(pad_v1) / sum(pad_v4) END AS density
+FROM x GROUP BY ALL
+"""
+
+ROLLUP_SEX_RATIO_SQL = f"""
+WITH x AS ({EXPANDED_SOURCE_ROWS_SQL})
+SELECT project, sumlev, fips, CAST(sum(pad_v2) AS BIGINT) AS men, CAST(sum(pad_v3) AS BIGINT) AS women,
+       CASE WHEN sum(pad_v2) = 0 THEN NULL ELSE 100.0 * sum(pad_v3) / sum(pad_v2) END AS women_per_100_men
+FROM x GROUP BY ALL
+"""
+
+ROLLUP_HOUSEHOLD_SIZE_SQL = f"""
+WITH x AS ({EXPANDED_SOURCE_ROWS_SQL}),
+p AS (SELECT project, sumlev, fips, geo, max(pad_v20) AS hh, max(pad_v21) AS size FROM x GROUP BY ALL),
+a AS (SELECT project, sumlev, fips,
+             sum(hh) FILTER (WHERE hh IS NOT NULL AND size IS NOT NULL) AS households,
+             sum(hh * size) FILTER (WHERE hh IS NOT NULL AND size IS NOT NULL) AS weighted
+      FROM p GROUP BY ALL)
+SELECT project, sumlev, fips, CAST(households AS BIGINT) AS households,
+       CASE WHEN households = 0 THEN NULL ELSE weighted / households END AS mean_size
+FROM a
+"""
+
+_BRACKET_SUMS = ", ".join(f"coalesce(sum({b.measure}), 0) AS b{i}" for i, b in enumerate(INCOME_BRACKETS))
+_RUNNING = [" + ".join(f"b{j}" for j in range(i + 1)) for i in range(len(INCOME_BRACKETS))]
+_MEDIAN_CASES = " ".join(
+    f"WHEN ({_RUNNING[i]}) >= n / 2.0 THEN "
+    + (
+        f"{float(b.lo)}"
+        if b.hi is None
+        else f"{float(b.lo)} + (n / 2.0 - ({_RUNNING[i - 1] if i else '0'})) / b{i} * {float(b.hi - b.lo)}"
+    )
+    for i, b in enumerate(INCOME_BRACKETS)
+)
+
+ROLLUP_MEDIAN_INCOME_SQL = f"""
+WITH x AS ({EXPANDED_SOURCE_ROWS_SQL}),
+a AS (SELECT project, sumlev, fips, {_BRACKET_SUMS} FROM x GROUP BY ALL),
+b AS (SELECT *, {" + ".join(f"b{i}" for i in range(len(INCOME_BRACKETS)))} AS n FROM a)
+SELECT project, sumlev, fips, CAST(n AS BIGINT) AS households,
+       CASE WHEN n = 0 THEN NULL {_MEDIAN_CASES} END AS median_income
+FROM b
+"""
