@@ -250,7 +250,7 @@ ROLLUP_ADD_SQL = f"""
 WITH x AS ({EXPANDED_SOURCE_ROWS_SQL}),
 y AS (SELECT project, source_file, sumlev, fips,
         {", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in ADDITIVE_MEASURES)} FROM x),
-u AS (UNPIVOT INCLUDE NULLS y ON {", ".join(ADDITIVE_MEASURES)} INTO NAME measure VALUE value)
+u AS (SELECT * FROM y UNPIVOT INCLUDE NULLS (value FOR measure IN ({", ".join(ADDITIVE_MEASURES)})))
 SELECT project, source_file, sumlev, fips, measure, sum(value) AS value, count(value) AS n_sources
 FROM u GROUP BY ALL
 """
