@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from areastats.sources import read_table, replace_partitions, stage, write_table
+
 FACT_KEYS = ("project", "source_file", "sumlev", "geo")
 FACT_ID_COLUMNS = ("project", "source_file", "delivered_at", "geo", "sumlev")
 
@@ -100,3 +102,46 @@ def split_wide(filled: DataFrame, width: int = 200) -> DataFrame:
         "measure",
         (F.floor((F.row_number().over(w) - 1) / width) + 1).cast("int").alias("chunk_no"),
     )
+
+
+def upsert_latest(
+    updates: DataFrame,
+    target: str,
+    keys: tuple[str, ...] = FACT_KEYS,
+    partition_by: tuple[str, ...] = ("project", "source_file"),
+) -> DataFrame:
+    """Merge ``updates`` into the latest-row-per-key table at ``target``.
+
+    Only partitions holding a key whose latest row changes are rewritten (by
+    dynamic partition overwrite); the others are not touched. The rewritten
+    partitions are the merge of their current rows with the new ones, staged
+    under the checkpoint folder first, because a table cannot be replaced
+    while it is being read. Merging is idempotent and keeps the latest row,
+    so running the same upsert again, also after a stop part-way, gives the
+    same table. Returns the changed rows.
+    """
+    spark = updates.sparkSession
+    incoming = merge_latest(updates, keys)
+    current = read_table(spark, target)
+    if current is None:
+        write_table(incoming, target, partition_by)
+        return incoming
+    current = current.select(*incoming.columns)
+    cur = current.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.struct(*current.columns).alias("_cur"))
+    on = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"_c_{k}"))
+        on = cond if on is None else on & cond
+    cmp = incoming.join(cur, on, "left")
+    changed = cmp.filter(
+        F.col("_cur").isNull()
+        | (
+            ~F.struct(*incoming.columns).eqNullSafe(F.col("_cur"))
+            & (F.col("delivered_at") >= F.col("_cur.delivered_at"))
+        )
+    ).select(*incoming.columns)
+    changed = stage(changed, "fact-upsert-changes")
+    touched = changed.select(*partition_by).distinct()
+    rewrite = merge_latest(current.join(touched, list(partition_by), "left_semi").unionByName(changed), keys)
+    replace_partitions(stage(rewrite, "fact-upsert-partitions"), target, partition_by)
+    return changed

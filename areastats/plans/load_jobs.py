@@ -15,7 +15,7 @@ from areastats.operators import facts as facts_ops
 from areastats.operators import hierarchy, load
 from areastats.operators.levels import clean_levels, collect_levels, level_acronyms as _acronyms
 from areastats.operators.levels import level_key_columns
-from areastats.sources import Tables
+from areastats.sources import Tables, replace_partitions, write_table
 
 # The project whose level configuration serves jobs that read the gazetteer alone.
 REFERENCE_PROJECT = "PAD2018"
@@ -168,6 +168,34 @@ def merge_fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts_ops.merge_latest(Tables(spark, data_dir)["area_facts"])
 
 
+def write_merged_facts(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Upsert the folder's fact rows into the merged fact table at ``target``.
+
+    The table is partitioned by project and file; only partitions with a
+    changed key are rewritten. Returns the rows that changed.
+    """
+    return facts_ops.upsert_latest(Tables(spark, data_dir)["area_facts"], target)
+
+
+def write_quarantine(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Write the fact rows the load cannot place, with all their columns and the reason, to ``target``."""
+    t, lv_df = _load_inputs(spark, data_dir)
+    write_table(load.quarantine(t["area_facts"], t["gazetteer"], t["geo_coverage"], lv_df), target)
+    return spark.read.parquet(target)
+
+
+def write_table_registry(spark: SparkSession, data_dir: str, registry: str) -> DataFrame:
+    """Replace the registry rows of every project year loaded from ``data_dir``.
+
+    The registry is partitioned by ``project_year``; the years present in the
+    new rows are replaced whole and the other years are kept, so a rerun
+    leaves the registry unchanged.
+    """
+    t = Tables(spark, data_dir)
+    replace_partitions(registry_rows(t["area_facts"], t["file_manifest"]), registry, ["project_year"])
+    return spark.read.parquet(registry)
+
+
 def facts_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fact row and non-null numeric measure."""
     return facts_ops.long_form(Tables(spark, data_dir)["area_facts"])

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from areastats.operators import register
 from areastats.operators.facts import merge_latest
 from areastats.operators.levels import clean_levels
-from areastats.sources import Tables
+from areastats.sources import Tables, replace_partitions
 
 REFERENCE_PROJECT = "PAD2018"
+# File name under which register counts enter the load; dataset REN.
+REGISTER_FACT_FILE = "REN_Padron.csv"
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,16 @@ def dedupe_register_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _records(spark, data_dir)
 
 
+def write_deduped_records(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Write the deduplicated register as a table partitioned by year.
+
+    Only the years present in the input are replaced, so loading one more
+    yearly extract keeps the earlier ones and a rerun changes nothing.
+    """
+    replace_partitions(_records(spark, data_dir), target, ["year"])
+    return spark.read.parquet(target)
+
+
 def age_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residents per municipality and year in broad age bands, and their mean age."""
     return register.age_structure(_records(spark, data_dir))
@@ -82,6 +94,53 @@ def tabulate_residents_by_area(spark: SparkSession, data_dir: str, project: str
     return register.tabulate_by_area(_records(spark, data_dir), [(r["sumlev"], r["code_len"]) for r in lv])
 
 
+def register_fact_rows(
+    counts: DataFrame, facts_schema, project_prefix: str = "PAD", source_file: str = REGISTER_FACT_FILE
+) -> DataFrame:
+    """Area counts as fact rows of the load's input shape.
+
+    Project ``{prefix}{year}``, the given file name (its dataset, the text
+    before the first ``_``, picks the levels the coverage list gives it) and
+    delivery time 1 January of the year, the register's reference date.
+    Population, men and women fill the first three measures, the same
+    quantities the publication's first table carries; the other measures are
+    typed NULLs. Weighted population has no measure slot and is not carried.
+    """
+    filled = {"pad_v1": "population", "pad_v2": "men", "pad_v3": "women"}
+    cols = {
+        "project": F.concat(F.lit(project_prefix), F.col("year").cast("string")),
+        "source_file": F.lit(source_file),
+        "delivered_at": F.make_timestamp_ntz(F.col("year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)),
+        "geo": F.col("fips"),
+        "sumlev": F.col("sumlev"),
+    }
+    out = []
+    for f in facts_schema.fields:
+        if f.name in cols:
+            out.append(cols[f.name].cast(f.dataType).alias(f.name))
+        elif f.name in filled:
+            out.append(F.col(filled[f.name]).cast(f.dataType).alias(f.name))
+        else:
+            out.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return counts.select(*out)
+
+
+def write_register_facts(
+    spark: SparkSession, data_dir: str, target: str, project: str = REFERENCE_PROJECT,
+    project_prefix: str = "PAD", source_file: str = REGISTER_FACT_FILE,
+) -> DataFrame:
+    """Write the register's area counts as fact rows, ready for the load.
+
+    The rows have the columns and types of ``area_facts`` and are written
+    partitioned by project and file, replacing only those partitions.
+    """
+    t = Tables(spark, data_dir)
+    counts = tabulate_residents_by_area(spark, data_dir, project)
+    rows = register_fact_rows(counts, t["area_facts"].schema, project_prefix, source_file)
+    replace_partitions(rows, target, ["project", "source_file"])
+    return spark.read.parquet(target)
+
+
 def published_population(facts: DataFrame, table_file: str = "PAD_Tabla1.csv", level: str = "SL050",
                          code_len: int = 11, measure: str = "pad_v1") -> DataFrame:
     """Published municipal population per year from the deduplicated facts."""

@@ -1,5 +1,16 @@
 """Readers and writers."""
 
+from areastats.sources.sinks import read_table, replace_partitions, run_writes, stage, write_documents, write_table
 from areastats.sources.tables import Tables, fits_broadcast, work_dir
 
-__all__ = ["Tables", "fits_broadcast", "work_dir"]
+__all__ = [
+    "Tables",
+    "fits_broadcast",
+    "read_table",
+    "replace_partitions",
+    "run_writes",
+    "stage",
+    "work_dir",
+    "write_documents",
+    "write_table",
+]
