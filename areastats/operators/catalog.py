@@ -515,3 +515,33 @@ def catalog_documents(tables: DataFrame, variables: DataFrame, levels: DataFrame
     body_cols = [c for c in doc.columns if c != "survey"]
     body = F.struct(F.col("survey").alias("name"), stable_guid(F.lit("survey"), F.col("survey")).alias("guid"), *[F.col(c) for c in body_cols])
     return doc.select("survey", F.to_xml(body, {"rowTag": "survey"}).alias("document"))
+
+
+def unmatched_relabels(tables: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Relabelling sheet rows whose old title is no table title of their survey."""
+    titles = tables.select(F.col("survey").alias("survey_id"), F.col("title").alias("table_old_name")).distinct()
+    named = sheet.filter(F.col("table_old_name").isNotNull())
+    return named.join(titles, ["survey_id", "table_old_name"], "left_anti").select(
+        "survey_id", "table_old_name", "table_new_name"
+    )
+
+
+def survey_names(tables: DataFrame, variables: DataFrame, sheet: DataFrame | None = None) -> DataFrame:
+    """``(survey, guid, display_name)`` of every survey of a catalog.
+
+    The display name is the project name of the survey's first relabelling
+    sheet row when a sheet is given and has one, else the survey id.
+    """
+    ids = tables.select("survey").union(variables.select("survey")).distinct()
+    if sheet is not None:
+        names = sheet.groupBy(F.col("survey_id").alias("survey")).agg(
+            F.min(F.struct("ord", "project_name"))["project_name"].alias("_sheet_name")
+        )
+        ids = ids.join(names, "survey", "left")
+    else:
+        ids = ids.withColumn("_sheet_name", F.lit(None).cast("string"))
+    return ids.select(
+        "survey",
+        stable_guid(F.lit("survey"), F.col("survey")).alias("guid"),
+        F.coalesce(F.col("_sheet_name"), F.col("survey")).alias("display_name"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from areastats.operators import breaks
 from areastats.operators.facts import filled_measures, measure_columns, numeric_measures
-from areastats.sources import Tables
+from areastats.sources import Tables, write_documents, write_table
 
 SET_KEYS = ["project", "source_file", "measure"]
 
@@ -74,3 +74,18 @@ def classify_values(spark: SparkSession, data_dir: str, k: int = breaks.DEFAULT_
 def skipped_measures(spark: SparkSession, data_dir: str, k: int = breaks.DEFAULT_CLASSES) -> DataFrame:
     """Measures with too few distinct values to get k classes."""
     return breaks.skipped_measures(complete_file_values(Tables(spark, data_dir)["area_facts"]), SET_KEYS, k)
+
+
+def write_cutpoint_documents(spark: SparkSession, data_dir: str, target: str, k: int = breaks.DEFAULT_CLASSES) -> DataFrame:
+    """Write one cutpoint document per measure and report the measures that get none.
+
+    Documents go to ``{target}/documents`` (one folder per set name, value
+    format ``Number``); the measures with fewer than k distinct values to
+    ``{target}/_skipped``, which is returned.
+    """
+    facts = Tables(spark, data_dir)["area_facts"]
+    sets = cutpoint_sets(facts, k)
+    write_documents(breaks.cutpoint_documents(sets), f"{target}/documents", "set_name", "document")
+    skipped = breaks.skipped_measures(complete_file_values(facts), SET_KEYS, k)
+    write_table(skipped, f"{target}/_skipped")
+    return spark.read.parquet(f"{target}/_skipped")

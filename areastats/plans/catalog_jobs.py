@@ -14,7 +14,7 @@ from areastats.operators.facts import filled_measures, measure_columns, used_mea
 from areastats.operators.levels import clean_levels
 from areastats.operators.load import number_tables
 from areastats.plans.load_jobs import level_bindings
-from areastats.sources import Tables
+from areastats.sources import Tables, write_documents, write_table
 
 TEMPLATE_SURVEY = "PAD2018"
 
@@ -155,3 +155,159 @@ def export_catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     levels = clean_levels(t["geo_levels"])
     return catalog.catalog_documents(t["catalog_tables"], t["catalog_variables"], levels, level_bindings(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Writing catalogs
+
+
+def write_catalog(
+    target: str,
+    tables: DataFrame,
+    variables: DataFrame,
+    surveys: DataFrame,
+    levels: DataFrame,
+    reports: dict[str, DataFrame] | None = None,
+) -> None:
+    """Write a whole catalog to ``target``, a location other than its input.
+
+    ``tables``, ``variables`` and ``surveys`` become Parquet tables (the
+    first two partitioned by survey), every report ``_reports/{name}``, and
+    ``documents`` holds one catalog document per survey.
+    """
+    write_table(tables, f"{target}/tables", ["survey"])
+    write_table(variables, f"{target}/variables", ["survey"])
+    write_table(surveys, f"{target}/surveys")
+    for name, report in (reports or {}).items():
+        write_table(report, f"{target}/_reports/{name}")
+    docs = catalog.catalog_documents(tables, variables, levels)
+    write_documents(docs, f"{target}/documents", "survey", "document")
+
+
+def _new_location(data_dir: str, target: str) -> None:
+    if target.rstrip("/") == data_dir.rstrip("/"):
+        raise ValueError("catalogs are written to a new location, not over their input")
+
+
+def write_inherited_catalog(spark: SparkSession, data_dir: str, target: str, template: str = TEMPLATE_SURVEY) -> None:
+    """Inherit the template's table and variable attributes and display name; write the catalogs."""
+    _new_location(data_dir, target)
+    t = Tables(spark, data_dir)
+    tables = catalog.inherit_tables(t["catalog_tables"], template)
+    variables = catalog.inherit_variables(t["catalog_variables"], template)
+    surveys = catalog.survey_names(tables, variables, ordered_relabels(t["relabels"]))
+    names = catalog.inherit_display_names(surveys, template)
+    surveys = surveys.drop("display_name").join(names, "survey")
+    write_catalog(target, tables, variables, surveys, clean_levels(t["geo_levels"]))
+
+
+def write_settings_catalog(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Apply the settings sheet and write the catalogs; return the variables matched more than once."""
+    _new_location(data_dir, target)
+    t = Tables(spark, data_dir)
+    variables, ambiguous = catalog.apply_settings(t["catalog_variables"], t["map_settings"], t["palettes"])
+    surveys = catalog.survey_names(t["catalog_tables"], variables)
+    write_catalog(target, t["catalog_tables"], variables, surveys, clean_levels(t["geo_levels"]),
+                  {"ambiguous_settings": ambiguous})
+    return spark.read.parquet(f"{target}/_reports/ambiguous_settings")
+
+
+def write_relabelled_catalog(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Relabel titles, categories and display names and write the catalogs; return unmatched sheet rows."""
+    _new_location(data_dir, target)
+    t = Tables(spark, data_dir)
+    sheet = ordered_relabels(t["relabels"])
+    tables = catalog.relabel_tables(t["catalog_tables"], sheet).drop("display_name")
+    surveys = catalog.survey_names(tables, t["catalog_variables"], sheet)
+    write_catalog(target, tables, t["catalog_variables"], surveys, clean_levels(t["geo_levels"]),
+                  {"unmatched_relabels": catalog.unmatched_relabels(t["catalog_tables"], sheet)})
+    return spark.read.parquet(f"{target}/_reports/unmatched_relabels")
+
+
+def write_copied_catalog(spark: SparkSession, data_dir: str, target: str, template: str = TEMPLATE_SURVEY) -> DataFrame:
+    """Append the template's derived tables to every other survey and write the catalogs.
+
+    Each target's earlier derived tables are replaced by the copies, so a
+    rerun does not duplicate them. Returns the operands that could not be rebound.
+    """
+    _new_location(data_dir, target)
+    t = Tables(spark, data_dir)
+    targets = [s for s in _surveys(t) if s != template]
+    copies, unbound = catalog.copy_derived(t["catalog_variables"], template, targets)
+    variables = catalog.replace_derived(t["catalog_variables"], copies, targets)
+    tables = catalog.replace_derived(
+        t["catalog_tables"], catalog.copy_derived_tables_rows(t["catalog_tables"], template, targets), targets
+    )
+    surveys = catalog.survey_names(tables, variables)
+    write_catalog(target, tables, variables, surveys, clean_levels(t["geo_levels"]), {"unbound_operands": unbound})
+    return spark.read.parquet(f"{target}/_reports/unbound_operands")
+
+
+def write_repaired_catalog(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Repair broken encoding in labels and titles and write the catalogs."""
+    _new_location(data_dir, target)
+    t = Tables(spark, data_dir)
+    tables = catalog.repair_table_text(t["catalog_tables"])
+    variables = catalog.repair_variable_text(t["catalog_variables"])
+    write_catalog(target, tables, variables, catalog.survey_names(tables, variables), clean_levels(t["geo_levels"]))
+
+
+def write_rolled_forward_catalog(spark: SparkSession, data_dir: str, target: str, template: str = TEMPLATE_SURVEY) -> dict[str, DataFrame]:
+    """Run the whole roll-forward and write every catalog; return the reports.
+
+    Display names come from the relabelling sheet, else from the template's
+    name with the survey's year. Reports: operands that could not be rebound,
+    variables matched by several settings rows and relabelling rows that
+    match no table.
+    """
+    _new_location(data_dir, target)
+    t = Tables(spark, data_dir)
+    out = roll_forward(spark, data_dir, template)
+    sheet = ordered_relabels(t["relabels"])
+    tables = out["tables"].drop("display_name")
+    base = catalog.survey_names(tables, out["variables"])
+    inherited = catalog.inherit_display_names(base, template).withColumnRenamed("display_name", "_inherited")
+    from_sheet = catalog.survey_names(tables, out["variables"], sheet).select(
+        "survey", "guid", F.when(F.col("display_name") != F.col("survey"), F.col("display_name")).alias("_sheet")
+    )
+    surveys = from_sheet.join(inherited, "survey").select(
+        "survey", "guid", F.coalesce("_sheet", "_inherited").alias("display_name")
+    )
+    before_relabel = catalog.repair_table_text(catalog.inherit_tables(t["catalog_tables"], template))
+    reports = {
+        "unbound_operands": out["unbound_operands"],
+        "ambiguous_settings": out["ambiguous_settings"],
+        "unmatched_relabels": catalog.unmatched_relabels(before_relabel, sheet),
+    }
+    write_catalog(target, tables, out["variables"], surveys, clean_levels(t["geo_levels"]), reports)
+    return {name: spark.read.parquet(f"{target}/_reports/{name}") for name in reports}
+
+
+def write_built_catalog(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Describe the loaded measures and write one catalog document per project.
+
+    Surveys, tables and variables get ids hashed from their natural keys, so
+    a rerun gives the same ids. Returns the measures without a dictionary
+    entry, which get no variable.
+    """
+    _new_location(data_dir, target)
+    t = Tables(spark, data_dir)
+    variables, undescribed = catalog_variables_from_data(spark, data_dir)
+    table_rows = variables.groupBy("project", "table_suffix").agg(
+        F.first("table_title").alias("title"), F.first("table_guid").alias("guid")
+    ).select(
+        F.col("project").alias("survey"), F.lit("ORG").alias("dataset"), F.col("table_suffix").cast("int").alias("ord"),
+        "guid", F.concat_ws("_", "project", "table_suffix").alias("name"), "title",
+        F.col("title").alias("title_wrapped"), F.col("table_suffix").alias("db_table_suffix"),
+    )
+    var_rows = variables.select(
+        F.col("project").alias("survey"), F.lit("ORG").alias("dataset"),
+        F.concat_ws("_", "project", "table_suffix").alias("table_name"), "ord", "guid", "name", "label",
+        F.col("indent").cast("string").alias("indent"), F.col("data_type").cast("string").alias("data_type"),
+        F.col("formatting").cast("string").alias("formatting"), F.col("agg_method").cast("string").alias("agg_method"),
+        "aggregation_str",
+    )
+    surveys = catalog.survey_names(table_rows, var_rows)
+    write_catalog(target, table_rows, var_rows, surveys, clean_levels(t["geo_levels"]),
+                  {"undescribed_measures": undescribed})
+    return spark.read.parquet(f"{target}/_reports/undescribed_measures")
