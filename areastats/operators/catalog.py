@@ -65,7 +65,7 @@ def read_dictionary_files(spark: SparkSession, paths: list[str] | str) -> DataFr
     read whole, one per task, to number their lines exactly; description
     files are a few kilobytes. Mixing two- and three-field rows is an error.
     """
-    raw = spark.read.option("wholetext", True).text(paths).select(
+    raw = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value")
     )
     lines = raw.select("file_name", F.posexplode(F.split("value", r"\r?\n")).alias("_pos", "text")).select(
@@ -78,15 +78,17 @@ def read_dictionary_files(spark: SparkSession, paths: list[str] | str) -> DataFr
         "file_name",
         "line",
         F.when(blank, F.lit(None)).otherwise(F.size(fields)).alias("_width"),
-        F.when(~blank, F.trim(F.get(fields, 0))).alias("id"),
-        F.when(~blank, F.regexp_replace(F.trim(F.get(fields, 1)), r'^"|"$', "")).alias("label"),
+        F.when(~blank, F.get(fields, 0)).alias("id"),
+        F.when(~blank, F.regexp_replace(F.get(fields, 1), r'^"|"$', "")).alias("label"),
         F.when(~blank, F.trim(F.get(fields, 2)).try_cast("int")).alias("indent"),
     )
     widths = [r["_width"] for r in parsed.filter(F.col("_width").isNotNull()).select("_width").distinct().collect()]
     if len(widths) > 1:
         raise DictionaryWidthError(f"dictionary rows have mixed field counts: {sorted(widths)}")
-    trailing_blank = F.col("id").isNull() & (F.col("line") == F.max("line").over(Window.partitionBy("file_name")))
-    return parsed.filter(~trailing_blank).drop("_width")
+    # The newline that ends a file's last line leaves an empty piece after it.
+    last = parsed.withColumn("_last", F.max("line").over(Window.partitionBy("file_name")))
+    trailing_blank = F.col("id").isNull() & (F.col("line") == F.col("_last"))
+    return last.filter(~trailing_blank).drop("_width", "_last")
 
 
 # ---------------------------------------------------------------------------

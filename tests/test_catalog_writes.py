@@ -75,7 +75,7 @@ def test_built_catalog_has_stable_ids_and_one_document_per_project(spark, folder
 def test_cutpoint_documents_one_per_measure(spark, folder, tmp_path):
     skipped = breaks_jobs.write_cutpoint_documents(spark, folder, str(tmp_path / "cut"))
     sets = breaks_jobs.publish_cutpoints(spark, folder).select("set_name").distinct().count()
-    docs = spark.read.option("wholetext", True).text(str(tmp_path / "cut" / "documents"))
+    docs = spark.read.text(str(tmp_path / "cut" / "documents"), wholetext=True)
     assert docs.count() == sets
     one = docs.first()["value"]
     assert 'valueFormat="Number"' in one and one.count("<Filter ") == 11
