@@ -1,4 +1,9 @@
-"""Streaming jobs run to completion over the files present, then read back."""
+"""Streaming jobs run to completion over the files present, then read back.
+
+Each job streams one table's files (``availableNow``), so it processes every
+row once and stops; the same call with the same folders goes on after the
+last completed batch when new files arrive.
+"""
 
 from __future__ import annotations
 
@@ -8,23 +13,23 @@ from areastats.sources import Tables, work_dir
 from areastats.streaming.deliveries import read_snapshot, stream_latest_facts, stream_registration_counts
 
 
-def _run(spark: SparkSession, data_dir: str, table: str, starter, name: str) -> DataFrame:
+def _run(spark: SparkSession, data_dir: str, table: str, starter, name: str) -> str:
     folder = work_dir(spark, name)
     schema = Tables(spark, data_dir)[table].schema
-    q = starter(
-        spark, data_dir, f"{folder}/out", f"{folder}/checkpoint", file_glob=f"{table}.parquet", schema=schema
-    )
+    q = starter(spark, data_dir, f"{folder}/out", f"{folder}/checkpoint", file_glob=f"{table}.parquet", schema=schema)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return read_snapshot(spark, f"{folder}/out")
+    return f"{folder}/out"
 
 
 def stream_fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest row per project, file, level and code after streaming every delivery."""
-    return _run(spark, data_dir, "area_facts", stream_latest_facts, "fact-deliveries")
+    facts = Tables(spark, data_dir)["area_facts"]
+    out = _run(spark, data_dir, "area_facts", stream_latest_facts, "fact-deliveries")
+    return spark.read.parquet(out).select(*facts.columns)
 
 
 def stream_registration_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct register records per municipality and month after streaming every record."""
-    return _run(spark, data_dir, "residents", stream_registration_counts, "registration-counts")
+    return read_snapshot(spark, _run(spark, data_dir, "residents", stream_registration_counts, "registration-counts"))

@@ -1,11 +1,12 @@
 """Structured Streaming jobs: fact deliveries and register records as they arrive.
 
-Results are kept as versioned snapshots under a target folder: batch ``n``
-writes ``v{n}`` from the newest snapshot older than ``n`` plus its own rows,
-then records ``n`` in a small ``_versions`` table. A batch that is run again
-after a stop reads the same older snapshot and overwrites the same folder,
-so the result neither loses nor doubles rows; the checkpoint folder makes the
-stream resume after the last committed batch.
+Fact deliveries are upserted batch by batch into a merged fact table; only
+the partitions a batch touches are rewritten. Register counts are a streaming
+aggregation whose complete result is written as a versioned snapshot per
+batch: batch ``n`` writes ``v{n}`` and then records ``n`` in a small
+``_versions`` table, so readers only ever see whole snapshots. In both, a
+batch that runs again after a stop gives the same result, and the checkpoint
+folder makes the stream go on after the last completed batch.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from areastats.operators.facts import merge_latest
+from areastats.operators.facts import FACT_KEYS, upsert_latest
 
 
 def _version_path(target: str, batch_id: int) -> str:
@@ -43,17 +44,17 @@ def _commit(spark: SparkSession, target: str, batch_id: int) -> None:
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{target}/_versions")
 
 
-def upsert_latest_batch(target: str, keys: tuple[str, ...] = ("project", "source_file", "sumlev", "geo")):
-    """foreachBatch function: merge a batch into the latest-row-per-key snapshot."""
+def upsert_latest_batch(target: str, keys: tuple[str, ...] = FACT_KEYS):
+    """foreachBatch function: upsert a micro-batch into the latest-row-per-key table.
+
+    Only the partitions (project, file) with a changed key are rewritten, so
+    a batch costs in proportion to what it touches, not to the whole table.
+    Upserting is idempotent and keeps the latest row, so a batch that runs
+    again after a stop changes nothing more.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev_v = latest_version(spark, target, before=batch_id)
-        rows = batch
-        if prev_v is not None:
-            rows = spark.read.parquet(_version_path(target, prev_v)).unionByName(batch)
-        merge_latest(rows, keys).write.mode("overwrite").parquet(_version_path(target, batch_id))
-        _commit(spark, target, batch_id)
+        upsert_latest(batch, target, keys)
 
     return run
 
@@ -71,9 +72,11 @@ def stream_latest_facts(
     """Apply fact files as they are delivered, keeping the latest row per area.
 
     Reads Parquet files under ``source_dir`` as a stream and upserts every
-    micro-batch into ``target``. Rows delivered after newer ones for their key
-    never replace them, whatever the batch order. Runs until the files present
-    are processed (``availableNow``).
+    micro-batch into the table at ``target`` (partitioned by project and
+    file). Rows delivered after newer ones for their key never replace them,
+    whatever the batch order. Runs until the files present are processed
+    (``availableNow``); started again with the same checkpoint, it goes on
+    after the last completed batch.
     """
     reader = spark.readStream.option("pathGlobFilter", file_glob)
     if schema is not None:
