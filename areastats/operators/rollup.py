@@ -22,16 +22,16 @@ Division by zero gives NULL.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from areastats.functions import code_prefix
+from areastats.functions import code_prefix, parse_rule
 from areastats.operators.facts import merge_latest
 from areastats.operators.levels import clean_levels
+from areastats.sources import fits_broadcast
 
 
 def source_rows(facts: DataFrame, gazetteer: DataFrame, source_level: str = "SL050") -> DataFrame:
@@ -155,151 +155,158 @@ def bracket_median(rows: DataFrame, brackets: list[Bracket]) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # Catalog-driven roll-up
-
-_VAR_SUFFIX = re.compile(r"_PAD_V(\d+)$")
+#
+# Rules stay in DataFrames: each (project, measure) rule is parsed with column
+# expressions, its operand ids are resolved to measure names by a join, and
+# the rules of a project travel as one array to the aggregated rows. A value
+# is then an expression over the group's map of sums, so the catalog is never
+# collected and the whole roll-up is one aggregation plus a broadcast join of
+# a row per project.
 
 
 class RuleError(ValueError):
     """A rule asks for arithmetic the measure's type does not allow."""
 
 
-@dataclass(frozen=True)
-class MeasureRule:
-    text: str | None
-    kind: str | None
-    operands: tuple[str, ...]  # measure names
-    multiplier: float | None
-    resolved: bool  # every operand names a known measure
-
-
-def parse_rule_text(text: str | None, guid_to_measure: dict[str, str]) -> MeasureRule:
-    if text is None:
-        return MeasureRule(None, None, (), None, True)
-    parts = text.split("|")
-    kind = parts[0]
-
-    def get(i: int) -> str:
-        return parts[i] if i < len(parts) else ""
-
-    if kind in ("DivisionOfSums", "Rate"):
-        ids = [p for p in (get(1), get(2)) if p != ""]
-    elif kind == "WeightedAvg":
-        ids = [p for p in (get(1),) if p != ""]
-    elif kind == "Median":
-        ids = [p for p in (get(2),) if p != ""]
-    else:
-        ids = []
-    ms = tuple(guid_to_measure.get(i, "") for i in ids)
-    mult = None
-    if kind == "Rate":
-        try:
-            mult = float(get(3))
-        except ValueError:
-            mult = None
-    return MeasureRule(text, kind, tuple(m for m in ms if m), mult, all(ms))
-
-
-def measure_of_variable(name: str, measure_prefix: str = "pad_v") -> str | None:
-    m = _VAR_SUFFIX.search(name or "")
-    return f"{measure_prefix}{int(m.group(1))}" if m else None
-
-
-def catalog_rules(
-    variables_rows: list[dict],
-    projects: list[str],
+ARITHMETIC_KINDS = ("Add", "DivisionOfSums", "Rate", "WeightedAvg", "Median")
+# Above this many (project, measure) rules the rule table is joined without a broadcast.
+BROADCAST_RULES = 1_000_000
+
+
+def variable_measures(variables: DataFrame, measure_prefix: str = "pad_v") -> DataFrame:
+    """``(guid, survey, dataset, table_name, ord, name, aggregation_str, measure)`` of variables named ``..._PAD_V{N}``."""
+    n = F.regexp_extract("name", r"_PAD_V(\d+)$", 1)
+    return variables.filter(F.col("name").rlike(r"_PAD_V\d+$")).withColumn(
+        "measure", F.concat(F.lit(measure_prefix), n.cast("int").cast("string"))
+    )
+
+
+def resolve_operands(rules: DataFrame, variables: DataFrame) -> DataFrame:
+    """Add ``kind``, ``num``, ``den`` (measure names) and ``multiplier`` parsed from column ``rule``.
+
+    Operands are variable ids of any survey; each resolves to the measure its
+    variable carries, NULL when it names no measure variable.
+    """
+    parsed = rules.withColumn("_p", parse_rule("rule"))
+    ops = parsed.withColumns({"_g1": F.get("_p.operands", 0), "_g2": F.get("_p.operands", 1)})
+    owners = variable_measures(variables).groupBy("guid").agg(F.min("measure").alias("_m"))
+    o1 = owners.select(F.col("guid").alias("_g1"), F.col("_m").alias("num"))
+    o2 = owners.select(F.col("guid").alias("_g2"), F.col("_m").alias("den"))
+    out = ops.join(o1, "_g1", "left").join(o2, "_g2", "left")
+    return out.withColumns(
+        {
+            "kind": F.col("_p.kind"),
+            "multiplier": F.col("_p.multiplier"),
+            "n_operands": F.size("_p.operands"),
+        }
+    ).drop("_p", "_g1", "_g2")
+
+
+def measure_rules(
+    variables: DataFrame,
+    projects: DataFrame,
     measures: list[str],
     template: str,
     overrides: dict | None = None,
-) -> dict[tuple[str, str], MeasureRule]:
-    """Rule of every (project, measure) from catalog variable rows.
+) -> DataFrame:
+    """Rule of every (project, measure): ``(project, measure, rule, kind, num, den, multiplier, n_operands)``.
 
-    The ORG variable of the project's survey carrying the measure gives the
-    rule (the first by table and order if several); where it has none (no
-    variable, or the attribute is absent), the template survey's. ``overrides`` maps a measure, or a (project, measure)
-    pair, to rule text and wins over the catalog.
+    The rule is the ``aggregation_str`` of the project's own ORG variable
+    carrying the measure (the first by table and order), else of the
+    template survey's. ``overrides`` maps a measure, or a ``(project,
+    measure)`` pair, to rule text and wins over the catalog. ``projects`` has
+    a ``project`` column; ``measures`` are column names (schema, not data).
     """
-    guid_to_measure = {}
-    own: dict[tuple[str, str], str | None] = {}
-    for r in sorted(variables_rows, key=lambda r: (r["survey"], r["table_name"], r["ord"])):
-        m = measure_of_variable(r["name"])
-        if m is None:
-            continue
-        guid_to_measure[r["guid"]] = m
-        if r["dataset"] == "ORG":
-            own.setdefault((r["survey"], m), r["aggregation_str"])
+    org = variable_measures(variables).filter(F.col("dataset") == "ORG")
+    first = org.groupBy("survey", "measure").agg(
+        F.min(F.struct("table_name", "ord", "aggregation_str"))["aggregation_str"].alias("_rule")
+    )
+    own = first.withColumnRenamed("survey", "project")
+    tpl = first.filter(F.col("survey") == template).select("measure", F.col("_rule").alias("_tpl"))
+    grid = projects.select("project").distinct().withColumn("measure", F.explode(F.array(*[F.lit(m) for m in measures])))
+    rules = grid.join(own, ["project", "measure"], "left").join(tpl, "measure", "left")
+    rule = F.coalesce(F.col("_rule"), F.col("_tpl"))
     overrides = overrides or {}
-    rules = {}
-    for p in projects:
-        for m in measures:
-            if (p, m) in overrides:
-                text = overrides[(p, m)]
-            elif m in overrides:
-                text = overrides[m]
-            elif own.get((p, m)) is not None:
-                text = own[(p, m)]
-            else:
-                text = own.get((template, m))
-            rules[(p, m)] = parse_rule_text(text, guid_to_measure)
-    return rules
-
-
-def check_rule_types(rules: dict[tuple[str, str], MeasureRule], numeric: set[str]) -> None:
-    """Reject arithmetic rules on text measures, as target or operand."""
-    for (p, m), r in rules.items():
-        if r.kind == "Add":
-            involved = [m]
-        elif r.kind in ("DivisionOfSums", "Rate", "WeightedAvg", "Median") and r.operands:
-            involved = [m, *r.operands]
-        else:
-            continue
-        bad = [x for x in involved if x not in numeric]
-        if bad:
-            raise RuleError(f"rule {r.text!r} of {m} in {p} does arithmetic on text measure(s) {bad}")
-
-
-def rollup_by_rules(
-    rows: DataFrame,
-    rules: dict[tuple[str, str], MeasureRule],
-    measures: list[str],
-    source_level: str,
-) -> DataFrame:
+    if overrides:
+        spark = variables.sparkSession
+        pairs = [(k[0], k[1], v) if isinstance(k, tuple) else (None, k, v) for k, v in overrides.items()]
+        ov = spark.createDataFrame(pairs, "o_project string, o_measure string, o_rule string")
+        by_pair = ov.filter(F.col("o_project").isNotNull()).select(
+            F.col("o_project").alias("project"), F.col("o_measure").alias("measure"), F.col("o_rule").alias("_ov_pair")
+        )
+        by_measure = ov.filter(F.col("o_project").isNull()).select(
+            F.col("o_measure").alias("measure"), F.col("o_rule").alias("_ov_measure")
+        )
+        rules = rules.join(by_pair, ["project", "measure"], "left").join(by_measure, "measure", "left")
+        rule = F.coalesce(F.col("_ov_pair"), F.col("_ov_measure"), rule)
+    rules = rules.select("project", "measure", rule.alias("rule"))
+    return resolve_operands(rules, variables)
+
+
+def text_rule_violations(rules: DataFrame, numeric: list[str]) -> DataFrame:
+    """Rules doing arithmetic on a text measure, as target or operand."""
+    num = F.array(*[F.lit(m) for m in numeric]) if numeric else F.array().cast("array<string>")
+    arithmetic = (F.col("kind") == "Add") | (F.col("kind").isin(*ARITHMETIC_KINDS[1:]) & (F.col("n_operands") > 0))
+    involved = F.filter(F.array("measure", "num", "den"), lambda x: x.isNotNull())
+    text = F.filter(involved, lambda x: ~F.array_contains(num, x))
+    return rules.filter(arithmetic & (F.size(text) > 0)).select("project", "measure", "rule", text.alias("text_measures"))
+
+
+def check_rule_types(rules: DataFrame, numeric: list[str], show: int = 10) -> None:
+    """Raise ``RuleError`` when a rule does arithmetic on text measures (a few examples in the message)."""
+    bad = text_rule_violations(rules, numeric).limit(show).collect()
+    if bad:
+        listed = "; ".join(f"{r['project']} {r['measure']} {r['rule']!r} on {list(r['text_measures'])}" for r in bad)
+        raise RuleError(f"arithmetic rules on text measures: {listed}")
+
+
+def is_ratio_rule(kind: Column, num: Column, den: Column, mult: Column) -> Column:
+    """True for a ``DivisionOfSums`` or ``Rate`` rule whose operands (and multiplier) are all known."""
+    return ((kind == "DivisionOfSums") | ((kind == "Rate") & mult.isNotNull())) & num.isNotNull() & den.isNotNull()
+
+
+def ratio_value(kind: Column, num: Column, den: Column, mult: Column, values: Column) -> Column:
+    """``values[num] / values[den]``, times the multiplier for ``Rate``; NULL on a zero denominator."""
+    ratio = F.try_divide(F.try_element_at(values, num), F.nullif(F.try_element_at(values, den), F.lit(0.0)))
+    return F.when(kind == "Rate", mult * ratio).otherwise(ratio)
+
+
+def rollup_by_rules(rows: DataFrame, rules: DataFrame, measures: list[str], source_level: str) -> DataFrame:
     """Apply each (project, measure) rule in one aggregation over all projects.
 
-    ``rows`` come from ``expand_levels``. Every measure's sum and maximum is
-    computed once per group; each output cell is then a per-project choice of
-    expression over those, so the whole job is one grouped aggregation.
+    ``rows`` come from ``expand_levels``; ``rules`` from ``measure_rules``.
+    Every measure's sum and maximum is computed once per group. ``Add`` gives
+    the sum, ratio rules the ratio of sums (NULL on a zero denominator), and
+    any other rule the value at the source level only.
+    Returns ``(project, sumlev, fips, measure, rule, value)``.
     """
     agg = rows.groupBy("project", "_lv", "_fips").agg(
-        *[F.sum(m).alias(f"_s_{m}") for m in measures], *[F.max(m).alias(f"_x_{m}") for m in measures]
+        *[F.sum(m).cast("double").alias(f"_s_{m}") for m in measures],
+        *[F.max(m).cast("double").alias(f"_x_{m}") for m in measures],
     )
+    sums = F.create_map(*[x for m in measures for x in (F.lit(m), F.col(f"_s_{m}"))])
+    maxes = F.create_map(*[x for m in measures for x in (F.lit(m), F.col(f"_x_{m}"))])
+    per_project = rules.filter(F.col("measure").isin(*measures)).groupBy("project").agg(
+        F.sort_array(F.collect_list(F.struct("measure", "rule", "kind", "num", "den", "multiplier"))).alias("_rules")
+    )
+    if fits_broadcast(per_project, BROADCAST_RULES):
+        per_project = F.broadcast(per_project)
+    j = agg.select("project", "_lv", "_fips", sums.alias("_sums"), maxes.alias("_maxes")).join(per_project, "project")
     at_source = F.col("_lv") == source_level
 
-    def s(m: str) -> Column:
-        return F.col(f"_s_{m}").cast("double")
-
-    cells = []
-    for m in measures:
-        value: Column = F.lit(None).cast("double")
-        rule_text: Column = F.lit(None).cast("string")
-        for (p, mm), r in rules.items():
-            if mm != m:
-                continue
-            if r.kind == "Add":
-                e = s(m)
-            elif r.kind == "DivisionOfSums" and r.resolved and len(r.operands) == 2:
-                e = F.try_divide(s(r.operands[0]), F.nullif(s(r.operands[1]), F.lit(0.0)))
-            elif r.kind == "Rate" and r.resolved and len(r.operands) == 2 and r.multiplier is not None:
-                e = F.lit(r.multiplier) * F.try_divide(s(r.operands[0]), F.nullif(s(r.operands[1]), F.lit(0.0)))
-            else:
-                e = F.when(at_source, F.col(f"_x_{m}").cast("double"))
-            hit = F.col("project") == p
-            value = F.when(hit, e).otherwise(value)
-            rule_text = F.when(hit, F.lit(r.text)).otherwise(rule_text)
-        cells.append(F.struct(F.lit(m).alias("measure"), rule_text.alias("rule"), value.alias("value")))
-    return agg.select(
-        "project", F.col("_lv").alias("sumlev"), F.col("_fips").alias("fips"), F.inline(F.array(*cells))
+    def cell(r: Column) -> Column:
+        kind, num, den, mult = r["kind"], r["num"], r["den"], r["multiplier"]
+        value = (
+            F.when(kind == "Add", F.try_element_at("_sums", r["measure"]))
+            .when(is_ratio_rule(kind, num, den, mult), ratio_value(kind, num, den, mult, F.col("_sums")))
+            .otherwise(F.when(at_source, F.try_element_at("_maxes", r["measure"])))
+        )
+        return F.struct(r["measure"].alias("measure"), r["rule"].alias("rule"), value.cast("double").alias("value"))
+
+    return j.select(
+        "project", F.col("_lv").alias("sumlev"), F.col("_fips").alias("fips"), F.inline(F.transform("_rules", cell))
     )
 
 
-def numeric_columns(df: DataFrame) -> set[str]:
-    return {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
+def numeric_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]

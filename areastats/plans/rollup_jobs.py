@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from areastats.operators import rollup
 from areastats.operators.catalog import clean_dictionary
-from areastats.operators.facts import filled_measures, merge_latest, numeric_measures
+from areastats.operators.facts import filled_measures, measure_columns, merge_latest, numeric_measures
 from areastats.operators.levels import clean_levels
 from areastats.sources import Tables
 
@@ -101,18 +101,18 @@ def rollup_by_catalog(
 ) -> DataFrame:
     """Every numeric measure rolled up by its own catalog rule, for all projects in one job.
 
-    The rules (a few rows of catalog per measure) are collected to build one
-    expression per output cell; the facts stay distributed.
+    Rules are resolved and attached with joins; each output cell is an
+    expression over the group's sums. Arithmetic rules on text measures stop
+    the job with ``RuleError``; ``overrides`` maps a measure, or a
+    ``(project, measure)`` pair, to rule text for this call.
     """
     t = Tables(spark, data_dir)
     facts = t["area_facts"]
     measures = numeric_measures(facts)
-    projects = [r["project"] for r in clean_levels(t["geo_levels"]).select("project").distinct().collect()]
-    cat = t["catalog_variables"].select("survey", "dataset", "table_name", "ord", "guid", "name", "aggregation_str")
-    rules = rollup.catalog_rules([r.asDict() for r in cat.collect()], projects, measures, template, overrides)
-    all_measures = [c for c in facts.columns if c.startswith("pad_v")]
-    text_rules = rollup.catalog_rules([r.asDict() for r in cat.collect()], projects, all_measures, template, overrides)
-    rollup.check_rule_types(text_rules, rollup.numeric_columns(facts))
+    every = [c for c in measure_columns(facts)]
+    projects = clean_levels(t["geo_levels"]).select("project")
+    rules = rollup.measure_rules(t["catalog_variables"], projects, every, template, overrides)
+    rollup.check_rule_types(rules, measures)
     rows = rollup.source_rows(facts, t["gazetteer"], source_level)
     expanded = rollup.expand_levels(rows, t["geo_levels"], source_level)
     return rollup.rollup_by_rules(expanded, rules, measures, source_level)
