@@ -13,7 +13,8 @@ from areastats.operators import catalog
 from areastats.operators.facts import filled_measures, measure_columns, used_measures
 from areastats.operators.levels import clean_levels
 from areastats.operators.load import number_tables
-from areastats.plans.load_jobs import level_bindings
+from areastats.functions import MOJIBAKE_PAIRS
+from areastats.plans.load_jobs import FILLED_MEASURES_SQL, MANIFEST_NUMBERS_SQL, level_bindings
 from areastats.sources import Tables, write_documents, write_table
 
 TEMPLATE_SURVEY = "PAD2018"
@@ -311,3 +312,141 @@ def write_built_catalog(spark: SparkSession, data_dir: str, target: str) -> Data
     write_catalog(target, table_rows, var_rows, surveys, clean_levels(t["geo_levels"]),
                   {"undescribed_measures": undescribed})
     return spark.read.parquet(f"{target}/_reports/undescribed_measures")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named like the tables.
+
+BOM_SQL = "chr(65279)"
+NUMBER_MEASURES = [f"pad_v{n}" for n in range(1, 24)]
+DOUBLE_MEASURES = {"pad_v4", "pad_v5", "pad_v21", "pad_v22"}
+TEXT_MEASURES = {"pad_v23"}
+
+VARIABLE_DICTIONARY_SQL = f"""
+WITH d AS (SELECT CASE WHEN starts_with(id, {BOM_SQL}) THEN substr(id, 2) ELSE id END AS id, label, indent, file_name, line
+           FROM var_dictionary WHERE id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line DESC) AS rn FROM d)
+SELECT id, label, CAST(coalesce(indent, 0) AS INTEGER) AS indent, file_name, CAST(line AS INTEGER) AS line FROM r WHERE rn = 1
+"""
+
+UNDESCRIBED_MEASURES_SQL = f"""
+WITH dict AS ({VARIABLE_DICTIONARY_SQL}),
+used AS (SELECT DISTINCT project, upper(measure) AS id FROM ({FILLED_MEASURES_SQL}))
+SELECT project, id, 'no_description' AS problem FROM used WHERE id NOT IN (SELECT id FROM dict)
+UNION ALL
+SELECT CAST(NULL AS VARCHAR) AS project, id, 'unused' AS problem FROM dict WHERE id NOT IN (SELECT id FROM used)
+"""
+
+_TYPE = "CASE " + " ".join(
+    f"WHEN f.measure = '{m}' THEN {4 if m not in DOUBLE_MEASURES | TEXT_MEASURES else (7 if m in DOUBLE_MEASURES else 2)}" for m in NUMBER_MEASURES
+) + " END"
+_FMT = "CASE " + " ".join(f"WHEN f.measure = '{m}' THEN {0 if m in TEXT_MEASURES else 9}" for m in NUMBER_MEASURES) + " END"
+BUILD_CATALOG_SQL = f"""
+WITH man AS ({MANIFEST_NUMBERS_SQL}), dict AS ({VARIABLE_DICTIONARY_SQL}), f AS ({FILLED_MEASURES_SQL})
+SELECT f.project, m.table_suffix, m.title AS table_title, f.project || '_' || m.table_suffix || '_' || upper(f.measure) AS name,
+       d.label, d.indent, CAST({_TYPE} AS INTEGER) AS data_type, CAST({_FMT} AS INTEGER) AS formatting,
+       1 AS agg_method, 'Add' AS aggregation_str
+FROM f JOIN man m ON m.project = f.project AND m.filename = f.source_file JOIN dict d ON d.id = upper(f.measure)
+"""
+
+CATALOG_COVERAGE_GAPS_SQL = f"""
+WITH loaded AS (SELECT DISTINCT project AS survey, CAST(substr(measure, 6) AS INTEGER) AS n FROM ({FILLED_MEASURES_SQL})),
+org AS (SELECT survey, name, CAST(regexp_extract(name, '_PAD_V(\\d+)$', 1) AS INTEGER) AS n FROM catalog_variables
+        WHERE dataset = 'ORG' AND regexp_matches(name, '_PAD_V\\d+$'))
+SELECT survey, name, 'no_data' AS problem FROM org
+WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.survey = org.survey AND l.n = org.n)
+UNION ALL
+SELECT survey, 'pad_v' || n AS name, 'not_in_catalog' AS problem FROM loaded l
+WHERE NOT EXISTS (SELECT 1 FROM org WHERE org.survey = l.survey AND org.n = l.n)
+"""
+
+_NONEMPTY = "lambda x: x IS NOT NULL AND x <> ''"
+PARSE_AGGREGATION_RULES_SQL = f"""
+WITH p AS (SELECT survey, guid, aggregation_str AS a, string_split(aggregation_str, '|') AS f FROM catalog_variables)
+SELECT survey, guid, CASE WHEN a IS NULL THEN NULL ELSE f[1] END AS kind,
+       CASE WHEN a IS NULL THEN []::VARCHAR[]
+            WHEN f[1] IN ('DivisionOfSums', 'Rate') THEN list_filter([f[2], f[3]], {_NONEMPTY})
+            WHEN f[1] = 'WeightedAvg' THEN list_filter([f[2]], {_NONEMPTY})
+            WHEN f[1] = 'Median' THEN list_filter([f[3]], {_NONEMPTY})
+            ELSE []::VARCHAR[] END AS operands,
+       CASE WHEN f[1] = 'Rate' THEN TRY_CAST(f[4] AS DOUBLE) END AS multiplier,
+       CASE WHEN f[1] = 'Median' THEN list_filter([f[2], f[4], f[5], f[6]], lambda x: x IS NOT NULL) ELSE []::VARCHAR[] END AS extra
+FROM p
+"""
+
+UNBOUND_FORMULA_OPERANDS_SQL = f"""
+WITH r AS (SELECT p.survey, p.guid, v.name, p.operands FROM ({PARSE_AGGREGATION_RULES_SQL}) p
+           JOIN (SELECT DISTINCT guid, name FROM catalog_variables) v ON v.guid = p.guid),
+o AS (SELECT survey, guid, name, unnest(operands) AS operand, generate_subscripts(operands, 1) AS position FROM r)
+SELECT o.survey, o.guid, o.name, CAST(o.position AS INTEGER) AS position, o.operand,
+       CASE WHEN EXISTS (SELECT 1 FROM catalog_variables v WHERE v.guid = o.operand) THEN 'other_survey' ELSE 'unknown' END AS status,
+       (SELECT min(v.survey) FROM catalog_variables v WHERE v.guid = o.operand) AS target_survey
+FROM o WHERE NOT EXISTS (SELECT 1 FROM catalog_variables v WHERE v.guid = o.operand AND v.survey = o.survey)
+"""
+
+_VATTRS = list(catalog.INHERITED_VARIABLE_ATTRS)
+INHERIT_FROM_TEMPLATE_SQL = f"""
+WITH tpl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY ord DESC) AS rn
+                            FROM catalog_variables WHERE survey = 'PAD2018') WHERE rn = 1),
+tgt AS (SELECT *, CASE WHEN starts_with(name, survey) THEN 'PAD2018' || substr(name, length(survey) + 1) ELSE name END AS k
+        FROM catalog_variables WHERE survey <> 'PAD2018' AND dataset = 'ORG')
+SELECT t.survey, t.table_name, t.ord, t.guid, t.name,
+       {", ".join(f"CASE WHEN p.name IS NOT NULL THEN p.{a} ELSE t.{a} END AS {a}" for a in _VATTRS)}
+FROM tgt t LEFT JOIN tpl p ON p.name = t.k
+"""
+
+_TITLE = "array_to_string(list_transform(string_split(lower(color_palette), ' '), lambda w: upper(left(w, 1)) || substr(w, 2)), ' ')"
+APPLY_MAP_SETTINGS_SQL = f"""
+WITH s AS (SELECT m.project, m.variable, m.name_variable, m.short_name, m.cutpoints,
+                  CASE WHEN m.type_of_map IN ('Bubbles', 'bubbles') THEN 'Add'
+                       WHEN m.type_of_map IN ('Shaded', 'shaded') THEN 'Rate|||100000' ELSE m.type_of_map END AS agg,
+                  coalesce(p.id, m.color_palette) AS pn
+           FROM map_settings m LEFT JOIN palettes p ON p.title = {_TITLE.replace('color_palette', 'm.color_palette')}),
+v AS (SELECT *, lower(array_to_string(string_split(name, '_')[-2:], '_')) AS short, lower(name) AS full FROM catalog_variables),
+m AS (SELECT v.guid, s.*, CASE WHEN lower(s.variable) = v.short THEN 1 ELSE 2 END AS tier
+      FROM v JOIN s ON s.project = v.survey AND (lower(s.variable) = v.short OR lower(s.variable) = v.full)),
+best AS (SELECT * FROM m WHERE tier = (SELECT min(tier) FROM m m2 WHERE m2.guid = m.guid)),
+one AS (SELECT guid FROM best GROUP BY guid HAVING count(*) = 1),
+b AS (SELECT best.* FROM best JOIN one USING (guid))
+SELECT v.survey, v.guid, v.name, coalesce(b.name_variable, v.label) AS label, coalesce(b.short_name, v.q_label) AS q_label,
+       coalesce(b.pn, v.pn) AS pn, coalesce(b.cutpoints, v.fr) AS fr, coalesce(b.agg, v.aggregation_str) AS aggregation_str
+FROM v LEFT JOIN b ON b.guid = v.guid
+"""
+
+RELABEL_CATALOG_SQL = """
+WITH s AS (SELECT *, row_number() OVER () AS ord FROM relabels),
+t1 AS (SELECT survey_id, table_old_name, table_new_name FROM
+       (SELECT *, row_number() OVER (PARTITION BY survey_id, table_old_name ORDER BY ord) AS rn FROM s WHERE table_old_name IS NOT NULL)
+       WHERE rn = 1),
+c1 AS (SELECT survey_id, old_category_name, new_category_name FROM
+       (SELECT *, row_number() OVER (PARTITION BY survey_id, old_category_name ORDER BY ord) AS rn FROM s WHERE old_category_name IS NOT NULL)
+       WHERE rn = 1),
+n1 AS (SELECT survey_id, project_name AS display_name FROM
+       (SELECT *, row_number() OVER (PARTITION BY survey_id ORDER BY ord) AS rn FROM s) WHERE rn = 1),
+items AS (SELECT guid, survey, unnest(string_split(data_categories, ';')) AS x,
+                 generate_subscripts(string_split(data_categories, ';'), 1) AS i
+          FROM catalog_tables WHERE data_categories IS NOT NULL),
+cats AS (SELECT items.guid, string_agg(coalesce(c1.new_category_name, items.x), ';' ORDER BY items.i) AS cats
+         FROM items LEFT JOIN c1 ON c1.survey_id = items.survey AND c1.old_category_name = items.x GROUP BY items.guid)
+SELECT t.survey, t.guid, coalesce(t1.table_new_name, t.title) AS title,
+       CASE WHEN t1.table_new_name IS NOT NULL THEN t1.table_new_name ELSE t.title_wrapped END AS title_wrapped,
+       CASE WHEN t.data_categories IS NULL THEN NULL ELSE cats.cats END AS data_categories, n1.display_name
+FROM catalog_tables t
+LEFT JOIN t1 ON t1.survey_id = t.survey AND t1.table_old_name = t.title
+LEFT JOIN n1 ON n1.survey_id = t.survey
+LEFT JOIN cats ON cats.guid = t.guid
+"""
+
+
+def _repair_sql(column: str) -> str:
+    out = column
+    for bad, good in MOJIBAKE_PAIRS:
+        out = f"replace({out}, '{bad}', '{good}')"
+    return out
+
+
+REPAIR_CATALOG_TEXT_SQL = f"""
+SELECT 'variable' AS kind, guid, {_repair_sql('label')} AS text_a, {_repair_sql('q_label')} AS text_b FROM catalog_variables
+UNION ALL
+SELECT 'table' AS kind, guid, {_repair_sql('title')} AS text_a, {_repair_sql('title_wrapped')} AS text_b FROM catalog_tables
+"""

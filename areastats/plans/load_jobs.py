@@ -355,3 +355,87 @@ MERGE_FACT_DELIVERIES_SQL = (
     + ", ".join(f"{m} DESC NULLS LAST" for m in MEASURES)
     + ") AS rn FROM area_facts) WHERE rn = 1"
 )
+
+# The measures each file fills: (project, source_file, measure) with a non-null value somewhere.
+FILLED_MEASURES_SQL = (
+    "SELECT DISTINCT project, source_file, measure FROM (UNPIVOT (SELECT project, source_file, "
+    + ", ".join(f"CAST({m} AS VARCHAR) AS {m}" for m in MEASURES)
+    + " FROM area_facts) ON " + ", ".join(MEASURES) + " INTO NAME measure VALUE v)"
+)
+
+LEVEL_ACRONYMS_SQL = """
+WITH l AS (SELECT DISTINCT project, sumlev, label FROM geo_levels),
+w AS (SELECT project, sumlev, label,
+             string_split_regex(trim(translate(label, '()&/,.\\''%#', '          ')), '\\s+') AS words FROM l)
+SELECT project, sumlev, label,
+       CASE WHEN len(words) = 1 THEN upper(words[1])
+            ELSE upper(array_to_string(list_transform(words, lambda x: left(x, 1)), '')) END AS alias
+FROM w
+"""
+
+LEVEL_BINDINGS_SQL = f"""
+WITH lv AS (SELECT DISTINCT project, ord, sumlev, indent FROM geo_levels),
+man AS ({MANIFEST_NUMBERS_SQL}),
+firsts AS (SELECT m.project, min(m.table_suffix) AS s FROM man m
+           WHERE EXISTS (SELECT 1 FROM area_facts f WHERE f.project = m.project AND f.source_file = m.filename)
+           GROUP BY m.project),
+keys AS (SELECT a.project, a.sumlev, list(lower(b.sumlev) || '_fips' ORDER BY b.ord) AS key_columns
+         FROM lv a JOIN lv b ON a.project = b.project AND b.ord <= a.ord
+         WHERE NOT EXISTS (SELECT 1 FROM lv c WHERE c.project = a.project AND c.ord > b.ord AND c.ord <= a.ord
+                           AND c.indent <= b.indent)
+         GROUP BY a.project, a.sumlev)
+SELECT l.project, l.sumlev, l.project || '_' || l.sumlev AS table_prefix,
+       l.project || '_' || l.sumlev || '_' || coalesce(f.s, '001') AS anchor_table, k.key_columns
+FROM (SELECT DISTINCT project, sumlev FROM geo_levels) l
+LEFT JOIN firsts f ON f.project = l.project
+LEFT JOIN keys k ON k.project = l.project AND k.sumlev = l.sumlev
+"""
+
+MISSING_LEVEL_TABLES_SQL = f"""
+WITH lv AS (SELECT DISTINCT project, sumlev, label FROM geo_levels),
+cov AS (SELECT DISTINCT dataset, label FROM geo_coverage),
+man AS ({MANIFEST_NUMBERS_SQL}),
+files AS (SELECT DISTINCT f.project, f.source_file, split_part(f.source_file, '_', 1) AS dataset, m.table_suffix
+          FROM area_facts f JOIN man m ON m.project = f.project AND m.filename = f.source_file),
+pairs AS (SELECT files.project, lv.sumlev, files.source_file, files.table_suffix
+          FROM files JOIN cov ON cov.dataset = files.dataset JOIN lv ON lv.project = files.project AND lv.label = cov.label),
+g AS ({COVERED_BY_FILE_SQL})
+SELECT p.project, p.sumlev, p.source_file, p.table_suffix,
+       CAST((SELECT count(*) FROM g WHERE g.project = p.project AND g.source_file = p.source_file AND g.sumlev = p.sumlev) AS BIGINT) AS n_areas
+FROM pairs p
+WHERE NOT EXISTS (SELECT 1 FROM area_facts f JOIN g ON {_FACT_MATCH}
+                  WHERE g.project = p.project AND g.source_file = p.source_file AND g.sumlev = p.sumlev)
+"""
+
+_SEGMENTS = [f"{lid.lower()}_fips" for lid in LEVEL_IDS]
+CHECK_LEVEL_KEYS_SQL = f"""
+WITH r AS ({LOAD_LEVEL_TABLES_SQL}),
+lv AS (SELECT DISTINCT project, ord, sumlev FROM geo_levels),
+k AS (SELECT project, source_file, sumlev, {", ".join(_SEGMENTS)}, count(*) AS n_rows FROM r GROUP BY ALL)
+SELECT k.project, k.source_file, k.sumlev, {", ".join("k." + s for s in _SEGMENTS)}, CAST(k.n_rows AS BIGINT) AS n_rows
+FROM k JOIN lv own ON own.project = k.project AND own.sumlev = k.sumlev
+WHERE k.n_rows > 1 OR EXISTS (
+  SELECT 1 FROM lv a WHERE a.project = k.project AND a.ord <= own.ord AND
+  (CASE a.sumlev {" ".join(f"WHEN '{s[:5].upper()}' THEN k.{s}" for s in _SEGMENTS)} END) IS NULL)
+"""
+
+REPAIR_AREA_CODES_SQL = """
+WITH c AS (SELECT row_number() OVER () AS rid, project, source_file, geo, sumlev,
+                  regexp_replace(geo, '^\\s+|\\s+$', '', 'g') AS t
+           FROM area_facts f WHERE NOT EXISTS (SELECT 1 FROM gazetteer g WHERE g.fips = f.geo)),
+d AS (SELECT * FROM c WHERE regexp_full_match(t, '[0-9]+')),
+lv AS (SELECT DISTINCT project, sumlev, code_len FROM geo_levels),
+tries AS (SELECT d.*, lv.sumlev AS lvl,
+                 CASE WHEN length(d.t) >= lv.code_len THEN d.t ELSE lpad(d.t, lv.code_len, '0') END AS padded
+          FROM d JOIN lv ON lv.project = d.project
+          AND (CASE WHEN d.sumlev IS NOT NULL THEN lv.sumlev = d.sumlev ELSE lv.code_len >= length(d.t) END)),
+hits AS (SELECT * FROM tries WHERE EXISTS (SELECT 1 FROM gazetteer g WHERE g.fips = tries.padded AND g.sumlev = tries.lvl))
+SELECT project, source_file, geo, any_value(padded) AS repaired_geo, any_value(lvl) AS sumlev
+FROM hits GROUP BY rid, project, source_file, geo HAVING count(*) = 1
+"""
+
+SPLIT_WIDE_TABLES_SQL = f"""
+SELECT project, source_file, measure,
+       CAST(floor((row_number() OVER (PARTITION BY project, source_file ORDER BY CAST(substr(measure, 6) AS INTEGER)) - 1) / 200) + 1 AS INTEGER) AS chunk_no
+FROM ({FILLED_MEASURES_SQL})
+"""

@@ -6,7 +6,7 @@ the job returns, as an independent check of the Spark plan.
 
 from __future__ import annotations
 
-from areastats.plans import load_jobs, publication_jobs, register_jobs, rollup_jobs
+from areastats.plans import catalog_jobs, load_jobs, publication_jobs, register_jobs, rollup_jobs
 
 ORACLE_SQL: dict[str, str] = {
     "covered_areas": load_jobs.COVERED_AREAS_SQL,
@@ -37,4 +37,23 @@ ORACLE_SQL: dict[str, str] = {
     "rollup_household_size": rollup_jobs.ROLLUP_HOUSEHOLD_SIZE_SQL,
     "rollup_median_income": rollup_jobs.ROLLUP_MEDIAN_INCOME_SQL,
     "year_over_year_change": publication_jobs.YEAR_OVER_YEAR_CHANGE_SQL,
+    "top_dense_municipalities": publication_jobs.TOP_DENSE_MUNICIPALITIES_SQL,
+    "level_acronyms": load_jobs.LEVEL_ACRONYMS_SQL,
+    "level_bindings": load_jobs.LEVEL_BINDINGS_SQL,
+    "missing_level_tables": load_jobs.MISSING_LEVEL_TABLES_SQL,
+    "check_level_keys": load_jobs.CHECK_LEVEL_KEYS_SQL,
+    "repair_area_codes": load_jobs.REPAIR_AREA_CODES_SQL,
+    "split_wide_tables": load_jobs.SPLIT_WIDE_TABLES_SQL,
+    "variable_dictionary": catalog_jobs.VARIABLE_DICTIONARY_SQL,
+    "undescribed_measures": catalog_jobs.UNDESCRIBED_MEASURES_SQL,
+    "build_catalog": catalog_jobs.BUILD_CATALOG_SQL,
+    "catalog_coverage_gaps": catalog_jobs.CATALOG_COVERAGE_GAPS_SQL,
+    "parse_aggregation_rules": catalog_jobs.PARSE_AGGREGATION_RULES_SQL,
+    "unbound_formula_operands": catalog_jobs.UNBOUND_FORMULA_OPERANDS_SQL,
+    "inherit_from_template": catalog_jobs.INHERIT_FROM_TEMPLATE_SQL,
+    "apply_map_settings": catalog_jobs.APPLY_MAP_SETTINGS_SQL,
+    "relabel_catalog": catalog_jobs.RELABEL_CATALOG_SQL,
+    "repair_catalog_text": catalog_jobs.REPAIR_CATALOG_TEXT_SQL,
+    "percent_of_parent": rollup_jobs.PERCENT_OF_PARENT_SQL,
+    "check_additivity": rollup_jobs.CHECK_ADDITIVITY_SQL,
 }

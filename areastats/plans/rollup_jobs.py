@@ -17,6 +17,8 @@ from areastats.operators import rollup
 from areastats.operators.catalog import clean_dictionary
 from areastats.operators.facts import filled_measures, measure_columns, merge_latest, numeric_measures
 from areastats.operators.levels import clean_levels
+from areastats.plans.catalog_jobs import VARIABLE_DICTIONARY_SQL
+from areastats.plans.load_jobs import FILLED_MEASURES_SQL
 from areastats.sources import Tables
 
 SOURCE_LEVEL = "SL050"
@@ -39,6 +41,8 @@ INCOME_BRACKETS = [
 ]
 # Percent-of-parent is not shown when the parent value is below this base.
 PERCENT_BASE_MIN = 1.0
+# Relative difference under which a parent value equals the sum of its children.
+ADDITIVITY_TOLERANCE = 1e-9
 
 
 def _expanded(spark: SparkSession, data_dir: str, source_level: str) -> DataFrame:
@@ -217,8 +221,13 @@ def check_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     long = joined.select("project", "source_file", "sumlev", "geo", F.inline(cells))
+    # Sums of floating-point measures depend on the order of addition, so
+    # values equal to within rounding (relative 1e-9) count as equal.
+    tolerance = F.lit(ADDITIVITY_TOLERANCE) * F.greatest(F.abs("parent_value"), F.lit(1.0))
     return long.filter(
-        F.col("parent_value").isNotNull() & (F.col("n_children") > 0) & (F.col("children_sum") != F.col("parent_value"))
+        F.col("parent_value").isNotNull()
+        & (F.col("n_children") > 0)
+        & (F.abs(F.col("children_sum") - F.col("parent_value")) > tolerance)
     )
 
 
@@ -301,3 +310,44 @@ SELECT project, sumlev, fips, CAST(n AS BIGINT) AS households,
        CASE WHEN n = 0 THEN NULL {_MEDIAN_CASES} END AS median_income
 FROM b
 """
+
+MEASURE_COLUMNS = [f"pad_v{n}" for n in range(1, 24)]
+TEXT_MEASURE_COLUMNS = {"pad_v23"}
+
+_VALS = ", ".join(f"CAST({'NULL' if m in TEXT_MEASURE_COLUMNS else m} AS DOUBLE) AS {m}" for m in MEASURE_COLUMNS)
+
+PERCENT_OF_PARENT_SQL = f"""
+WITH dict AS ({VARIABLE_DICTIONARY_SQL}), f AS ({FILLED_MEASURES_SQL}),
+outl AS (SELECT f.project, f.source_file, f.measure, CAST(substr(f.measure, 6) AS INTEGER) AS n, coalesce(d.indent, 0) AS indent
+         FROM f LEFT JOIN dict d ON d.id = upper(f.measure)),
+par AS (SELECT a.project, a.source_file, a.measure,
+               (SELECT b.measure FROM outl b WHERE b.project = a.project AND b.source_file = a.source_file
+                AND b.n < a.n AND b.indent < a.indent ORDER BY b.n DESC LIMIT 1) AS parent FROM outl a),
+vals AS (SELECT * FROM (UNPIVOT (SELECT project, source_file, sumlev, geo, {_VALS} FROM ({_LATEST_FACTS_SQL}))
+         ON {", ".join(MEASURE_COLUMNS)} INTO NAME measure VALUE value) ),
+allv AS (SELECT l.project, l.source_file, l.sumlev, l.geo, u.measure FROM ({_LATEST_FACTS_SQL}) l
+         JOIN par u ON u.project = l.project AND u.source_file = l.source_file WHERE u.parent IS NOT NULL)
+SELECT a.project, a.source_file, a.sumlev, a.geo, a.measure, p.parent AS parent_measure,
+       CASE WHEN v.value IS NULL OR pv.value IS NULL OR pv.value < 1 THEN NULL ELSE 100.0 * v.value / pv.value END AS pct
+FROM allv a
+JOIN par p ON p.project = a.project AND p.source_file = a.source_file AND p.measure = a.measure
+LEFT JOIN vals v ON v.project = a.project AND v.source_file = a.source_file AND v.sumlev IS NOT DISTINCT FROM a.sumlev
+     AND v.geo = a.geo AND v.measure = a.measure
+LEFT JOIN vals pv ON pv.project = a.project AND pv.source_file = a.source_file AND pv.sumlev IS NOT DISTINCT FROM a.sumlev
+     AND pv.geo = a.geo AND pv.measure = p.parent
+"""
+
+CHECK_ADDITIVITY_SQL = f"""
+WITH latest AS (SELECT * FROM ({_LATEST_FACTS_SQL}) WHERE sumlev IS NOT NULL),
+lv AS (SELECT DISTINCT project, ord, sumlev FROM geo_levels),
+pc AS (SELECT p.project, p.sumlev AS parent_lv, c.sumlev AS child_lv FROM lv p JOIN lv c ON c.project = p.project AND c.ord = p.ord + 1),
+u AS (SELECT * FROM (UNPIVOT (SELECT project, source_file, sumlev, geo, {", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in ADDITIVE_MEASURES)} FROM latest)
+      ON {", ".join(ADDITIVE_MEASURES)} INTO NAME measure VALUE value))
+SELECT p.project, p.source_file, p.sumlev, p.geo, p.measure, p.value AS parent_value, sum(c.value) AS children_sum,
+       CAST(count(c.value) AS BIGINT) AS n_children
+FROM u p JOIN pc ON pc.project = p.project AND pc.parent_lv = p.sumlev
+JOIN u c ON c.project = p.project AND c.source_file = p.source_file AND c.sumlev = pc.child_lv
+        AND starts_with(c.geo, p.geo) AND c.measure = p.measure
+GROUP BY p.project, p.source_file, p.sumlev, p.geo, p.measure, p.value
+HAVING count(c.value) > 0 AND abs(sum(c.value) - p.value) > {ADDITIVITY_TOLERANCE} * greatest(abs(p.value), 1.0)
+"""
