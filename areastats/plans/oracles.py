@@ -6,7 +6,7 @@ the job returns, as an independent check of the Spark plan.
 
 from __future__ import annotations
 
-from areastats.plans import catalog_jobs, load_jobs, publication_jobs, register_jobs, rollup_jobs
+from areastats.plans import catalog_jobs, load_jobs, publication_jobs, register_jobs, rollup_jobs, stream_jobs
 
 ORACLE_SQL: dict[str, str] = {
     "covered_areas": load_jobs.COVERED_AREAS_SQL,
@@ -56,4 +56,7 @@ ORACLE_SQL: dict[str, str] = {
     "repair_catalog_text": catalog_jobs.REPAIR_CATALOG_TEXT_SQL,
     "percent_of_parent": rollup_jobs.PERCENT_OF_PARENT_SQL,
     "check_additivity": rollup_jobs.CHECK_ADDITIVITY_SQL,
+    "rollup_by_catalog": rollup_jobs.ROLLUP_BY_CATALOG_SQL,
+    "dedupe_register_records": register_jobs.DEDUPE_REGISTER_RECORDS_SQL,
+    "stream_fact_deliveries": stream_jobs.STREAM_FACT_DELIVERIES_SQL,
 }

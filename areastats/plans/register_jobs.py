@@ -176,6 +176,7 @@ def reconcile_register_with_facts(spark: SparkSession, data_dir: str) -> DataFra
 # DuckDB statements of the same results, over views named like the tables.
 
 DEDUPED_RECORDS_SQL = "SELECT DISTINCT ON (record_id) * FROM residents"
+DEDUPE_REGISTER_RECORDS_SQL = DEDUPED_RECORDS_SQL
 
 AGE_STRUCTURE_SQL = f"""
 WITH r AS ({DEDUPED_RECORDS_SQL})

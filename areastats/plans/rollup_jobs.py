@@ -351,3 +351,45 @@ JOIN u c ON c.project = p.project AND c.source_file = p.source_file AND c.sumlev
 GROUP BY p.project, p.source_file, p.sumlev, p.geo, p.measure, p.value
 HAVING count(c.value) > 0 AND abs(sum(c.value) - p.value) > {ADDITIVITY_TOLERANCE} * greatest(abs(p.value), 1.0)
 """
+
+_NUMERIC = [m for m in MEASURE_COLUMNS if m not in TEXT_MEASURE_COLUMNS]
+ROLLUP_BY_CATALOG_SQL = f"""
+WITH x AS ({EXPANDED_SOURCE_ROWS_SQL}),
+g AS (SELECT project, sumlev, fips, {", ".join(f"CAST(sum({m}) AS DOUBLE) AS s_{m}, CAST(max({m}) AS DOUBLE) AS x_{m}" for m in _NUMERIC)}
+      FROM x GROUP BY ALL),
+sums AS (SELECT * FROM (UNPIVOT (SELECT project, sumlev, fips, {", ".join(f"s_{m} AS {m}" for m in _NUMERIC)} FROM g)
+         ON {", ".join(_NUMERIC)} INTO NAME measure VALUE s) ),
+maxes AS (SELECT * FROM (UNPIVOT (SELECT project, sumlev, fips, {", ".join(f"x_{m} AS {m}" for m in _NUMERIC)} FROM g)
+          ON {", ".join(_NUMERIC)} INTO NAME measure VALUE v) ),
+cells AS (SELECT g.project, g.sumlev, g.fips, m.measure FROM g, (SELECT unnest([{", ".join(f"'{m}'" for m in _NUMERIC)}]) AS measure) m),
+vm AS (SELECT survey, dataset, table_name, ord, guid, aggregation_str,
+              'pad_v' || CAST(CAST(regexp_extract(name, '_PAD_V(\\d+)$', 1) AS INTEGER) AS VARCHAR) AS measure
+       FROM catalog_variables WHERE regexp_matches(name, '_PAD_V\\d+$')),
+own AS (SELECT survey, measure, aggregation_str FROM
+        (SELECT *, row_number() OVER (PARTITION BY survey, measure ORDER BY table_name, ord) AS rn FROM vm WHERE dataset = 'ORG')
+        WHERE rn = 1),
+projects AS (SELECT DISTINCT project FROM geo_levels),
+rules AS (SELECT p.project, m.measure, coalesce(o.aggregation_str, t.aggregation_str) AS rule
+          FROM projects p, (SELECT unnest([{", ".join(f"'{m}'" for m in _NUMERIC)}]) AS measure) m
+          LEFT JOIN own o ON o.survey = p.project AND o.measure = m.measure
+          LEFT JOIN own t ON t.survey = '{TEMPLATE_SURVEY}' AND t.measure = m.measure),
+parsed AS (SELECT r.*, string_split(rule, '|') AS f FROM rules r),
+ops AS (SELECT project, measure, rule, f[1] AS kind,
+               (SELECT min(measure) FROM vm WHERE vm.guid = nullif(parsed.f[2], '')) AS num,
+               (SELECT min(measure) FROM vm WHERE vm.guid = nullif(parsed.f[3], '')) AS den,
+               TRY_CAST(f[4] AS DOUBLE) AS mult
+        FROM parsed)
+SELECT c.project, c.sumlev, c.fips, c.measure, o.rule,
+       CASE WHEN o.kind = 'Add' THEN s.s
+            WHEN o.kind = 'DivisionOfSums' AND o.num IS NOT NULL AND o.den IS NOT NULL
+                 THEN CASE WHEN sd.s = 0 THEN NULL ELSE sn.s / sd.s END
+            WHEN o.kind = 'Rate' AND o.num IS NOT NULL AND o.den IS NOT NULL AND o.mult IS NOT NULL
+                 THEN CASE WHEN sd.s = 0 THEN NULL ELSE o.mult * (sn.s / sd.s) END
+            WHEN c.sumlev = '{SOURCE_LEVEL}' THEN xv.v END AS value
+FROM cells c
+JOIN ops o ON o.project = c.project AND o.measure = c.measure
+LEFT JOIN sums s ON s.project = c.project AND s.sumlev = c.sumlev AND s.fips = c.fips AND s.measure = c.measure
+LEFT JOIN maxes xv ON xv.project = c.project AND xv.sumlev = c.sumlev AND xv.fips = c.fips AND xv.measure = c.measure
+LEFT JOIN sums sn ON sn.project = c.project AND sn.sumlev = c.sumlev AND sn.fips = c.fips AND sn.measure = o.num
+LEFT JOIN sums sd ON sd.project = c.project AND sd.sumlev = c.sumlev AND sd.fips = c.fips AND sd.measure = o.den
+"""

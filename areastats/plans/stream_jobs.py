@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areastats.plans.load_jobs import MERGE_FACT_DELIVERIES_SQL
 from areastats.sources import Tables, work_dir
 from areastats.streaming.deliveries import read_snapshot, stream_latest_facts, stream_registration_counts
 
@@ -33,3 +34,7 @@ def stream_fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_registration_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct register records per municipality and month after streaming every record."""
     return read_snapshot(spark, _run(spark, data_dir, "residents", stream_registration_counts, "registration-counts"))
+
+
+# DuckDB statement of the final result: the merge of every delivery.
+STREAM_FACT_DELIVERIES_SQL = MERGE_FACT_DELIVERIES_SQL
