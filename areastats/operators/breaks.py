@@ -198,13 +198,16 @@ def value_bins(
     """Per measure, its distinct values with counts, or geometric bins when there are too many.
 
     Returns ``keys + (bmin, bmax, n, total, sumsq, approximate, m)`` where m is
-    the measure's number of distinct values.
+    the measure's number of distinct values. The values are read once: the
+    first aggregation gives distinct values with counts (partially combined
+    before the shuffle), and both the per-measure sizes and the bins are
+    aggregations of that much smaller result.
     """
-    v = F.col("value")
-    distinct = long_values.groupBy(*keys, "value").agg(F.count("*").alias("n"))
+    distinct = long_values.groupBy(*keys, "value").agg(F.count("*").alias("_c"))
     sizes = distinct.groupBy(*keys).agg(F.count("*").alias("m"))
     # One row per measure: bounded by the number of measures, not by the data.
-    with_m = long_values.join(F.broadcast(sizes), keys)
+    with_m = distinct.join(F.broadcast(sizes), keys)
+    v, c = F.col("value"), F.col("_c")
     binned = F.lit(True) if force_bins else (F.col("m") > exact_max)
     sign = F.signum(v)
     step = F.log1p(F.lit(rel_width))
@@ -213,9 +216,9 @@ def value_bins(
     return with_m.groupBy(*keys, bin_key.alias("_bin")).agg(
         F.min(v).alias("bmin"),
         F.max(v).alias("bmax"),
-        F.count("*").alias("n"),
-        F.sum(v).alias("total"),
-        F.sum(v * v).alias("sumsq"),
+        F.sum(c).alias("n"),
+        F.sum(v * c).alias("total"),
+        F.sum(v * v * c).alias("sumsq"),
         F.max(binned).alias("approximate"),
         F.max("m").alias("m"),
     ).drop("_bin")
@@ -250,20 +253,20 @@ def set_name(project: Column | str, measure: Column | str, prefix: str = "cutpoi
     return F.concat_ws("_", F.lit(prefix), p, title_case(measure))
 
 
-def classify(values: DataFrame, cutpoints: DataFrame, keys: list[str]) -> DataFrame:
+def classify(values: DataFrame, cutpoints: DataFrame, keys: list[str], k: int = DEFAULT_CLASSES) -> DataFrame:
     """Class number of every value: lo < value <= hi, open at both ends.
 
-    Each set's class maxima become one array (a set has k rows), joined on
-    the set keys; the class is one plus the number of maxima below the value.
+    Each set's class maxima become k - 1 columns of one row per set, joined
+    on the set keys; the class is one plus the number of maxima below the
+    value, a plain column expression.
     """
-    his = cutpoints.filter(F.col("hi").isNotNull()).groupBy(*keys).agg(
-        F.sort_array(F.collect_list("hi")).alias("_his")
+    his = cutpoints.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("class_no") == i, F.col("hi"))).alias(f"_hi{i}") for i in range(1, k)]
     )
     # One row per cutpoint set: bounded by the number of measures.
     j = values.join(F.broadcast(his), keys)
-    return j.withColumn(
-        "class_no", (F.size(F.filter("_his", lambda h: h < F.col("value"))) + 1).cast("int")
-    ).drop("_his")
+    above = sum((F.when(F.col("value") > F.col(f"_hi{i}"), 1).otherwise(0) for i in range(1, k)), F.lit(0))
+    return j.withColumn("class_no", (above + 1).cast("int")).drop(*[f"_hi{i}" for i in range(1, k)])
 
 
 def breaks_to_intervals(breaks: DataFrame, keys: list[str], legacy: bool = False) -> DataFrame:

@@ -80,8 +80,8 @@ def long_form(facts: DataFrame, measures: list[str] | None = None) -> DataFrame:
     """One row per fact row and non-null numeric measure, value as DOUBLE."""
     ms = measures or numeric_measures(facts)
     ids = [c for c in FACT_ID_COLUMNS if c in facts.columns]
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in ms])
-    return facts.select(*ids, F.inline(pairs)).filter(F.col("value").isNotNull())
+    wide = facts.select(*ids, *[F.col(m).cast("double").alias(m) for m in ms])
+    return wide.unpivot(ids, ms, "measure", "value").filter(F.col("value").isNotNull())
 
 
 def split_wide(filled: DataFrame, width: int = 200) -> DataFrame:

@@ -16,22 +16,23 @@ def complete_file_values(facts: DataFrame) -> DataFrame:
     """Long values of each file's rows that have every measure the file fills.
 
     Returns ``(project, source_file, geo, sumlev, measure, value)`` for the
-    file's numeric filled measures. Which measures a file fills is one row
-    per file, broadcast to the facts.
+    file's numeric filled measures. Which measures a file fills is one row of
+    flags per file, broadcast to the facts; the complete-row test and the
+    unpivot are plain column expressions inside generated code.
     """
     ms = measure_columns(facts)
     nums = numeric_measures(facts)
-    fills = filled_measures(facts).withColumnRenamed("measures", "_fills")
-    present = F.create_map(*[x for m in ms for x in (F.lit(m), F.col(m).isNotNull())])
-    rows = facts.join(F.broadcast(fills), ["project", "source_file"])
-    complete = F.forall("_fills", lambda m: F.element_at(present, m))
-    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in nums])
-    return (
-        rows.filter(complete)
-        .select("project", "source_file", "geo", "sumlev", "_fills", F.inline(cells))
-        .filter(F.array_contains("_fills", F.col("measure")))
-        .drop("_fills")
+    flags = facts.groupBy("project", "source_file").agg(*[(F.count(m) > 0).alias(f"_f_{m}") for m in ms])
+    rows = facts.join(F.broadcast(flags), ["project", "source_file"])
+    complete = F.lit(True)
+    for m in ms:
+        complete = complete & (~F.col(f"_f_{m}") | F.col(m).isNotNull())
+    kept = rows.filter(complete).select(
+        "project", "source_file", "geo", "sumlev",
+        *[F.when(F.col(f"_f_{m}"), F.col(m).cast("double")).alias(m) for m in nums],
     )
+    long = kept.unpivot(["project", "source_file", "geo", "sumlev"], nums, "measure", "value")
+    return long.filter(F.col("value").isNotNull())
 
 
 def cutpoint_sets(
@@ -65,9 +66,11 @@ def classify_values(spark: SparkSession, data_dir: str, k: int = breaks.DEFAULT_
     facts = Tables(spark, data_dir)["area_facts"]
     sets = cutpoint_sets(facts, k)
     nums = numeric_measures(facts)
-    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in nums])
-    values = facts.select("project", "source_file", "sumlev", "geo", F.inline(cells)).filter(F.col("value").isNotNull())
-    out = breaks.classify(values, sets.select(*SET_KEYS, "hi"), SET_KEYS)
+    wide = facts.select("project", "source_file", "sumlev", "geo", *[F.col(m).cast("double").alias(m) for m in nums])
+    values = wide.unpivot(["project", "source_file", "sumlev", "geo"], nums, "measure", "value").filter(
+        F.col("value").isNotNull()
+    )
+    out = breaks.classify(values, sets.select(*SET_KEYS, "class_no", "hi"), SET_KEYS, k)
     return out.select("project", "source_file", "sumlev", "geo", "measure", "value", "class_no")
 
 
