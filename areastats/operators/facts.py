@@ -126,7 +126,19 @@ def upsert_latest(
     if current is None:
         write_table(incoming, target, partition_by)
         return incoming
-    current = current.select(*incoming.columns)
+    # Only the partitions the new rows fall in can change; the list of them is
+    # bounded by the number of (project, file) pairs, and filtering on it
+    # prunes the scan of the table to those partitions.
+    parts = [tuple(r) for r in incoming.select(*partition_by).distinct().collect()]
+    if not parts:
+        return incoming
+    in_parts = F.lit(False)
+    for values in parts:
+        cond = F.lit(True)
+        for c, v in zip(partition_by, values):
+            cond = cond & F.col(c).eqNullSafe(F.lit(v))
+        in_parts = in_parts | cond
+    current = current.filter(in_parts).select(*incoming.columns)
     cur = current.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.struct(*current.columns).alias("_cur"))
     on = None
     for k in keys:
@@ -142,6 +154,7 @@ def upsert_latest(
     ).select(*incoming.columns)
     changed = stage(changed, "fact-upsert-changes")
     touched = changed.select(*partition_by).distinct()
-    rewrite = merge_latest(current.join(touched, list(partition_by), "left_semi").unionByName(changed), keys)
+    # A few rows, one per touched partition.
+    rewrite = merge_latest(current.join(F.broadcast(touched), list(partition_by), "left_semi").unionByName(changed), keys)
     replace_partitions(stage(rewrite, "fact-upsert-partitions"), target, partition_by)
     return changed

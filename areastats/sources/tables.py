@@ -41,13 +41,16 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder of the cluster.
 
-    The folder comes from ``spark.checkpoint.dir``. Only when the session has
-    none (a local test session) is a private folder made and registered as the
-    checkpoint folder.
+    The folder comes from ``spark.checkpoint.dir``. Only a local session
+    without one (a test) gets a private folder, registered as its checkpoint
+    folder; on a cluster a missing setting is an error, since a machine's own
+    temporary folder is not visible to the other executors.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="areastats-")
         sc.setCheckpointDir(base)
     base = base.rstrip("/")
@@ -55,12 +58,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a folder to write to."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    base = sc.getConf().get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(base or tempfile.mkdtemp(prefix="areastats-"))
