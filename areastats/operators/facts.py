@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from areastats.sources import read_table, replace_partitions, stage, write_table
+from areastats.sources import read_table, remove_folder, replace_partitions, stage_at, write_table
 
 FACT_KEYS = ("project", "source_file", "sumlev", "geo")
 FACT_ID_COLUMNS = ("project", "source_file", "delivered_at", "geo", "sumlev")
@@ -109,7 +109,8 @@ def upsert_latest(
     target: str,
     keys: tuple[str, ...] = FACT_KEYS,
     partition_by: tuple[str, ...] = ("project", "source_file"),
-) -> DataFrame:
+    keep_changes: bool = True,
+) -> DataFrame | None:
     """Merge ``updates`` into the latest-row-per-key table at ``target``.
 
     Only partitions holding a key whose latest row changes are rewritten (by
@@ -118,7 +119,8 @@ def upsert_latest(
     under the checkpoint folder first, because a table cannot be replaced
     while it is being read. Merging is idempotent and keeps the latest row,
     so running the same upsert again, also after a stop part-way, gives the
-    same table. Returns the changed rows.
+    same table. Returns the changed rows (kept in a staged folder), or
+    None with ``keep_changes=False``, which removes every staged folder.
     """
     spark = updates.sparkSession
     incoming = merge_latest(updates, keys)
@@ -152,9 +154,14 @@ def upsert_latest(
             & (F.col("delivered_at") >= F.col("_cur.delivered_at"))
         )
     ).select(*incoming.columns)
-    changed = stage(changed, "fact-upsert-changes")
+    changes_path, changed = stage_at(changed, "fact-upsert-changes")
     touched = changed.select(*partition_by).distinct()
     # A few rows, one per touched partition.
     rewrite = merge_latest(current.join(F.broadcast(touched), list(partition_by), "left_semi").unionByName(changed), keys)
-    replace_partitions(stage(rewrite, "fact-upsert-partitions"), target, partition_by)
-    return changed
+    rewrite_path, staged = stage_at(rewrite, "fact-upsert-partitions")
+    replace_partitions(staged, target, partition_by)
+    remove_folder(spark, rewrite_path)
+    if keep_changes:
+        return changed
+    remove_folder(spark, changes_path)
+    return None

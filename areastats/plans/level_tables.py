@@ -35,7 +35,7 @@ from areastats.operators.facts import filled_measures, measure_columns, measure_
 from areastats.operators.hierarchy import ancestor_columns, attach_ancestors
 from areastats.operators.levels import Level, clean_levels, collect_levels, col_prefix, level_acronyms
 from areastats.plans.load_jobs import registry_rows
-from areastats.sources import Tables, replace_partitions, run_writes, stage, write_table
+from areastats.sources import Tables, remove_folder, replace_partitions, run_writes, stage_at, write_table
 
 GEOGRAPHY_COLUMNS = ("fips", "name", "qname")
 DEFAULT_WIDTH = 200
@@ -138,12 +138,14 @@ def write_level_tables(
     levels = collect_levels(lv_df)
     specs, unlisted = table_specs(facts, manifest, coverage, lv_df, width)
     conformed = load.conform(facts, gazetteer, coverage, lv_df, levels, manifest)
-    staged = stage(conformed.drop("table_suffix"), "load-level-rows", ["project", "source_file", "sumlev"])
+    staged_path, staged = stage_at(conformed.drop("table_suffix"), "load-level-rows", ["project", "source_file", "sumlev"])
     aliases = aliases_by_project(lv_df)
     run_writes(
         ((level_table(staged, s, levels, aliases.get(s.project, [])), f"{target}/{s.name}") for s in specs),
         threads=threads,
     )
+    # The staged rows are as large as the load itself; they are not kept.
+    remove_folder(spark, staged_path)
     audit_path = f"{target}/_load_audit"
     write_table(load.load_audit(facts, gazetteer, coverage, lv_df), audit_path)
     registry_path = registry or f"{target}/_table_registry"

@@ -1,15 +1,26 @@
 """Readers and writers."""
 
-from areastats.sources.sinks import read_table, replace_partitions, run_writes, stage, write_documents, write_table
+from areastats.sources.sinks import (
+    read_table,
+    remove_folder,
+    replace_partitions,
+    run_writes,
+    stage,
+    stage_at,
+    write_documents,
+    write_table,
+)
 from areastats.sources.tables import Tables, fits_broadcast, work_dir
 
 __all__ = [
     "Tables",
     "fits_broadcast",
     "read_table",
+    "remove_folder",
     "replace_partitions",
     "run_writes",
     "stage",
+    "stage_at",
     "work_dir",
     "write_documents",
     "write_table",

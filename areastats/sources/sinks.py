@@ -53,10 +53,22 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 def stage(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and return it read back."""
+    return stage_at(df, name, partition_by)[1]
+
+
+def stage_at(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> tuple[str, DataFrame]:
+    """As ``stage``, also giving the folder, so the caller can remove it when done."""
     spark = df.sparkSession
     path = work_dir(spark, name)
     write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return path, spark.read.parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job staged, through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def write_documents(df: DataFrame, path: str, key: str, document: str) -> None:

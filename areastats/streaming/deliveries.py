@@ -54,7 +54,7 @@ def upsert_latest_batch(target: str, keys: tuple[str, ...] = FACT_KEYS):
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, target, keys)
+        upsert_latest(batch, target, keys, keep_changes=False)
 
     return run
 
