@@ -144,3 +144,84 @@ def duplicate_codes(gazetteer: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.array_sort(F.collect_set("name")).alias("names"))
         .filter(F.col("n_rows") > 1)
     )
+
+
+def fill_down_ancestors(
+    gazetteer: DataFrame,
+    levels_df: DataFrame,
+    project: str,
+    *,
+    partitions: int | None = None,
+    broadcast_rows: int = BROADCAST_LEVEL_ROWS,
+) -> DataFrame:
+    """Ancestors by code order: each row inherits the last row of every upper level above it.
+
+    The gazetteer's rows at the project's levels are sorted by code. The
+    level-L ancestor of a row is the last level-L row at or before it, unless
+    a row of a level above L comes between them (that row starts a new
+    branch, so deeper levels stop inheriting). It finds parents when codes
+    sort by hierarchy but are not prefixes of each other; with prefix codes
+    and a complete gazetteer it agrees with ``attach_ancestors``, while an
+    area whose parent is missing inherits the previous branch's.
+
+    The order is a distributed prefix scan, never one task: rows are range
+    partitioned by code and numbered, each partition takes running maxima of
+    "last position of level L" and "last position above L", and the carry
+    into each partition is the maximum over the partitions before it, taken on
+    a table of one row per partition. Names are then joined by position.
+    Returns ``(sumlev, fips, name, slX_fips, slX_name ...)`` for the
+    project's levels.
+    """
+    from pyspark.sql import Window
+
+    lv = levels_df.filter(F.col("project") == project).select("sumlev", "ord", "code_len", "part_len").distinct()
+    lvs = sorted((r["ord"], r["sumlev"], r["code_len"], r["part_len"]) for r in lv.collect())
+    rows = gazetteer.select("sumlev", "fips", "name").join(F.broadcast(lv.select("sumlev", "ord")), "sumlev")
+    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    ordered = rows.repartitionByRange(n, "fips", "ord", "name").sortWithinPartitions("fips", "ord", "name")
+    numbered = ordered.select(
+        "sumlev", "fips", "name", "ord",
+        F.monotonically_increasing_id().alias("_pos"), F.spark_partition_id().alias("_part"),
+    )
+    # Positions must not change if a task is run again: keep them on disk.
+    from areastats.sources import stage
+
+    numbered = stage(numbered, "fill-down-positions")
+    sizes = level_sizes(numbered)
+    marks = {}
+    for o, sid, _, _ in lvs:
+        p = col_prefix(sid)
+        marks[f"_at_{p}"] = F.when(F.col("ord") == o, F.col("_pos"))
+        marks[f"_up_{p}"] = F.when(F.col("ord") < o, F.col("_pos"))
+    marked = numbered.withColumns(marks)
+    names = list(marks)
+    w = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    local = marked.withColumns({c: F.max(c).over(w) for c in names})
+    per_part = marked.groupBy("_part").agg(*[F.max(c).alias(c) for c in names])
+    # One row per partition: the carry into a partition is the maximum over
+    # the partitions before it.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.select("_part", *[F.max(c).over(before).alias(f"_c{c}") for c in names])
+    filled = local.join(F.broadcast(carry), "_part", "left").withColumns(
+        {c: F.greatest(F.col(c), F.col(f"_c{c}")) for c in names}
+    )
+    out = filled
+    for o, sid, _, part_len in lvs:
+        p = col_prefix(sid)
+        inherits = (F.col("ord") >= o) & F.col(f"_at_{p}").isNotNull() & (
+            F.col(f"_up_{p}").isNull() | (F.col(f"_at_{p}") > F.col(f"_up_{p}"))
+        )
+        out = out.withColumn(f"_anc_{p}", F.when(inherits, F.col(f"_at_{p}")))
+        anc = numbered.filter(F.col("ord") == o).select(
+            F.col("_pos").alias(f"_anc_{p}"),
+            code_segment(F.col("fips"), F.lit(part_len)).alias(f"{p}_fips"),
+            F.col("name").alias(f"{p}_name"),
+        )
+        if sizes.get(sid, 0) <= broadcast_rows:
+            anc = F.broadcast(anc)
+        out = out.join(anc, f"_anc_{p}", "left")
+    cols = []
+    for _, sid, _, _ in lvs:
+        p = col_prefix(sid)
+        cols += [f"{p}_fips", f"{p}_name"]
+    return out.select("sumlev", "fips", "name", *cols)

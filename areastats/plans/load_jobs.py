@@ -37,6 +37,12 @@ def attach_area_ancestors(spark: SparkSession, data_dir: str, project: str = REF
     return out.select("sumlev", "fips", "name", "qname", *hierarchy.ancestor_columns(levels))
 
 
+def fill_down_ancestors(spark: SparkSession, data_dir: str, project: str = REFERENCE_PROJECT) -> DataFrame:
+    """Every gazetteer area's ancestors found by code order instead of code prefixes."""
+    t = Tables(spark, data_dir)
+    return hierarchy.fill_down_ancestors(t["gazetteer"], clean_levels(t["geo_levels"]), project)
+
+
 def level_acronyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alias column name of every configured level."""
     return _acronyms(Tables(spark, data_dir)["geo_levels"])
