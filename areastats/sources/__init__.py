@@ -10,10 +10,11 @@ from areastats.sources.sinks import (
     write_documents,
     write_table,
 )
-from areastats.sources.tables import Tables, fits_broadcast, work_dir
+from areastats.sources.tables import Tables, column_inventory, fits_broadcast, work_dir
 
 __all__ = [
     "Tables",
+    "column_inventory",
     "fits_broadcast",
     "read_table",
     "remove_folder",

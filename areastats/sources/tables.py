@@ -58,3 +58,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def column_inventory(spark: SparkSession, folder: str, year: int | str | None = None) -> DataFrame:
+    """``(table_name, ordinal, column_name, data_type)`` of every table folder under ``folder``.
+
+    Folders whose names start with ``_`` (registry, audit, reports) are
+    skipped; with ``year``, only tables whose names contain it are kept.
+    Only table schemas are read (file footers), never their rows; the list
+    is as long as the number of tables times their columns.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(root)
+        if st.isDirectory() and not st.getPath().getName().startswith(("_", "."))
+    )
+    if year is not None:
+        names = [n for n in names if str(year) in n]
+    rows = []
+    for name in names:
+        schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}").schema
+        rows += [(name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
+    return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")

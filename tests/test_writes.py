@@ -44,6 +44,19 @@ def test_level_tables_are_written_once_per_level_and_file(spark, small, tmp_path
         assert got.filter(~F.col("PROVINCIA").eqNullSafe(F.col("sl040_fips"))).count() == 0
 
 
+def test_column_inventory_of_written_tables(spark, small, tmp_path):
+    from areastats.sources import column_inventory
+
+    target = str(tmp_path / "load")
+    out = level_tables.write_level_tables(spark, small, target)
+    inv = column_inventory(spark, target, 2018)
+    tables = {r["table_name"] for r in inv.select("table_name").distinct().collect()}
+    assert tables == {r["table_name"] for r in out["tables"].filter(F.col("project") == "PAD2018").collect()}
+    first = inv.filter((F.col("table_name") == "PAD2018_SL040_005") & (F.col("ordinal") == 1)).first()
+    assert (first["column_name"], first["data_type"]) == ("fips", "string")
+    assert inv.filter(F.col("column_name") == "PAD2018_005_pad_v4").select("data_type").distinct().first()[0] == "double"
+
+
 def test_level_tables_rerun_leaves_tables_and_registry(spark, small, tmp_path):
     target = str(tmp_path / "load")
     registry = str(tmp_path / "registry")
