@@ -21,6 +21,17 @@ def dedupe_records(residents: DataFrame) -> DataFrame:
     return residents.dropDuplicates(["record_id"])
 
 
+def distinct_records(records: DataFrame, columns: list[str]) -> DataFrame:
+    """The records' ``columns``, one row per record.
+
+    Rows sharing a ``record_id`` are identical copies, so the distinct rows
+    of ``record_id`` and the columns a tabulation needs are exactly its
+    deduplicated records. Grouping on those columns is a hash aggregation
+    combined before the shuffle, and the scan reads only those columns.
+    """
+    return records.select("record_id", *columns).distinct()
+
+
 def clean_sex(col: str = "sex") -> Column:
     """Sex code trimmed and upper-cased: ``H`` men, ``M`` women."""
     return F.upper(F.trim(F.col(col)))
@@ -33,7 +44,7 @@ def _count_if(cond: Column) -> Column:
 def age_structure(records: DataFrame) -> DataFrame:
     """Broad age bands, unknown ages and mean age (of ``age + 0.5``) per area and year."""
     age = F.col("age")
-    return records.groupBy(*AREA_YEAR).agg(
+    return distinct_records(records, [*AREA_YEAR, "age"]).groupBy(*AREA_YEAR).agg(
         _count_if(age < 18).alias("under_18"),
         _count_if(age.between(18, 34)).alias("age_18_34"),
         _count_if(age.between(35, 64)).alias("age_35_64"),
@@ -46,7 +57,7 @@ def age_structure(records: DataFrame) -> DataFrame:
 def sex_ratio(records: DataFrame) -> DataFrame:
     """Men, women and women per 100 men per area and year."""
     sex = clean_sex()
-    out = records.groupBy(*AREA_YEAR).agg(
+    out = distinct_records(records, [*AREA_YEAR, "sex"]).groupBy(*AREA_YEAR).agg(
         _count_if(sex == "H").alias("men"), _count_if(sex == "M").alias("women")
     )
     return out.withColumn(
@@ -58,7 +69,9 @@ def population_pyramid(records: DataFrame, province_len: int = 6) -> DataFrame:
     """Persons by five-year band (100 and over together) and sex, per province and year."""
     sex = clean_sex()
     band = F.least(F.floor(F.col("age") / 5) * 5, F.lit(100)).cast("int")
-    kept = records.filter(F.col("age").isNotNull() & sex.isin("H", "M"))
+    kept = distinct_records(records, [*AREA_YEAR, "age", "sex", "weight"]).filter(
+        F.col("age").isNotNull() & sex.isin("H", "M")
+    )
     return kept.groupBy(
         "year",
         code_prefix("municipality_code", province_len).alias("province"),
@@ -73,7 +86,7 @@ def birth_place_group(col: str = "birth_place") -> Column:
 
 def top_birth_place(records: DataFrame) -> DataFrame:
     """Most common birth-place group per area and year; ties go to the smaller group."""
-    known = records.filter(F.col("birth_place").isNotNull())
+    known = distinct_records(records, [*AREA_YEAR, "birth_place"]).filter(F.col("birth_place").isNotNull())
     counts = known.groupBy(*AREA_YEAR, birth_place_group().alias("birth_place")).agg(F.count("*").alias("persons"))
     # After the aggregation each area has one row per birth-place group (a few).
     w = Window.partitionBy(*AREA_YEAR)
@@ -87,7 +100,7 @@ def top_birth_place(records: DataFrame) -> DataFrame:
 
 def foreign_born_share(records: DataFrame, abroad_prefix: str = "extranjero") -> DataFrame:
     """Share of residents born abroad, by count and by weight, per area and year."""
-    known = records.filter(F.col("birth_place").isNotNull())
+    known = distinct_records(records, [*AREA_YEAR, "birth_place", "weight"]).filter(F.col("birth_place").isNotNull())
     abroad = birth_place_group().startswith(abroad_prefix)
     out = known.groupBy(*AREA_YEAR).agg(
         F.count("*").alias("known"),
@@ -109,7 +122,7 @@ def late_registrations(records: DataFrame) -> DataFrame:
     ref = F.make_timestamp_ntz(F.col("year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     late = F.col("registered_at") >= ref
     days = F.timestamp_diff("DAY", ref, F.col("registered_at"))
-    out = records.groupBy(*AREA_YEAR).agg(
+    out = distinct_records(records, [*AREA_YEAR, "registered_at"]).groupBy(*AREA_YEAR).agg(
         F.count("*").alias("records"),
         _count_if(late).alias("late_records"),
         F.max(F.when(late, days)).cast("int").alias("max_days_late"),
@@ -189,7 +202,7 @@ def approx_median_age(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     ``percentile_approx`` keeps a bounded sketch per group and returns an age
     present in the data, with a rank error of at most n / accuracy.
     """
-    known = records.filter(F.col("age").isNotNull())
+    known = distinct_records(records, [*AREA_YEAR, "age"]).filter(F.col("age").isNotNull())
     return known.groupBy(*AREA_YEAR).agg(
         F.count("*").alias("n"), F.percentile_approx("age", 0.5, accuracy).cast("int").alias("median_age")
     )
@@ -211,7 +224,8 @@ def tabulate_by_area(records: DataFrame, levels: list[tuple[str, int]], municipa
             code_prefix("municipality_code", code_len) if code_len <= municipality_len else F.col("tract_code")
         )
         keys.append(F.struct(F.lit(sumlev).alias("sumlev"), fips.alias("fips")))
-    per_level = records.select(
+    deduped = distinct_records(records, ["year", "municipality_code", "tract_code", "sex", "weight"])
+    per_level = deduped.select(
         "year", F.explode(F.array(*keys)).alias("_k"), sex.alias("_sex"), "weight"
     ).select("year", "_k.sumlev", "_k.fips", "_sex", "weight").filter(F.col("fips").isNotNull())
     return per_level.groupBy("year", "sumlev", "fips").agg(

@@ -19,12 +19,13 @@ REGISTER_FACT_FILE = "REN_Padron.csv"
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return register.dedupe_records(Tables(spark, data_dir)["residents"])
+    """Register records as read; every tabulation counts each record once itself."""
+    return Tables(spark, data_dir)["residents"]
 
 
 def dedupe_register_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register records with each record number once."""
-    return _records(spark, data_dir)
+    return register.dedupe_records(_records(spark, data_dir))
 
 
 def write_deduped_records(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
@@ -33,7 +34,7 @@ def write_deduped_records(spark: SparkSession, data_dir: str, target: str) -> Da
     Only the years present in the input are replaced, so loading one more
     yearly extract keeps the earlier ones and a rerun changes nothing.
     """
-    replace_partitions(_records(spark, data_dir), target, ["year"])
+    replace_partitions(dedupe_register_records(spark, data_dir), target, ["year"])
     return spark.read.parquet(target)
 
 
@@ -157,7 +158,7 @@ def reconcile_register_with_facts(spark: SparkSession, data_dir: str) -> DataFra
     """Register counts against published population, per municipality and year."""
     t = Tables(spark, data_dir)
     reg = (
-        _records(spark, data_dir)
+        register.distinct_records(_records(spark, data_dir), ["year", "municipality_code"])
         .groupBy("year", F.col("municipality_code").alias("fips"))
         .agg(F.count("*").alias("register_population"))
     )
