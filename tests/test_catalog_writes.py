@@ -80,3 +80,44 @@ def test_cutpoint_documents_one_per_measure(spark, folder, tmp_path):
     one = docs.first()["value"]
     assert 'valueFormat="Number"' in one and one.count("<Filter ") == 11
     assert set(skipped.columns) >= {"project", "source_file", "measure", "distinct_values"}
+
+
+def test_inherited_catalog_takes_template_attributes_and_names(spark, folder, tmp_path):
+    target = str(tmp_path / "inherited")
+    catalog_jobs.write_inherited_catalog(spark, folder, target)
+    tables = spark.read.parquet(f"{target}/tables")
+    tpl = {r["db_table_suffix"]: r["title"] for r in tables.filter("survey = 'PAD2018' AND dataset = 'ORG'").collect()}
+    for r in tables.filter("survey != 'PAD2018' AND dataset = 'ORG'").collect():
+        if r["db_table_suffix"] in tpl:
+            assert r["title"] == tpl[r["db_table_suffix"]]
+    names = {r["survey"]: r["display_name"] for r in spark.read.parquet(f"{target}/surveys").collect()}
+    template = names["PAD2018"]
+    for survey, name in names.items():
+        if survey != "PAD2018":
+            assert name == template.replace("2018", survey[-4:]) or name == f"{template} {survey[-4:]}"
+    variables = spark.read.parquet(f"{target}/variables").select("guid", "label")
+    want = catalog_jobs.inherit_from_template(spark, folder).select("guid", "label")
+    assert want.exceptAll(variables).count() == 0
+
+
+def test_repaired_catalog_is_a_fixed_point(spark, folder, tmp_path):
+    once = str(tmp_path / "once")
+    catalog_jobs.write_repaired_catalog(spark, folder, once)
+    labels = [r["label"] for r in spark.read.parquet(f"{once}/variables").collect() if r["label"]]
+    assert labels and not any("Ã³" in x or "Ã±" in x for x in labels)
+    titles = spark.read.parquet(f"{once}/tables").select("guid", "title", "title_wrapped")
+    from areastats.operators import catalog
+
+    again = catalog.repair_table_text(titles)
+    assert again.exceptAll(titles).count() == 0
+
+
+def test_relabelled_catalog_reports_unmatched_rows(spark, folder, tmp_path):
+    target = str(tmp_path / "relabelled")
+    report = catalog_jobs.write_relabelled_catalog(spark, folder, target)
+    assert report.filter("table_old_name = 'Tabla inexistente'").count() >= 1
+    names = {r["survey"]: r["display_name"] for r in spark.read.parquet(f"{target}/surveys").collect()}
+    assert names["PAD2016"] == "Padrón municipal 2016"
+    want = catalog_jobs.relabel_catalog(spark, folder).select("guid", "title", "data_categories")
+    got = spark.read.parquet(f"{target}/tables").select("guid", "title", "data_categories")
+    assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
