@@ -30,9 +30,12 @@ from areastats.operators.hierarchy import (
     require_coverage,
 )
 from areastats.operators.levels import Level, clean_levels, col_prefix, level_ids, row_ord, with_levels
+from areastats.sources import fits_broadcast
 
 # Table numbers start after the reserved numbers 1 to 4.
 FIRST_TABLE_NUMBER = 5
+# Code lists up to this many rows are broadcast to the fact rows.
+BROADCAST_CODES = 2_000_000
 
 
 def file_dataset(source_file: Column | str) -> Column:
@@ -131,7 +134,7 @@ def conform(
     labels = file_labels(delivered_files(facts), coverage)
     areas = attach_ancestors(project_areas(gazetteer, levels_df), gazetteer, levels_df, levels)
     covered = covered_by_file(areas, labels)
-    fct = _fact_side(facts, measures)
+    fct = placeable_facts(_fact_side(facts, measures), gazetteer)
     joined = covered.join(fct, _match(covered, fct), "left")
     suffixes = number_tables(manifest).select(
         "project", F.col("filename").alias("source_file"), "table_suffix"
@@ -143,6 +146,21 @@ def conform(
     )
 
 
+def placeable_facts(fct: DataFrame, gazetteer: DataFrame, max_codes: int = BROADCAST_CODES) -> DataFrame:
+    """Fact rows whose code is some gazetteer code, filtered without shuffling the facts.
+
+    Rows with any other code can match no area, and dirty data may hold
+    very many rows under one such code; dropping them first by a broadcast
+    semi-join keeps them out of the join's shuffle, where they would all
+    land in one task. Skipped (the join drops them anyway) when the code
+    list is too large to broadcast.
+    """
+    codes = gazetteer.select(F.col("fips").alias("_code")).distinct()
+    if not fits_broadcast(codes, max_codes):
+        return fct
+    return fct.join(F.broadcast(codes), fct["_f_geo"] == codes["_code"], "left_semi")
+
+
 def _fact_keys(facts: DataFrame) -> DataFrame:
     return facts.groupBy("project", "source_file", "sumlev", "geo").agg(F.count("*").alias("n_rows"))
 
@@ -236,9 +254,15 @@ def quarantine(facts: DataFrame, gazetteer: DataFrame, coverage: DataFrame, leve
         & (F.col("geo") == F.col("_c_fips"))
         & (F.col("sumlev").isNull() | (F.col("sumlev") == F.col("_c_sumlev")))
     )
+    # Bounded by the gazetteer times the files of a dataset; broadcast when it
+    # fits, so a code repeated in very many fact rows is not shuffled to one task.
+    if fits_broadcast(cov, BROADCAST_CODES):
+        cov = F.broadcast(cov)
     unmatched = facts.join(cov, match, "left_anti").withColumn("_f_geo", F.col("geo"))
     lens = clean_levels(levels_df).groupBy("project").agg(F.collect_set("code_len").alias("_lens"))
     codes = gazetteer.select(F.col("fips").alias("_g_fips")).distinct().withColumn("_known", F.lit(True))
+    if fits_broadcast(codes, BROADCAST_CODES):
+        codes = F.broadcast(codes)
     flagged = unmatched.join(F.broadcast(lens), "project", "left").join(
         codes, F.col("_f_geo") == F.col("_g_fips"), "left"
     )
@@ -294,11 +318,12 @@ def repair_codes(facts: DataFrame, gazetteer: DataFrame, levels_df: DataFrame) -
     repeat. Candidates are grouped first, so the probe joins see distinct keys.
     """
     codes = gazetteer.select(F.col("fips").alias("geo")).distinct()
+    # Counting first collapses repeats of a code on each partition before any
+    # shuffle, so one code written in very many rows is one row from here on.
     cand = (
-        facts.select("project", "source_file", "geo", "sumlev")
-        .join(codes, "geo", "left_anti")
-        .groupBy("project", "source_file", "geo", "sumlev")
+        facts.groupBy("project", "source_file", "geo", "sumlev")
         .agg(F.count("*").alias("_n"))
+        .join(codes, "geo", "left_anti")
         .withColumn("_trim", F.regexp_replace("geo", r"^\s+|\s+$", ""))
         .filter(is_all_digits("_trim"))
     )
