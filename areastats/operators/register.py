@@ -154,15 +154,14 @@ def person_municipality(residents: DataFrame) -> DataFrame:
     """Each person's municipality per year: the latest registration, ties to the smaller code.
 
     Copies of a record cannot change the choice, so no deduplication is needed.
-    The input is partitioned by person once; the per-year choice and the
-    following window reuse that partitioning.
+    The choice is combined on each partition before the shuffle, so even a
+    person recorded in very many rows reaches the shuffle as a few rows.
     """
     key = F.struct(
         (-F.unix_micros(F.col("registered_at").cast("timestamp"))).alias("t"), F.col("municipality_code").alias("m")
     )
     return (
         residents.select("person_id", "year", "registered_at", "municipality_code")
-        .repartition("person_id")
         .groupBy("person_id", "year")
         .agg(F.min(key)["m"].alias("municipality_code"))
     )
