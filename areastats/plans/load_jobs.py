@@ -18,7 +18,7 @@ from areastats.operators.levels import level_key_columns
 from areastats.sources import Tables, replace_partitions, write_table
 
 # The project whose level configuration serves jobs that read the gazetteer alone.
-REFERENCE_PROJECT = "PAD2018"
+DEFAULT_PROJECT = "PAD2018"
 
 
 def covered_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def covered_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.covered_areas(t["gazetteer"], t["geo_coverage"])
 
 
-def attach_area_ancestors(spark: SparkSession, data_dir: str, project: str = REFERENCE_PROJECT) -> DataFrame:
+def attach_area_ancestors(spark: SparkSession, data_dir: str, project: str = DEFAULT_PROJECT) -> DataFrame:
     """Every gazetteer area with its ancestors' segments and names, and its qualified name."""
     t = Tables(spark, data_dir)
     lv_df = clean_levels(t["geo_levels"]).filter(F.col("project") == project)
@@ -37,7 +37,7 @@ def attach_area_ancestors(spark: SparkSession, data_dir: str, project: str = REF
     return out.select("sumlev", "fips", "name", "qname", *hierarchy.ancestor_columns(levels))
 
 
-def fill_down_ancestors(spark: SparkSession, data_dir: str, project: str = REFERENCE_PROJECT) -> DataFrame:
+def fill_down_ancestors(spark: SparkSession, data_dir: str, project: str = DEFAULT_PROJECT) -> DataFrame:
     """Every gazetteer area's ancestors found by code order instead of code prefixes."""
     t = Tables(spark, data_dir)
     return hierarchy.fill_down_ancestors(t["gazetteer"], clean_levels(t["geo_levels"]), project)
@@ -48,7 +48,7 @@ def level_acronyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return _acronyms(Tables(spark, data_dir)["geo_levels"])
 
 
-def orphan_areas(spark: SparkSession, data_dir: str, project: str = REFERENCE_PROJECT) -> DataFrame:
+def orphan_areas(spark: SparkSession, data_dir: str, project: str = DEFAULT_PROJECT) -> DataFrame:
     """Areas whose parent code is missing from the gazetteer."""
     t = Tables(spark, data_dir)
     return hierarchy.orphan_areas(t["gazetteer"], t["geo_levels"], project)
@@ -230,7 +230,7 @@ FROM gazetteer GROUP BY fips HAVING count(*) > 1
 """
 
 ORPHAN_AREAS_SQL = f"""
-WITH lv AS (SELECT DISTINCT sumlev, ord, code_len FROM geo_levels WHERE project = '{REFERENCE_PROJECT}'),
+WITH lv AS (SELECT DISTINCT sumlev, ord, code_len FROM geo_levels WHERE project = '{DEFAULT_PROJECT}'),
 pl AS (SELECT c.sumlev, p.sumlev AS parent_sumlev, p.code_len AS parent_len
        FROM lv c JOIN lv p ON p.ord = c.ord - 1)
 SELECT DISTINCT g.sumlev, g.fips, left(g.fips, pl.parent_len) AS parent_code
@@ -287,7 +287,7 @@ def _ancestor_sql(row: str, levels_alias: str = "lv") -> tuple[str, str, str]:
 _ANC_COLS, _ANC_JOINS, _ANC_QNAME = _ancestor_sql("g")
 
 ATTACH_AREA_ANCESTORS_SQL = f"""
-WITH lv AS (SELECT DISTINCT project, ord, sumlev, code_len, part_len FROM geo_levels WHERE project = '{REFERENCE_PROJECT}'),
+WITH lv AS (SELECT DISTINCT project, ord, sumlev, code_len, part_len FROM geo_levels WHERE project = '{DEFAULT_PROJECT}'),
 g AS (SELECT l.project, g.sumlev, g.fips, g.name, l.ord AS row_ord FROM gazetteer g JOIN lv l ON g.sumlev = l.sumlev)
 SELECT g.sumlev, g.fips, g.name, {_ANC_QNAME}, {_ANC_COLS}
 FROM g {_ANC_JOINS}

@@ -13,7 +13,7 @@ from areastats.operators.facts import merge_latest
 from areastats.operators.levels import clean_levels
 from areastats.sources import Tables, replace_partitions
 
-REFERENCE_PROJECT = "PAD2018"
+DEFAULT_PROJECT = "PAD2018"
 # File name under which register counts enter the load; dataset REN.
 REGISTER_FACT_FILE = "REN_Padron.csv"
 
@@ -88,7 +88,7 @@ def approx_median_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.approx_median_age(_records(spark, data_dir))
 
 
-def tabulate_residents_by_area(spark: SparkSession, data_dir: str, project: str = REFERENCE_PROJECT) -> DataFrame:
+def tabulate_residents_by_area(spark: SparkSession, data_dir: str, project: str = DEFAULT_PROJECT) -> DataFrame:
     """Population counts by sex for every area at every level and year."""
     t = Tables(spark, data_dir)
     lv = clean_levels(t["geo_levels"]).filter(F.col("project") == project).orderBy("ord").collect()
@@ -127,7 +127,7 @@ def register_fact_rows(
 
 
 def write_register_facts(
-    spark: SparkSession, data_dir: str, target: str, project: str = REFERENCE_PROJECT,
+    spark: SparkSession, data_dir: str, target: str, project: str = DEFAULT_PROJECT,
     project_prefix: str = "PAD", source_file: str = REGISTER_FACT_FILE,
 ) -> DataFrame:
     """Write the register's area counts as fact rows, ready for the load.
@@ -266,7 +266,7 @@ GROUP BY ALL
 
 TABULATE_RESIDENTS_BY_AREA_SQL = f"""
 WITH r AS ({DEDUPED_RECORDS_SQL}),
-lv AS (SELECT DISTINCT sumlev, code_len FROM geo_levels WHERE project = '{REFERENCE_PROJECT}'),
+lv AS (SELECT DISTINCT sumlev, code_len FROM geo_levels WHERE project = '{DEFAULT_PROJECT}'),
 x AS (SELECT r.year, lv.sumlev,
              CASE WHEN lv.code_len <= 11 THEN left(r.municipality_code, lv.code_len) ELSE r.tract_code END AS fips,
              upper(trim(r.sex)) AS s, r.weight
