@@ -17,7 +17,7 @@ from areastats.functions import code_prefix, code_segment
 from areastats.operators.levels import Level, col_prefix, drop_level_columns, level_ids, row_ord, with_levels
 
 # Levels with at most this many gazetteer rows are broadcast in ancestor joins.
-BROADCAST_LEVEL_ROWS = 2_000_000
+BROADCAST_LEVEL_ROWS = 500_000
 
 
 class CoverageError(ValueError):
