@@ -578,3 +578,21 @@ def survey_names(tables: DataFrame, variables: DataFrame, sheet: DataFrame | Non
         stable_guid(F.lit("survey"), F.col("survey")).alias("guid"),
         F.coalesce(F.col("_sheet_name"), F.col("survey")).alias("display_name"),
     )
+
+
+def display_names(tables: DataFrame, variables: DataFrame, sheet: DataFrame, template: str) -> DataFrame:
+    """``(survey, guid, display_name)`` after a roll-forward.
+
+    A survey with relabelling sheet rows takes the project name of its first
+    row; any other survey takes the template's name (its sheet name, else its
+    id) with the survey's year swapped in, or appended when that name has no
+    year.
+    """
+    named = survey_names(tables, variables, sheet)
+    inherited = inherit_display_names(named, template).withColumnRenamed("display_name", "_inherited")
+    has_row = sheet.select(F.col("survey_id").alias("survey")).distinct().withColumn("_has_row", F.lit(True))
+    return named.join(inherited, "survey").join(has_row, "survey", "left").select(
+        "survey",
+        "guid",
+        F.when(F.col("_has_row").isNotNull(), F.col("display_name")).otherwise(F.col("_inherited")).alias("display_name"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from areastats.operators import breaks
 from areastats.operators.facts import filled_measures, measure_columns, numeric_measures
+from areastats.plans.load_jobs import FILLED_MEASURES_SQL
 from areastats.sources import Tables, write_documents, write_table
 
 SET_KEYS = ["project", "source_file", "measure"]
@@ -74,7 +75,7 @@ def classify_values(spark: SparkSession, data_dir: str, k: int = breaks.DEFAULT_
     return out.select("project", "source_file", "sumlev", "geo", "measure", "value", "class_no")
 
 
-def skipped_measures(spark: SparkSession, data_dir: str, k: int = breaks.DEFAULT_CLASSES) -> DataFrame:
+def skipped_cutpoint_measures(spark: SparkSession, data_dir: str, k: int = breaks.DEFAULT_CLASSES) -> DataFrame:
     """Measures with too few distinct values to get k classes."""
     return breaks.skipped_measures(complete_file_values(Tables(spark, data_dir)["area_facts"]), SET_KEYS, k)
 
@@ -92,3 +93,19 @@ def write_cutpoint_documents(spark: SparkSession, data_dir: str, target: str, k:
     skipped = breaks.skipped_measures(complete_file_values(facts), SET_KEYS, k)
     write_table(skipped, f"{target}/_skipped")
     return spark.read.parquet(f"{target}/_skipped")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statement of the skipped measures, over views named like the tables.
+
+_NUMERIC = [f"pad_v{n}" for n in range(1, 23)]
+SKIPPED_CUTPOINT_MEASURES_SQL = f"""
+WITH f AS ({FILLED_MEASURES_SQL}),
+fl AS (SELECT project, source_file, list(measure) AS ms FROM f GROUP BY ALL),
+r AS (SELECT a.*, fl.ms FROM area_facts a JOIN fl ON fl.project = a.project AND fl.source_file = a.source_file),
+c AS (SELECT * FROM r WHERE {" AND ".join(f"(NOT list_contains(ms, 'pad_v{n}') OR pad_v{n} IS NOT NULL)" for n in range(1, 24))}),
+u AS (SELECT * FROM (UNPIVOT (SELECT project, source_file, ms, {", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in _NUMERIC)} FROM c)
+      ON {", ".join(_NUMERIC)} INTO NAME measure VALUE value))
+SELECT project, source_file, measure, count(DISTINCT value) AS distinct_values FROM u
+WHERE list_contains(ms, measure) GROUP BY project, source_file, measure HAVING count(DISTINCT value) < 11
+"""

@@ -104,6 +104,34 @@ def relabel_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("survey", "guid", "title", "title_wrapped", "data_categories", "display_name")
 
 
+def unmatched_relabel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relabelling sheet rows whose old title matches no table title of their survey."""
+    t = Tables(spark, data_dir)
+    return catalog.unmatched_relabels(t["catalog_tables"], t["relabels"])
+
+
+def survey_display_names(spark: SparkSession, data_dir: str, template: str = TEMPLATE_SURVEY) -> DataFrame:
+    """Each survey's display name after a roll-forward: its sheet name, else the template's with its year."""
+    t = Tables(spark, data_dir)
+    names = catalog.display_names(t["catalog_tables"], t["catalog_variables"], ordered_relabels(t["relabels"]), template)
+    return names.select("survey", "display_name")
+
+
+def ambiguous_map_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog variables that several settings sheet rows match, which the sheet leaves unchanged."""
+    t = Tables(spark, data_dir)
+    _, report = catalog.apply_settings(t["catalog_variables"], t["map_settings"], t["palettes"])
+    return report.select("survey", "guid", "matches", "sheet_variables")
+
+
+def unbound_copied_operands(spark: SparkSession, data_dir: str, template: str = TEMPLATE_SURVEY) -> DataFrame:
+    """Rule operands of the template's derived variables that have no counterpart in a target survey."""
+    t = Tables(spark, data_dir)
+    targets = [s for s in _surveys(t) if s != template]
+    _, report = catalog.copy_derived(t["catalog_variables"], template, targets)
+    return report
+
+
 def _surveys(t: Tables) -> list[str]:
     rows = t["catalog_tables"].select("survey").union(t["catalog_variables"].select("survey")).distinct().collect()
     return sorted(r["survey"] for r in rows)
@@ -128,8 +156,9 @@ def roll_forward(spark: SparkSession, data_dir: str, template: str = TEMPLATE_SU
 
     Variables: inherit the template's attributes, receive copies of the
     template's derived tables (replacing the targets' own), take the settings
-    sheet and have their text repaired. Tables go through the same steps and
-    are relabelled. Returns the tables and variables plus the reports.
+    sheet and have their text repaired. Tables inherit, receive the copies,
+    have their text repaired and are relabelled. Returns the tables and
+    variables plus the reports.
     """
     t = Tables(spark, data_dir)
     targets = [s for s in _surveys(t) if s != template]
@@ -141,7 +170,9 @@ def roll_forward(spark: SparkSession, data_dir: str, template: str = TEMPLATE_SU
 
     tables = catalog.inherit_tables(t["catalog_tables"], template)
     tables = catalog.replace_derived(tables, catalog.copy_derived_tables_rows(tables, template, targets), targets)
-    tables = catalog.relabel_tables(tables, ordered_relabels(t["relabels"]))
+    # Titles are repaired before the sheet is applied, so the sheet's old
+    # titles, written correctly, find them.
+    tables = catalog.relabel_tables(catalog.repair_table_text(tables), ordered_relabels(t["relabels"]))
     tables = catalog.repair_table_text(tables)
     return {"variables": variables, "tables": tables, "unbound_operands": unbound, "ambiguous_settings": ambiguous}
 
@@ -196,9 +227,8 @@ def write_inherited_catalog(spark: SparkSession, data_dir: str, target: str, tem
     t = Tables(spark, data_dir)
     tables = catalog.inherit_tables(t["catalog_tables"], template)
     variables = catalog.inherit_variables(t["catalog_variables"], template)
-    surveys = catalog.survey_names(tables, variables, ordered_relabels(t["relabels"]))
-    names = catalog.inherit_display_names(surveys, template)
-    surveys = surveys.drop("display_name").join(names, "survey")
+    named = catalog.survey_names(tables, variables, ordered_relabels(t["relabels"]))
+    surveys = named.drop("display_name").join(catalog.inherit_display_names(named, template), "survey")
     write_catalog(target, tables, variables, surveys, clean_levels(t["geo_levels"]))
 
 
@@ -266,15 +296,12 @@ def write_rolled_forward_catalog(spark: SparkSession, data_dir: str, target: str
     out = roll_forward(spark, data_dir, template)
     sheet = ordered_relabels(t["relabels"])
     tables = out["tables"].drop("display_name")
-    base = catalog.survey_names(tables, out["variables"])
-    inherited = catalog.inherit_display_names(base, template).withColumnRenamed("display_name", "_inherited")
-    from_sheet = catalog.survey_names(tables, out["variables"], sheet).select(
-        "survey", "guid", F.when(F.col("display_name") != F.col("survey"), F.col("display_name")).alias("_sheet")
-    )
-    surveys = from_sheet.join(inherited, "survey").select(
-        "survey", "guid", F.coalesce("_sheet", "_inherited").alias("display_name")
+    surveys = catalog.display_names(tables, out["variables"], sheet, template)
+    targets = [s for s in _surveys(t) if s != template]
+    inherited = catalog.inherit_tables(t["catalog_tables"], template)
+    before_relabel = catalog.repair_table_text(
+        catalog.replace_derived(inherited, catalog.copy_derived_tables_rows(inherited, template, targets), targets)
     )
-    before_relabel = catalog.repair_table_text(catalog.inherit_tables(t["catalog_tables"], template))
     reports = {
         "unbound_operands": out["unbound_operands"],
         "ambiguous_settings": out["ambiguous_settings"],
@@ -450,3 +477,34 @@ SELECT 'variable' AS kind, guid, {_repair_sql('label')} AS text_a, {_repair_sql(
 UNION ALL
 SELECT 'table' AS kind, guid, {_repair_sql('title')} AS text_a, {_repair_sql('title_wrapped')} AS text_b FROM catalog_tables
 """
+
+UNMATCHED_RELABEL_ROWS_SQL = """
+SELECT survey_id, table_old_name, table_new_name FROM relabels r
+WHERE table_old_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM catalog_tables t WHERE t.survey = r.survey_id AND t.title = r.table_old_name)
+"""
+
+SURVEY_DISPLAY_NAMES_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER () AS ord FROM relabels),
+firsts AS (SELECT survey_id AS survey, project_name FROM
+           (SELECT *, row_number() OVER (PARTITION BY survey_id ORDER BY ord) AS rn FROM s) WHERE rn = 1),
+ids AS (SELECT survey FROM catalog_tables UNION SELECT survey FROM catalog_variables),
+named AS (SELECT ids.survey, f.survey IS NOT NULL AS has_row, coalesce(f.project_name, ids.survey) AS name
+          FROM ids LEFT JOIN firsts f ON f.survey = ids.survey),
+tpl AS (SELECT max(name) AS name FROM named WHERE survey = '{TEMPLATE_SURVEY}')
+SELECT n.survey,
+       CASE WHEN n.has_row OR n.survey = '{TEMPLATE_SURVEY}' THEN n.name
+            WHEN regexp_matches(tpl.name, '(19|20)\\d\\d') THEN regexp_replace(tpl.name, '(19|20)\\d\\d', right(n.survey, 4), 'g')
+            ELSE concat_ws(' ', tpl.name, right(n.survey, 4)) END AS display_name
+FROM named n, tpl
+"""
+
+AMBIGUOUS_MAP_SETTINGS_SQL = f"""
+WITH s AS (SELECT project, variable FROM map_settings),
+v AS (SELECT *, lower(array_to_string(string_split(name, '_')[-2:], '_')) AS short, lower(name) AS full FROM catalog_variables),
+m AS (SELECT v.guid, v.survey, s.variable, CASE WHEN lower(s.variable) = v.short THEN 1 ELSE 2 END AS tier
+      FROM v JOIN s ON s.project = v.survey AND (lower(s.variable) = v.short OR lower(s.variable) = v.full)),
+best AS (SELECT * FROM m WHERE tier = (SELECT min(tier) FROM m m2 WHERE m2.guid = m.guid))
+SELECT survey, guid, CAST(count(*) AS BIGINT) AS matches, list_sort(list(variable)) AS sheet_variables FROM best
+GROUP BY guid, survey HAVING count(*) > 1
+"""

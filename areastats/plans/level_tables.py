@@ -31,10 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.operators import load
-from areastats.operators.facts import filled_measures, measure_columns, measure_number
+from areastats.operators.facts import filled_measures, measure_columns, measure_number, split_wide
 from areastats.operators.hierarchy import ancestor_columns, attach_ancestors
 from areastats.operators.levels import Level, clean_levels, collect_levels, col_prefix, level_acronyms
-from areastats.plans.load_jobs import registry_rows
+from areastats.plans.load_jobs import MANIFEST_NUMBERS_SQL, SPLIT_WIDE_TABLES_SQL, registry_rows
 from areastats.sources import Tables, remove_folder, replace_partitions, run_writes, stage_at, write_table
 
 GEOGRAPHY_COLUMNS = ("fips", "name", "qname")
@@ -101,6 +101,35 @@ def table_specs(
     return specs, sorted(unlisted)
 
 
+def load_table_inventory(spark: SparkSession, data_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Every table the whole load writes, as one DataFrame job.
+
+    One row per listed, delivered file, level of its project that its
+    dataset covers, and column chunk of its measures (``width`` measures per
+    chunk): ``(project, source_file, sumlev, table_suffix, chunk_no,
+    table_name)``. Unlisted files write no table and give no row.
+    """
+    t = Tables(spark, data_dir)
+    facts = t["area_facts"]
+    lv = clean_levels(t["geo_levels"])
+    files = load.delivered_files(facts)
+    numbered = load.number_tables(t["file_manifest"]).select(
+        "project", F.col("filename").alias("source_file"), "table_suffix"
+    )
+    labels = load.file_labels(files, t["geo_coverage"])
+    pairs = labels.join(lv.select("project", "sumlev", "label"), ["project", "label"]).select(
+        "project", "source_file", "sumlev"
+    ).join(numbered, ["project", "source_file"])
+    chunks = split_wide(filled_measures(facts), width).groupBy("project", "source_file").agg(
+        F.max("chunk_no").alias("_n")
+    )
+    rows = pairs.join(chunks, ["project", "source_file"], "left").withColumn("_n", F.coalesce("_n", F.lit(1)))
+    rows = rows.withColumn("chunk_no", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    base = F.concat_ws("_", "project", "sumlev", "table_suffix")
+    name = F.when(F.col("_n") > 1, F.concat_ws("_", base, F.lpad(F.col("chunk_no").cast("string"), 3, "0"))).otherwise(base)
+    return rows.select("project", "source_file", "sumlev", "table_suffix", F.col("chunk_no").cast("int"), name.alias("table_name"))
+
+
 def level_table(rows: DataFrame, spec: TableSpec, levels: list[Level], aliases: list[tuple[str, str]]) -> DataFrame:
     """The columns of one level table, selected from conformed rows of its partition."""
     part = rows.filter(
@@ -200,8 +229,31 @@ def write_placeholder_tables(
 
 __all__ = [
     "TableSpec",
+    "load_table_inventory",
     "measure_chunks",
     "table_specs",
     "write_level_tables",
     "write_placeholder_tables",
 ]
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statement of the table inventory, over views named like the tables.
+
+LOAD_TABLE_INVENTORY_SQL = f"""
+WITH lv AS (SELECT DISTINCT project, sumlev, label FROM geo_levels),
+cov AS (SELECT DISTINCT dataset, label FROM geo_coverage),
+man AS ({MANIFEST_NUMBERS_SQL}),
+files AS (SELECT DISTINCT f.project, f.source_file, split_part(f.source_file, '_', 1) AS dataset, m.table_suffix
+          FROM area_facts f JOIN man m ON m.project = f.project AND m.filename = f.source_file),
+pairs AS (SELECT files.project, files.source_file, lv.sumlev, files.table_suffix
+          FROM files JOIN cov ON cov.dataset = files.dataset JOIN lv ON lv.project = files.project AND lv.label = cov.label),
+chunks AS (SELECT project, source_file, max(chunk_no) AS n FROM ({SPLIT_WIDE_TABLES_SQL}) GROUP BY ALL),
+r AS (SELECT p.*, coalesce(c.n, 1) AS n FROM pairs p
+      LEFT JOIN chunks c ON c.project = p.project AND c.source_file = p.source_file),
+x AS (SELECT r.*, CAST(unnest(range(1, n + 1)) AS INTEGER) AS chunk_no FROM r)
+SELECT project, source_file, sumlev, table_suffix, chunk_no,
+       CASE WHEN n > 1 THEN project || '_' || sumlev || '_' || table_suffix || '_' || lpad(CAST(chunk_no AS VARCHAR), 3, '0')
+            ELSE project || '_' || sumlev || '_' || table_suffix END AS table_name
+FROM x
+"""

@@ -6,7 +6,16 @@ the job returns, as an independent check of the Spark plan.
 
 from __future__ import annotations
 
-from areastats.plans import catalog_jobs, load_jobs, publication_jobs, register_jobs, rollup_jobs, stream_jobs
+from areastats.plans import (
+    breaks_jobs,
+    catalog_jobs,
+    level_tables,
+    load_jobs,
+    publication_jobs,
+    register_jobs,
+    rollup_jobs,
+    stream_jobs,
+)
 
 ORACLE_SQL: dict[str, str] = {
     "covered_areas": load_jobs.COVERED_AREAS_SQL,
@@ -59,4 +68,9 @@ ORACLE_SQL: dict[str, str] = {
     "rollup_by_catalog": rollup_jobs.ROLLUP_BY_CATALOG_SQL,
     "dedupe_register_records": register_jobs.DEDUPE_REGISTER_RECORDS_SQL,
     "stream_fact_deliveries": stream_jobs.STREAM_FACT_DELIVERIES_SQL,
+    "unmatched_relabel_rows": catalog_jobs.UNMATCHED_RELABEL_ROWS_SQL,
+    "survey_display_names": catalog_jobs.SURVEY_DISPLAY_NAMES_SQL,
+    "ambiguous_map_settings": catalog_jobs.AMBIGUOUS_MAP_SETTINGS_SQL,
+    "skipped_cutpoint_measures": breaks_jobs.SKIPPED_CUTPOINT_MEASURES_SQL,
+    "load_table_inventory": level_tables.LOAD_TABLE_INVENTORY_SQL,
 }

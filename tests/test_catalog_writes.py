@@ -121,3 +121,36 @@ def test_relabelled_catalog_reports_unmatched_rows(spark, folder, tmp_path):
     want = catalog_jobs.relabel_catalog(spark, folder).select("guid", "title", "data_categories")
     got = spark.read.parquet(f"{target}/tables").select("guid", "title", "data_categories")
     assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
+
+
+def test_unbound_copied_operands_name_what_is_missing(spark, folder):
+    report = catalog_jobs.unbound_copied_operands(spark, folder).collect()
+    copies = catalog_jobs.copy_derived_tables(spark, folder)
+    # Every reported operand left an empty field in the copied rule.
+    for r in report:
+        rules = [c["aggregation_str"] for c in copies.filter(F.col("survey") == r["survey"]).collect()]
+        assert any("||" in x or x.endswith("|") for x in rules if x)
+        assert r["wanted_name"].startswith(r["survey"])
+
+
+def test_copy_reports_operands_without_counterpart(spark):
+    from areastats.operators import catalog
+
+    cols = "survey string, dataset string, table_name string, ord int, guid string, name string, aggregation_str string"
+    # A made-up catalog: the target year lacks the variable of the second operand.
+    v = spark.createDataFrame(
+        [
+            ("P2018", "ORG", "P2018_005", 1, "g-pop-18", "P2018_005_PAD_V1", "Add"),
+            ("P2018", "ORG", "P2018_005", 4, "g-km2-18", "P2018_005_PAD_V4", "Add"),
+            ("P2018", "SE", "P2018_SE01", 1, "g-den-18", "P2018_SE01_PAD_D1", "DivisionOfSums|g-pop-18|g-km2-18"),
+            ("P2017", "ORG", "P2017_005", 1, "g-pop-17", "P2017_005_PAD_V1", "Add"),
+        ],
+        cols,
+    )
+    copies, report = catalog.copy_derived(v, "P2018", ["P2017"])
+    got = copies.collect()
+    assert [(r["survey"], r["name"], r["aggregation_str"]) for r in got] == [
+        ("P2017", "P2017_SE01_PAD_D1", "DivisionOfSums|g-pop-17|")
+    ]
+    rep = [(r["survey"], r["field"], r["operand"], r["wanted_name"]) for r in report.collect()]
+    assert rep == [("P2017", 3, "g-km2-18", "P2017_005_PAD_V4")]

@@ -104,3 +104,15 @@ def test_display_name_takes_the_year(spark):
     plain = spark.createDataFrame([("POP2011", "Census"), ("POP2016", None)], "survey string, display_name string")
     got = {r["survey"]: r["display_name"] for r in catalog.inherit_display_names(plain, "POP2011").collect()}
     assert got["POP2016"] == "Census 2016"
+
+
+def test_display_names_fall_back_to_the_template(spark):
+    tables = spark.createDataFrame([("POP2011",), ("POP2016",), ("POP2021",)], "survey string")
+    variables = spark.createDataFrame([], "survey string")
+    # Made-up relabelling sheet: the template and one other survey have rows.
+    sheet = spark.createDataFrame(
+        [("POP2011", "Census 2011", 0), ("POP2021", "Census 2021 (draft)", 1), ("POP2021", "Other", 2)],
+        "survey_id string, project_name string, ord long",
+    )
+    got = {r["survey"]: r["display_name"] for r in catalog.display_names(tables, variables, sheet, "POP2011").collect()}
+    assert got == {"POP2011": "Census 2011", "POP2016": "Census 2016", "POP2021": "Census 2021 (draft)"}
