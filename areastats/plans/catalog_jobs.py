@@ -508,3 +508,20 @@ best AS (SELECT * FROM m WHERE tier = (SELECT min(tier) FROM m m2 WHERE m2.guid
 SELECT survey, guid, CAST(count(*) AS BIGINT) AS matches, list_sort(list(variable)) AS sheet_variables FROM best
 GROUP BY guid, survey HAVING count(*) > 1
 """
+
+UNBOUND_COPIED_OPERANDS_SQL = f"""
+WITH src AS (SELECT * FROM catalog_variables WHERE survey = '{TEMPLATE_SURVEY}' AND dataset = 'SE'),
+targets AS (SELECT DISTINCT survey FROM (SELECT survey FROM catalog_tables UNION SELECT survey FROM catalog_variables)
+            WHERE survey <> '{TEMPLATE_SURVEY}'),
+fields AS (SELECT s.guid AS source_guid, unnest(string_split(s.aggregation_str, '|')) AS operand,
+                  generate_subscripts(string_split(s.aggregation_str, '|'), 1) AS field
+           FROM src s WHERE s.aggregation_str IS NOT NULL),
+owned AS (SELECT f.*, o.survey AS owner, o.name AS owner_name FROM fields f
+          JOIN catalog_variables o ON o.guid = f.operand WHERE f.field > 1),
+wanted AS (SELECT t.survey, w.source_guid, w.field, w.operand,
+                  CASE WHEN starts_with(w.owner_name, w.owner) THEN t.survey || substr(w.owner_name, length(w.owner) + 1)
+                       ELSE w.owner_name END AS wanted_name
+           FROM owned w, targets t)
+SELECT survey, source_guid, CAST(field AS INTEGER) AS field, operand, wanted_name FROM wanted
+WHERE NOT EXISTS (SELECT 1 FROM catalog_variables v WHERE v.survey = wanted.survey AND v.name = wanted.wanted_name)
+"""

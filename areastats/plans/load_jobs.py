@@ -445,3 +445,45 @@ SELECT project, source_file, measure,
        CAST(floor((row_number() OVER (PARTITION BY project, source_file ORDER BY CAST(substr(measure, 6) AS INTEGER)) - 1) / 200) + 1 AS INTEGER) AS chunk_no
 FROM ({FILLED_MEASURES_SQL})
 """
+
+
+def _fill_down_sql() -> str:
+    """Ancestors by code order in SQL: running maxima of positions over the whole sorted gazetteer."""
+    marks, fills, picks, joins = [], [], [], []
+    for lid in LEVEL_IDS:
+        p = lid.lower()
+        marks.append(f"CASE WHEN r.ord = l{p}.ord THEN r.pos END AS at_{p}, CASE WHEN r.ord < l{p}.ord THEN r.pos END AS up_{p}")
+        fills.append(
+            f"max(at_{p}) OVER (ORDER BY pos ROWS UNBOUNDED PRECEDING) AS at_{p}, "
+            f"max(up_{p}) OVER (ORDER BY pos ROWS UNBOUNDED PRECEDING) AS up_{p}, ord_{p}, part_{p}"
+        )
+        picks.append(
+            f"CASE WHEN f.ord >= f.ord_{p} AND f.at_{p} IS NOT NULL AND (f.up_{p} IS NULL OR f.at_{p} > f.up_{p}) "
+            f"THEN f.at_{p} END AS anc_{p}"
+        )
+        joins.append(
+            f"LEFT JOIN r a{p} ON a{p}.pos = x.anc_{p}"
+        )
+    lv_join = " ".join(
+        f"LEFT JOIN lv l{lid.lower()} ON l{lid.lower()}.sumlev = '{lid}'" for lid in LEVEL_IDS
+    )
+    seg_cols = ", ".join(
+        f"CASE WHEN a{lid.lower()}.pos IS NULL THEN NULL WHEN l{lid.lower()}.part_len = 0 THEN a{lid.lower()}.fips "
+        f"ELSE right(a{lid.lower()}.fips, l{lid.lower()}.part_len) END AS {lid.lower()}_fips, "
+        f"a{lid.lower()}.name AS {lid.lower()}_name"
+        for lid in LEVEL_IDS
+    )
+    return f"""
+WITH lv AS (SELECT DISTINCT sumlev, ord, part_len FROM geo_levels WHERE project = '{DEFAULT_PROJECT}'),
+r AS (SELECT g.sumlev, g.fips, g.name, l.ord, row_number() OVER (ORDER BY g.fips, l.ord, g.name) AS pos
+      FROM gazetteer g JOIN lv l ON l.sumlev = g.sumlev),
+m AS (SELECT r.*, {", ".join(marks)}, {", ".join(f"l{lid.lower()}.ord AS ord_{lid.lower()}, l{lid.lower()}.part_len AS part_{lid.lower()}" for lid in LEVEL_IDS)}
+      FROM r {lv_join}),
+f AS (SELECT sumlev, fips, name, ord, pos, {", ".join(fills)} FROM m),
+x AS (SELECT f.sumlev, f.fips, f.name, {", ".join(picks)} FROM f)
+SELECT x.sumlev, x.fips, x.name, {seg_cols}
+FROM x {" ".join(joins)} {lv_join}
+"""
+
+
+FILL_DOWN_ANCESTORS_SQL = _fill_down_sql()

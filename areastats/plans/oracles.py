@@ -73,4 +73,6 @@ ORACLE_SQL: dict[str, str] = {
     "ambiguous_map_settings": catalog_jobs.AMBIGUOUS_MAP_SETTINGS_SQL,
     "skipped_cutpoint_measures": breaks_jobs.SKIPPED_CUTPOINT_MEASURES_SQL,
     "load_table_inventory": level_tables.LOAD_TABLE_INVENTORY_SQL,
+    "fill_down_ancestors": load_jobs.FILL_DOWN_ANCESTORS_SQL,
+    "unbound_copied_operands": catalog_jobs.UNBOUND_COPIED_OPERANDS_SQL,
 }
