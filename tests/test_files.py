@@ -62,3 +62,12 @@ def test_latin1_sheet_keeps_order(spark, tmp_path):
     assert [r["variable"] for r in rows] == ["PAD_V1", "PAD_V5"]
     assert rows[0]["name_variable"] == "Población" and rows[1]["name_variable"] is None
     assert rows[1]["type_of_map"] is None and rows[0]["color_palette"] == "grey scale"
+
+
+def test_reserved_columns_are_dropped(spark, tmp_path):
+    # A made-up fact file that also carries code columns of its own.
+    f = tmp_path / "PAD_Tabla9.csv"
+    f.write_text("Geo,FIPS,SL040_FIPS,PAD_V1\n0001,0001,01,5\n000101,000101,01,7\n", encoding="utf-8")
+    got = read_fact_files(spark, [("PAD2018", str(f))])
+    assert got.columns == ["project", "source_file", "delivered_at", "geo", "sumlev", "pad_v1"]
+    assert sorted((r["geo"], r["pad_v1"]) for r in got.collect()) == [("0001", 5), ("000101", 7)]

@@ -178,3 +178,10 @@ def test_register_counts_become_load_input(spark, small, tmp_path):
     country = {r["project"]: r["pad_v1"] for r in got.filter("sumlev = 'SL010'").collect()}
     records = register_jobs.dedupe_register_records(spark, small).groupBy("year").count().collect()
     assert country == {f"PAD{r['year']}": r["count"] for r in records}
+
+
+def test_inventory_lists_exactly_the_written_tables(spark, small, tmp_path):
+    written = level_tables.write_level_tables(spark, small, str(tmp_path / "load"), width=3)["tables"]
+    listed = level_tables.load_table_inventory(spark, small, width=3)
+    cols = ["project", "source_file", "sumlev", "table_suffix", "chunk_no", "table_name"]
+    assert table_rows(written.select(*cols)) == table_rows(listed.select(*cols))
