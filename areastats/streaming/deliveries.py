@@ -11,11 +11,13 @@ folder makes the stream go on after the last completed batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from areastats.operators.facts import FACT_KEYS, upsert_latest
+from areastats.sources import remove_folder
 
 
 def _version_path(target: str, batch_id: int) -> str:
@@ -26,7 +28,7 @@ def latest_version(spark: SparkSession, target: str, before: int | None = None)
     """Newest committed snapshot number, optionally older than ``before``."""
     try:
         versions = spark.read.parquet(f"{target}/_versions")
-    except Exception:
+    except AnalysisException:
         return None
     if before is not None:
         versions = versions.filter(F.col("batch_id") < before)
@@ -92,12 +94,24 @@ def stream_latest_facts(
     )
 
 
-def overwrite_snapshot_batch(target: str):
-    """foreachBatch function for complete-mode output: each batch is a full snapshot."""
+def overwrite_snapshot_batch(target: str, keep: int = 2):
+    """foreachBatch function for complete-mode output: each batch is a full snapshot.
+
+    Of the snapshots this query run writes, only the newest ``keep`` stay:
+    older ones are removed once a newer one is committed, so the target does
+    not grow with the number of batches. Readers always open the newest
+    committed snapshot.
+    """
+    written: list[int] = []
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(_version_path(target, batch_id))
-        _commit(batch.sparkSession, target, batch_id)
+        _commit(spark, target, batch_id)
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > keep:
+            remove_folder(spark, _version_path(target, written.pop(0)))
 
     return run
 

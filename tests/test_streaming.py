@@ -65,11 +65,14 @@ def test_registration_counts_restart_neither_loses_nor_doubles(spark, data_root,
     staging, parts = split_into_files(residents, folder, 3)
     target, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     arrive(staging, folder, parts[:1])
-    run(stream_registration_counts(spark, folder, target, ckpt, schema=residents.schema))
+    run(stream_registration_counts(spark, folder, target, ckpt, schema=residents.schema, max_files_per_trigger=1))
     arrive(staging, folder, parts[1:])
     # A file that arrives twice brings only repeated records.
     shutil.copy(os.path.join(staging, parts[0]), os.path.join(folder, "again-" + parts[0]))
-    run(stream_registration_counts(spark, folder, target, ckpt, schema=residents.schema))
+    run(stream_registration_counts(spark, folder, target, ckpt, schema=residents.schema, max_files_per_trigger=1))
+    # Each run keeps only its newest snapshots.
+    snapshots = [d for d in os.listdir(target) if d.startswith("v")]
+    assert len(snapshots) <= 3
     got = read_snapshot(spark, target)
     want = registration_counts(residents)
     cols = ["municipality_code", "month", "registrations"]
