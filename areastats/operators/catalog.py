@@ -485,69 +485,14 @@ def repair_table_text(tables: DataFrame) -> DataFrame:
 # Documents
 
 
-def catalog_nested(tables: DataFrame, variables: DataFrame, levels: DataFrame, bindings: DataFrame | None = None) -> DataFrame:
-    """One row per survey, ``(survey, body)``: the catalog nested as a struct.
-
-    Variables nest in their tables, tables in their dataset, datasets and
-    levels in the survey; order is kept by explicit ``ord`` fields. Grouping is
-    by survey and by table, whose sizes are bounded by a catalog's design (a
-    table holds at most a few hundred variables).
-    """
-    var_cols = [c for c in variables.columns if c not in ("survey", "dataset", "table_name")]
-    per_table = variables.groupBy("survey", "dataset", "table_name").agg(
-        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in var_cols]))).alias("variable")
-    )
-    tab = tables.join(per_table, (tables["survey"] == per_table["survey"]) & (tables["dataset"] == per_table["dataset"]) & (tables["name"] == per_table["table_name"]), "left").drop(per_table["survey"]).drop(per_table["dataset"]).drop("table_name")
-    tab_cols = [c for c in tab.columns if c not in ("survey", "dataset")]
-    per_ds = tab.groupBy("survey", "dataset").agg(
-        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in tab_cols]))).alias("table")
-    )
-    datasets = per_ds.groupBy("survey").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("dataset").alias("abbreviation"), F.col("table")))).alias("dataset")
-    )
-    lv = levels.groupBy(F.col("project").alias("survey")).agg(
-        F.sort_array(F.collect_list(F.struct("ord", "sumlev", "label", "indent", "code_len", "part_len"))).alias("geoType")
-    )
-    doc = datasets.join(lv, "survey", "left")
-    if bindings is not None:
-        b = bindings.groupBy(F.col("project").alias("survey")).agg(
-            F.sort_array(F.collect_list(F.struct("sumlev", "table_prefix", "anchor_table", F.array_join("key_columns", ",").alias("key_columns")))).alias("binding")
-        )
-        doc = doc.join(b, "survey", "left")
-    body_cols = [c for c in doc.columns if c != "survey"]
-    body = F.struct(F.col("survey").alias("name"), stable_guid(F.lit("survey"), F.col("survey")).alias("guid"), *[F.col(c) for c in body_cols])
-    return doc.select("survey", body.alias("body"))
-
-
-def catalog_documents(tables: DataFrame, variables: DataFrame, levels: DataFrame, bindings: DataFrame | None = None) -> DataFrame:
-    """One catalog document per survey: ``(survey, document)`` XML text of ``catalog_nested``."""
-    nested = catalog_nested(tables, variables, levels, bindings)
-    return nested.select("survey", F.to_xml("body", {"rowTag": "survey"}).alias("document"))
-
-
-def read_catalog_documents(spark: SparkSession, path: str, body_schema) -> tuple[DataFrame, DataFrame]:
-    """Shred catalog documents back into ``(tables, variables)`` rows.
-
-    ``body_schema`` is the struct type of ``catalog_nested``'s ``body``; an
-    explicit schema keeps text such as suffix ``001`` as written, and
-    surrounding spaces are kept. Each document is one row; ``inline`` turns
-    its datasets, tables and variables back into flat rows.
-    """
-    docs = (
-        spark.read.format("xml")
-        .option("rowTag", "survey")
-        .option("ignoreSurroundingSpaces", False)
-        .schema(body_schema)
-        .load(path)
-    )
-    ds = docs.select(F.col("name").alias("survey"), F.inline("dataset"))
-    tabs = ds.select("survey", F.col("abbreviation").alias("dataset"), F.inline("table"))
-    table_cols = [c for c in tabs.columns if c != "variable"]
-    tables = tabs.select(*table_cols)
-    variables = tabs.select(
-        "survey", "dataset", F.col("name").alias("table_name"), F.inline_outer("variable")
-    ).filter(F.col("guid").isNotNull())
-    return tables, variables
+def catalog_documents(
+    tables: DataFrame, variables: DataFrame, levels: DataFrame, bindings: DataFrame | None = None,
+    surveys: DataFrame | None = None,
+) -> DataFrame:
+    """One catalog document per survey, ``(survey, document)``; see ``areastats.operators.documents``."""
+    from areastats.operators.documents import catalog_documents as documents
+
+    return documents(tables, variables, levels, bindings, surveys)
 
 
 def unmatched_relabels(tables: DataFrame, sheet: DataFrame) -> DataFrame:

@@ -200,19 +200,21 @@ def write_catalog(
     surveys: DataFrame,
     levels: DataFrame,
     reports: dict[str, DataFrame] | None = None,
+    bindings: DataFrame | None = None,
 ) -> None:
     """Write a whole catalog to ``target``, a location other than its input.
 
     ``tables``, ``variables`` and ``surveys`` become Parquet tables (the
     first two partitioned by survey), every report ``_reports/{name}``, and
-    ``documents`` holds one catalog document per survey.
+    ``documents`` holds one catalog document per survey (with the level
+    bindings when given).
     """
     write_table(tables, f"{target}/tables", ["survey"])
     write_table(variables, f"{target}/variables", ["survey"])
     write_table(surveys, f"{target}/surveys")
     for name, report in (reports or {}).items():
         write_table(report, f"{target}/_reports/{name}")
-    docs = catalog.catalog_documents(tables, variables, levels)
+    docs = catalog.catalog_documents(tables, variables, levels, bindings, surveys)
     write_documents(docs, f"{target}/documents", "survey", "document")
 
 
@@ -321,12 +323,16 @@ def write_built_catalog(spark: SparkSession, data_dir: str, target: str) -> Data
     _new_location(data_dir, target)
     t = Tables(spark, data_dir)
     variables, undescribed = catalog_variables_from_data(spark, data_dir)
+    categories = _delivered_tables(t).select(
+        "project", "table_suffix", F.concat(F.col("datacategories"), F.lit(";")).alias("data_categories")
+    )
     table_rows = variables.groupBy("project", "table_suffix").agg(
         F.first("table_title").alias("title"), F.first("table_guid").alias("guid")
-    ).select(
+    ).join(categories, ["project", "table_suffix"], "left").select(
         F.col("project").alias("survey"), F.lit("ORG").alias("dataset"), F.col("table_suffix").cast("int").alias("ord"),
         "guid", F.concat_ws("_", "project", "table_suffix").alias("name"), "title",
         F.col("title").alias("title_wrapped"), F.col("table_suffix").alias("db_table_suffix"),
+        "data_categories",
     )
     var_rows = variables.select(
         F.col("project").alias("survey"), F.lit("ORG").alias("dataset"),
@@ -337,7 +343,7 @@ def write_built_catalog(spark: SparkSession, data_dir: str, target: str) -> Data
     )
     surveys = catalog.survey_names(table_rows, var_rows)
     write_catalog(target, table_rows, var_rows, surveys, clean_levels(t["geo_levels"]),
-                  {"undescribed_measures": undescribed})
+                  {"undescribed_measures": undescribed}, level_bindings(spark, data_dir))
     return spark.read.parquet(f"{target}/_reports/undescribed_measures")
 
 
