@@ -15,7 +15,7 @@ from areastats.operators.levels import clean_levels
 from areastats.operators.load import number_tables
 from areastats.functions import MOJIBAKE_PAIRS
 from areastats.plans.load_jobs import FILLED_MEASURES_SQL, MANIFEST_NUMBERS_SQL, level_bindings
-from areastats.sources import Tables, write_documents, write_table
+from areastats.sources import Tables, work_dir, write_documents, write_table
 
 TEMPLATE_SURVEY = "PAD2018"
 
@@ -182,6 +182,23 @@ def roll_forward_catalog(spark: SparkSession, data_dir: str, template: str = TEM
     return roll_forward(spark, data_dir, template)["variables"].select(*VARIABLE_COLUMNS)
 
 
+def catalog_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog variables as read back from the catalog documents written for them.
+
+    Writes every survey's document under the checkpoint folder and shreds
+    the documents again; the rows must equal the catalog's variable rows,
+    which checks that nothing is lost or changed on the way to the documents.
+    """
+    from areastats.operators.documents import read_documents
+
+    t = Tables(spark, data_dir)
+    variables = t["catalog_variables"]
+    docs = catalog.catalog_documents(t["catalog_tables"], variables, clean_levels(t["geo_levels"]))
+    folder = work_dir(spark, "catalog-documents")
+    write_documents(docs, folder, "survey", "document")
+    return read_documents(spark, folder)["variables"].select(*variables.columns)
+
+
 def export_catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One catalog document per survey with levels, bindings, datasets, tables and variables."""
     t = Tables(spark, data_dir)
@@ -531,3 +548,5 @@ wanted AS (SELECT t.survey, w.source_guid, w.field, w.operand,
 SELECT survey, source_guid, CAST(field AS INTEGER) AS field, operand, wanted_name FROM wanted
 WHERE NOT EXISTS (SELECT 1 FROM catalog_variables v WHERE v.survey = wanted.survey AND v.name = wanted.wanted_name)
 """
+
+CATALOG_ROUND_TRIP_SQL = "SELECT * FROM catalog_variables"

@@ -75,4 +75,5 @@ ORACLE_SQL: dict[str, str] = {
     "load_table_inventory": level_tables.LOAD_TABLE_INVENTORY_SQL,
     "fill_down_ancestors": load_jobs.FILL_DOWN_ANCESTORS_SQL,
     "unbound_copied_operands": catalog_jobs.UNBOUND_COPIED_OPERANDS_SQL,
+    "catalog_round_trip": catalog_jobs.CATALOG_ROUND_TRIP_SQL,
 }
