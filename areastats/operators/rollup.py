@@ -58,6 +58,21 @@ def expand_levels(rows: DataFrame, levels_df: DataFrame, source_level: str = "SL
     return rows.join(F.broadcast(up), "project").withColumn("_fips", code_prefix(F.col("geo"), F.col("_len")))
 
 
+def expand_groups(rows: DataFrame, mapping: DataFrame, level: str = "GROUP", max_broadcast: int = 1_000_000) -> DataFrame:
+    """Source rows keyed by user-defined groups of areas instead of code prefixes.
+
+    ``mapping`` holds ``(fips, group)``: an area may belong to several
+    groups (each gets the row) or to none (the row is left out). Adds ``_lv``
+    (the given level label) and ``_fips`` (the group), so the roll-ups below
+    aggregate to the groups exactly as they do to hierarchy levels. The
+    mapping is broadcast when it has at most ``max_broadcast`` rows.
+    """
+    m = mapping.select(F.col("fips").alias("_map_fips"), F.col("group").cast("string").alias("_fips")).distinct()
+    if fits_broadcast(m, max_broadcast):
+        m = F.broadcast(m)
+    return rows.join(m, rows["geo"] == m["_map_fips"]).drop("_map_fips").withColumn("_lv", F.lit(level))
+
+
 def rollup_add(rows: DataFrame, measures: list[str], by_file: bool = True) -> DataFrame:
     """Sums and non-null counts of ``measures`` per level group, in long form.
 

@@ -88,3 +88,19 @@ def test_catalog_rollup_keeps_non_additive_values_at_source_only(spark, folder):
     assert upper.count() == 0
     keys = ["project", "sumlev", "fips", "measure"]
     assert out.groupBy(*keys).count().filter("count > 1").count() == 0
+
+
+def test_rollup_to_user_groups(spark):
+    rows = spark.createDataFrame(
+        [("T", "F_1.csv", "00010100001", 100, 10.0), ("T", "F_1.csv", "00010100002", 50, 5.0), ("T", "F_1.csv", "00020100003", 300, 5.0)],
+        "project string, source_file string, geo string, pop bigint, km2 double",
+    )
+    # Made-up groups: a metro area across two regions, and one area alone.
+    mapping = spark.createDataFrame(
+        [("00010100001", "metro"), ("00020100003", "metro"), ("00010100002", "rural")], "fips string, group string"
+    )
+    grouped = rollup.expand_groups(rows, mapping, "METRO")
+    sums = {(r["sumlev"], r["fips"]): r["value"] for r in rollup.rollup_add(grouped, ["pop"], by_file=False).collect()}
+    assert sums == {("METRO", "metro"): 400.0, ("METRO", "rural"): 50.0}
+    dens = {r["fips"]: r["ratio"] for r in rollup.ratio_of_sums(grouped, "pop", "km2").collect()}
+    assert dens["metro"] == pytest.approx(400 / 15)
