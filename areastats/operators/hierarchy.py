@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastats.functions import code_prefix, code_segment
-from areastats.operators.levels import Level, col_prefix, drop_level_columns, level_ids, row_ord, with_levels
+from areastats.operators.levels import Level, col_prefix, level_ids, row_ord, with_levels
 
 # Levels with at most this many gazetteer rows are broadcast in ancestor joins.
 BROADCAST_LEVEL_ROWS = 500_000
@@ -68,6 +68,7 @@ def attach_ancestors(
     sumlev_col: str = "sumlev",
     project_col: str = "project",
     broadcast_rows: int = BROADCAST_LEVEL_ROWS,
+    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Add ``slX_fips``, ``slX_name`` for every level X and ``qname``.
 
@@ -76,28 +77,36 @@ def attach_ancestors(
     the name of the gazetteer row of that level with that prefix; an ancestor
     listed more than once gives one row per listing. Deeper levels and levels
     the project lacks are NULL. ``qname`` joins the non-null names from the
-    row's level up to the root with ``', '``.
+    row's level up to the root with ``', '``. ``sizes`` (rows per level id,
+    as ``level_sizes`` gives) saves counting the gazetteer again.
     """
     ids = level_ids(levels)
-    sizes = level_sizes(gazetteer)
+    sizes = level_sizes(gazetteer) if sizes is None else sizes
     out = with_levels(df, levels_df, ids, project_col).withColumn("_row_ord", row_ord(ids, sumlev_col))
     code = F.col(fips_col)
+    keys = {}
     for lid in ids:
         p = col_prefix(lid)
         in_chain = F.col(f"_ord_{p}").isNotNull() & (F.col(f"_ord_{p}") <= F.col("_row_ord"))
         prefix = F.when(in_chain, code_prefix(code, F.col(f"_len_{p}")))
-        out = out.withColumn(f"{p}_fips", code_segment(prefix, F.col(f"_part_{p}")))
+        keys[f"{p}_fips"] = code_segment(prefix, F.col(f"_part_{p}"))
         # Rows outside the chain get a key that cannot match a code, spread by
         # their own code, so they do not pile up in one shuffle partition.
-        out = out.withColumn(f"_key_{p}", F.coalesce(prefix, F.concat(F.lit("\u0000"), code)))
+        keys[f"_key_{p}"] = F.coalesce(prefix, F.concat(F.lit("\u0000"), code))
+    # All keys in one projection, then one join per level: a short plan to analyse.
+    out = out.withColumns(keys)
+    for lid in ids:
+        p = col_prefix(lid)
         names = gazetteer.filter(F.col("sumlev") == lid).select(
             F.col("fips").alias(f"_gk_{p}"), F.col("name").alias(f"{p}_name")
         )
         if sizes.get(lid, 0) <= broadcast_rows:
             names = F.broadcast(names)
-        out = out.join(names, out[f"_key_{p}"] == names[f"_gk_{p}"], "left").drop(f"_gk_{p}", f"_key_{p}")
-    out = out.withColumn("qname", F.concat_ws(", ", *[F.col(f"{col_prefix(s)}_name") for s in reversed(ids)]))
-    return drop_level_columns(out).drop("_row_ord")
+        out = out.join(names, F.col(f"_key_{p}") == F.col(f"_gk_{p}"), "left")
+    qname = F.concat_ws(", ", *[F.col(f"{col_prefix(s)}_name") for s in reversed(ids)]).alias("qname")
+    helper = ("_ord_", "_len_", "_part_", "_key_", "_gk_")
+    kept = [c for c in out.columns if not c.startswith(helper) and c != "_row_ord"]
+    return out.select(*kept, qname)
 
 
 def ancestor_columns(levels: list[Level]) -> list[str]:

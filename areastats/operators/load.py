@@ -27,6 +27,7 @@ from areastats.operators.hierarchy import (
     ancestor_columns,
     attach_ancestors,
     clean_coverage,
+    level_sizes,
     require_coverage,
 )
 from areastats.operators.levels import Level, clean_levels, col_prefix, level_ids, row_ord, with_levels
@@ -77,9 +78,11 @@ def file_labels(files: DataFrame, coverage: DataFrame, check: bool = True) -> Da
     """
     cov = clean_coverage(coverage)
     if check:
-        datasets = [r["dataset"] for r in files.select("dataset").distinct().collect()]
-        known = [r["dataset"] for r in cov.select("dataset").distinct().collect()]
-        require_coverage(datasets, known)
+        # One small job: the datasets of the files that have no coverage row.
+        known = cov.select("dataset").distinct()
+        missing = files.select("dataset").distinct().join(F.broadcast(known), "dataset", "left_anti")
+        require_coverage([r["dataset"] for r in missing.limit(100).collect()], [])
+    # Coverage is configuration: a few rows per dataset.
     return files.join(F.broadcast(cov), "dataset")
 
 
@@ -132,9 +135,10 @@ def conform(
     """
     measures = measure_columns(facts)
     labels = file_labels(delivered_files(facts), coverage)
-    areas = attach_ancestors(project_areas(gazetteer, levels_df), gazetteer, levels_df, levels)
+    sizes = level_sizes(gazetteer)
+    areas = attach_ancestors(project_areas(gazetteer, levels_df), gazetteer, levels_df, levels, sizes=sizes)
     covered = covered_by_file(areas, labels)
-    fct = placeable_facts(_fact_side(facts, measures), gazetteer)
+    fct = placeable_facts(_fact_side(facts, measures), gazetteer, gazetteer_rows=sum(sizes.values()))
     joined = covered.join(fct, _match(covered, fct), "left")
     suffixes = number_tables(manifest).select(
         "project", F.col("filename").alias("source_file"), "table_suffix"
@@ -146,7 +150,9 @@ def conform(
     )
 
 
-def placeable_facts(fct: DataFrame, gazetteer: DataFrame, max_codes: int = BROADCAST_CODES) -> DataFrame:
+def placeable_facts(
+    fct: DataFrame, gazetteer: DataFrame, max_codes: int = BROADCAST_CODES, gazetteer_rows: int | None = None
+) -> DataFrame:
     """Fact rows whose code is some gazetteer code, filtered without shuffling the facts.
 
     Rows with any other code can match no area, and dirty data may hold
@@ -156,7 +162,9 @@ def placeable_facts(fct: DataFrame, gazetteer: DataFrame, max_codes: int = BROAD
     list is too large to broadcast.
     """
     codes = gazetteer.select(F.col("fips").alias("_code")).distinct()
-    if not fits_broadcast(codes, max_codes):
+    # The gazetteer's row count bounds its distinct codes; without it, count them.
+    fits = gazetteer_rows <= max_codes if gazetteer_rows is not None else fits_broadcast(codes, max_codes)
+    if not fits:
         return fct
     return fct.join(F.broadcast(codes), fct["_f_geo"] == codes["_code"], "left_semi")
 
