@@ -130,6 +130,27 @@ def load_table_inventory(spark: SparkSession, data_dir: str, width: int = DEFAUL
     return rows.select("project", "source_file", "sumlev", "table_suffix", F.col("chunk_no").cast("int"), name.alias("table_name"))
 
 
+def logical_tables(spark: SparkSession, data_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """One catalog table per project and table suffix, over the level tables the load writes.
+
+    A file's tables at every level (and every chunk) are one table for the
+    catalog: ``{project}_{suffix}``, anchored on the first of its level
+    tables by name, titled by the manifest. Suffixes without a title are left
+    out. Returns ``(project, table_suffix, name, anchor_table, title,
+    n_level_tables)``.
+    """
+    t = Tables(spark, data_dir)
+    inventory = load_table_inventory(spark, data_dir, width)
+    titles = load.number_tables(t["file_manifest"]).select("project", "table_suffix", "title")
+    grouped = inventory.groupBy("project", "table_suffix").agg(
+        F.min("table_name").alias("anchor_table"), F.count("*").alias("n_level_tables")
+    )
+    return grouped.join(titles, ["project", "table_suffix"]).filter(F.col("title").isNotNull()).select(
+        "project", "table_suffix", F.concat_ws("_", "project", "table_suffix").alias("name"), "anchor_table", "title",
+        "n_level_tables",
+    )
+
+
 def level_table(rows: DataFrame, spec: TableSpec, levels: list[Level], aliases: list[tuple[str, str]]) -> DataFrame:
     """The columns of one level table, selected from conformed rows of its partition."""
     part = rows.filter(
@@ -230,6 +251,7 @@ def write_placeholder_tables(
 __all__ = [
     "TableSpec",
     "load_table_inventory",
+    "logical_tables",
     "measure_chunks",
     "table_specs",
     "write_level_tables",
@@ -257,3 +279,12 @@ SELECT project, source_file, sumlev, table_suffix, chunk_no,
             ELSE project || '_' || sumlev || '_' || table_suffix END AS table_name
 FROM x
 """
+
+LOGICAL_TABLES_SQL = f"""
+WITH inv AS ({LOAD_TABLE_INVENTORY_SQL}),
+man AS ({MANIFEST_NUMBERS_SQL}),
+g AS (SELECT project, table_suffix, min(table_name) AS anchor_table, count(*) AS n_level_tables FROM inv GROUP BY ALL)
+SELECT g.project, g.table_suffix, g.project || '_' || g.table_suffix AS name, g.anchor_table, m.title, g.n_level_tables
+FROM g JOIN man m ON m.project = g.project AND m.table_suffix = g.table_suffix
+WHERE m.title IS NOT NULL
+"""

@@ -76,4 +76,5 @@ ORACLE_SQL: dict[str, str] = {
     "fill_down_ancestors": load_jobs.FILL_DOWN_ANCESTORS_SQL,
     "unbound_copied_operands": catalog_jobs.UNBOUND_COPIED_OPERANDS_SQL,
     "catalog_round_trip": catalog_jobs.CATALOG_ROUND_TRIP_SQL,
+    "logical_tables": level_tables.LOGICAL_TABLES_SQL,
 }
