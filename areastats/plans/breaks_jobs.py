@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.operators import breaks
-from areastats.operators.facts import filled_measures, measure_columns, numeric_measures
+from areastats.operators.facts import measure_columns, numeric_measures
 from areastats.plans.load_jobs import FILLED_MEASURES_SQL
 from areastats.sources import Tables, write_documents, write_table
 

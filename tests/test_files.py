@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from areastats.sources.files import header_name, read_coverage, read_fact_files, read_gazetteer, read_sheet
