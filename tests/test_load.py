@@ -96,3 +96,17 @@ def test_repair_pads_lost_zeros(spark, inputs):
     broken = facts.withColumn("geo", F.when(F.col("geo") == "00010100001", F.lit(" 10100001")).otherwise(F.col("geo")))
     got = [(r["geo"], r["repaired_geo"], r["sumlev"]) for r in load.repair_codes(broken, gaz, levels).collect()]
     assert got == [(" 10100001", "00010100001", "SL050")]
+
+
+def test_a_hot_unknown_code_is_dropped_before_the_shuffle(spark, inputs):
+    from pyspark.sql import functions as F
+
+    facts, gaz, cov, levels, manifest = inputs
+    # Made-up dirty delivery: one unknown code repeated in most rows.
+    hot = facts.filter(F.col("geo") == "99999999999").withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(300))))
+    hot = hot.select(*facts.columns)
+    skewed = facts.unionByName(hot)
+    out = load.conform(skewed, gaz, cov, levels, collect_levels(levels), manifest)
+    assert out.count() == 8
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "BroadcastHashJoin" in plan

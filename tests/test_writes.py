@@ -185,3 +185,16 @@ def test_inventory_lists_exactly_the_written_tables(spark, small, tmp_path):
     listed = level_tables.load_table_inventory(spark, small, width=3)
     cols = ["project", "source_file", "sumlev", "table_suffix", "chunk_no", "table_name"]
     assert table_rows(written.select(*cols)) == table_rows(listed.select(*cols))
+
+
+def test_partitioned_writes_are_few_files_per_partition(spark, tmp_path):
+    import os
+
+    from areastats.sources import write_table
+
+    df = spark.range(0, 4000, numPartitions=40).select((F.col("id") % 3).alias("part"), F.col("id"))
+    write_table(df, str(tmp_path / "t"), ["part"], files_per_partition=4)
+    for part in ("part=0", "part=1", "part=2"):
+        files = [f for f in os.listdir(tmp_path / "t" / part) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 4
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 4000
