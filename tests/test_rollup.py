@@ -104,3 +104,18 @@ def test_rollup_to_user_groups(spark):
     assert sums == {("METRO", "metro"): 400.0, ("METRO", "rural"): 50.0}
     dens = {r["fips"]: r["ratio"] for r in rollup.ratio_of_sums(grouped, "pop", "km2").collect()}
     assert dens["metro"] == pytest.approx(400 / 15)
+
+
+def test_derived_median_equals_the_income_median_rollup(spark, folder):
+    from areastats.plans import publication_jobs
+
+    derived = publication_jobs.derive_variables(spark, folder).filter(
+        F.col("variable").endswith("_PAD_D4") & (F.col("sumlev") == "SL050")
+    )
+    rolled = rollup_jobs.rollup_median_income(spark, folder).filter(F.col("sumlev") == "SL050")
+    a = {(r["project"], r["geo"]): r["value"] for r in derived.collect()}
+    b = {(r["project"], r["fips"]): r["median_income"] for r in rolled.collect()}
+    shared = set(a) & set(b)
+    assert len(shared) > 100
+    for k in shared:
+        assert (a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k]), k
