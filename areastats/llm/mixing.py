@@ -50,10 +50,9 @@ def source_targets(sizes: DataFrame, max_epochs: int = 3, weights: tuple[int, ..
 
 
 def mix(docs: DataFrame, max_epochs: int = 3, seed: int = 1) -> DataFrame:
-    """``doc_id, size, source_size, target, taken`` for every document.
+    """``doc_id, size, source_size, target, times, taken`` for every document.
 
-    ``taken``: the words that the mix takes from the document, repeats counted;
-    a whole multiple of ``size``. The last document taken by sampling is the one
+    ``times``: how often the mix takes the document; ``taken``: its words, repeats counted. The last document taken by sampling is the one
     at which the source's total comes nearest to its target. Null texts have size
     0; a null source is a source of its own. Equal inputs give equal results.
     """
@@ -69,7 +68,8 @@ def mix(docs: DataFrame, max_epochs: int = 3, seed: int = 1) -> DataFrame:
     epochs = F.coalesce(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))
     left = F.col("target") - epochs * F.col("source_size")
     sampled = (F.col("before") + F.col("size") / 2 <= left).cast("long")
-    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * (epochs + sampled)).alias("taken"))
+    rows = rows.withColumn("times", epochs + sampled)
+    return rows.select("doc_id", "size", "source_size", "target", "times", (F.col("size") * F.col("times")).alias("taken"))
 
 
 def mix_document_table(spark: SparkSession, folder: str) -> DataFrame:

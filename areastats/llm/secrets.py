@@ -9,6 +9,8 @@ the texts without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,8 +73,8 @@ def label_findings(found: DataFrame) -> DataFrame:
     return found.withColumn("label", known.cast("double"))
 
 
-def train(labelled: DataFrame) -> Column | None:
-    """The chance that a finding is a secret, as an expression over its array ``features``.
+def train(labelled: DataFrame) -> Callable[[Column], Column] | None:
+    """A function from a finding's array of features to the chance that it is a secret, both as columns.
 
     ``labelled``: ``value, before, after, label`` (0 or 1). None if only one label occurs.
     """
@@ -94,14 +96,14 @@ def _chance(node, features: Column) -> Column:
     return F.when(goes_left, _chance(node.leftChild(), features)).otherwise(_chance(node.rightChild(), features))
 
 
-def train_on_texts(docs: DataFrame, texts: int = TRAINING_TEXTS):
+def train_on_texts(docs: DataFrame, texts: int = TRAINING_TEXTS) -> Callable[[Column], Column] | None:
     """A forest from the findings in about ``texts`` of the documents, labelled by documented forms."""
     limit = int(min(1.0, texts / max(docs.count(), 1)) * 1_000_000)
     return train(label_findings(findings(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit))))
 
 
-def scan(docs: DataFrame, chance, threshold: float = 0.5) -> DataFrame:
-    """``doc_id, n_candidates, secrets, redacted`` for every document.
+def scan(docs: DataFrame, chance: Callable[[Column], Column] | None, threshold: float = 0.5) -> DataFrame:
+    """``doc_id, n_candidates, secrets, redacted`` for every document, and its input as the struct ``row``.
 
     ``secrets``: start (from 0, in characters), length and chance of each
     candidate judged a secret. ``redacted``: the text with each secret replaced by
@@ -117,9 +119,8 @@ def scan(docs: DataFrame, chance, threshold: float = 0.5) -> DataFrame:
         return F.transform(F.array(features), judge)[0]
 
     length = lambda column, n: F.aggregate(F.slice(column, 1, n), F.lit(0), lambda total, x: total + F.length(x))
-    found = docs.select("doc_id", "text", F.when(F.rlike("text", F.lit(CANDIDATE)), values).alias("values")).select(
-        "doc_id", "text", "values", F.when(F.col("values").isNotNull(), parts).alias("parts")
-    )
+    found = docs.select("doc_id", "text", F.struct("*").alias("row"), F.when(F.rlike("text", F.lit(CANDIDATE)), values).alias("values"))
+    found = found.select("*", F.when(F.col("values").isNotNull(), parts).alias("parts"))
     judged = found.withColumn("chances", F.transform("values", verdict))
     secrets = F.transform("values", lambda v, i: F.struct(
         (length("parts", i + 1) + length("values", i)).alias("start"), F.length(v).alias("length"), F.get("chances", i).alias("chance")
@@ -131,6 +132,7 @@ def scan(docs: DataFrame, chance, threshold: float = 0.5) -> DataFrame:
         F.coalesce(F.size("values"), F.lit(0)).alias("n_candidates"),
         F.coalesce(F.filter(secrets, lambda s: s["chance"] >= threshold), F.array()).alias("secrets"),
         F.when(F.exists("chances", lambda c: c >= threshold), text).otherwise(F.col("text")).alias("redacted"),
+        "row",
     )
 
 

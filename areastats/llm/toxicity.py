@@ -78,12 +78,12 @@ class ToxicityModel:
         return rows.withColumn("margin", vector_to_array("rawPrediction")[1])
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, score`` (0 to 1) for every row."""
-        docs = docs.select("doc_id", "text")
+        """``doc_id, score`` (0 to 1) for every row, and the row itself as the struct ``row``."""
+        docs = docs.select("doc_id", "text", F.struct("*").alias("row"))
         if self.trees is None:
-            return docs.select("doc_id", F.lit(self.prior).alias("score"))
-        rows = self.curve.transform(self.margins(docs).select("doc_id", "margin"))
-        return rows.select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
+            return docs.select("doc_id", F.lit(self.prior).alias("score"), "row")
+        rows = self.curve.transform(self.margins(docs).select("doc_id", "margin", "row"))
+        return rows.select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"), "row")
 
 
 def learn_lexicon(rows: DataFrame) -> frozenset[str]:
