@@ -96,8 +96,9 @@ def learn_lexicon(rows: DataFrame) -> frozenset[str]:
     family = F.array_min(F.transform(F.filter("words", lambda w: F.length(w) > 7), lambda w: F.xxhash64(w)))
     toxic_family = F.when(F.col("label") == 1, F.coalesce("family", F.lit(0)))
     counts = (
-        rows.select("label", words.alias("words")).select("label", family.alias("family"), F.explode("words").alias("word"))
-        .where("length(word) > 1")
+        # Written first, so that the family is found once per text and not once per word.
+        stage(rows.select("label", words.alias("words")).select("label", family.alias("family"), "words"), "toxicity-words")
+        .select("label", "family", F.explode("words").alias("word")).where("length(word) > 1")
         .groupBy("word").agg(F.countDistinct(toxic_family).alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .where(F.col("toxic") >= MIN_TOXIC_DOCUMENTS)
     )
