@@ -2,8 +2,8 @@
 
 Documents longer than a sequence are cut into whole sequences and a rest; no
 other document is cut. Pieces are placed by the sum-of-squares rule: each goes
-to the open sequence, or to a new one, that leaves the smallest sum over all
-gaps of the squared number of open sequences with that gap. Keeping the counts
+to the open sequence that leaves the smallest sum over all gaps of the squared
+number of open sequences with that gap; a new one is opened where none fits. Keeping the counts
 level keeps every size of gap in stock, so later pieces find one that fits.
 """
 
@@ -58,14 +58,13 @@ def place_by_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np
     bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     made = 0
     for i, n in enumerate(lengths.tolist()):
-        # Moving a bin from gap g to g - n changes the sum by 2 * (counts[g - n] - counts[g] + 1);
-        # a new bin has gap `capacity`, and full bins (gap 0) count nothing.
+        # Moving a bin from gap g to g - n changes the sum by 2 * (counts[g - n] - counts[g] + 1); full bins count nothing.
         change = counts[: capacity + 1 - n] - counts[n:]
         change += 1
         change[counts[n:] == 0] = np.iinfo(np.int64).max
         if counts[n]:
             change[0] = -counts[n]
-        change[-1] = counts[capacity - n] if n < capacity else 0
+        change[-1] = np.iinfo(np.int64).max - 1  # a new bin only where no open one fits
         gap = int(change.argmin()) + n
         if gap == capacity:
             number, made = made, made + 1
