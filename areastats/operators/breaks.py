@@ -37,8 +37,6 @@ from areastats.functions import title_case
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_CLASSES = 11
-# Above this many distinct values a measure is binned before solving.
-EXACT_MAX_VALUES = 2_000_000
 # Relative width of the geometric bins of the approximate path.
 BIN_REL_WIDTH = 1e-3
 
@@ -112,14 +110,12 @@ def solve_breaks(n: np.ndarray, s: np.ndarray, q: np.ndarray, k: int) -> list[in
     for j in range(2, k + 1):
         prev = np.append(layers[j - 1], np.inf)
         layers.append(_layer(cost, prev, m, j))
-    scale = float(cost(np.array([0]), np.array([m - 1]))[0])
-    tol = 1e-10 * max(scale, 1.0)
     ends = []
     i = 0
     for j in range(k, 1, -1):
         ts = np.arange(i, m - j + 1)
         vals = cost(np.full(len(ts), i), ts) + layers[j - 1][ts + 1]
-        t = int(ts[np.argmax(vals <= layers[j][i] + tol)])
+        t = int(ts[np.argmax(vals <= vals.min() * (1 + 1e-9))])  # equal but for rounding
         ends.append(t)
         i = t + 1
     ends.append(m - 1)
@@ -192,10 +188,10 @@ def _solver(key_names: list[str], k: int):
 
 
 def value_bins(
-    long_values: DataFrame, keys: list[str], *, exact_max: int = EXACT_MAX_VALUES, rel_width: float = BIN_REL_WIDTH,
+    long_values: DataFrame, keys: list[str], *, exact_max: int | None = None, rel_width: float = BIN_REL_WIDTH,
     force_bins: bool = False,
 ) -> DataFrame:
-    """Per measure, its distinct values with counts, or geometric bins when there are too many.
+    """Per measure, its distinct values with counts, or geometric bins on request.
 
     Returns ``keys + (bmin, bmax, n, total, sumsq, approximate, m)`` where m is
     the measure's number of distinct values. The values are read once: the
@@ -208,7 +204,7 @@ def value_bins(
     # One row per measure: bounded by the number of measures, not by the data.
     with_m = distinct.join(F.broadcast(sizes), keys)
     v, c = F.col("value"), F.col("_c")
-    binned = F.lit(True) if force_bins else (F.col("m") > exact_max)
+    binned = F.lit(force_bins) if force_bins or exact_max is None else F.col("m") > exact_max
     sign = F.signum(v)
     step = F.log1p(F.lit(rel_width))
     idx = F.when(v == 0, F.lit(0.0)).otherwise(F.floor(F.log(F.abs(v)) / step).cast("double"))
@@ -225,7 +221,7 @@ def value_bins(
 
 
 def natural_breaks(
-    long_values: DataFrame, keys: list[str], k: int = DEFAULT_CLASSES, *, exact_max: int = EXACT_MAX_VALUES,
+    long_values: DataFrame, keys: list[str], k: int = DEFAULT_CLASSES, *, exact_max: int | None = None,
     rel_width: float = BIN_REL_WIDTH, force_bins: bool = False,
 ) -> DataFrame:
     """k natural-break classes per group of ``keys`` over column ``value``.

@@ -37,7 +37,7 @@ def complete_file_values(facts: DataFrame) -> DataFrame:
 
 
 def cutpoint_sets(
-    facts: DataFrame, k: int = breaks.DEFAULT_CLASSES, *, exact_max: int = breaks.EXACT_MAX_VALUES, force_bins: bool = False
+    facts: DataFrame, k: int = breaks.DEFAULT_CLASSES, *, exact_max: int | None = None, force_bins: bool = False
 ) -> DataFrame:
     """k natural-break classes of every numeric measure of every project and file."""
     values = complete_file_values(facts)

@@ -111,3 +111,9 @@ def test_published_cutpoints_have_eleven_classes(spark, data_root):
     # Class bounds increase within a set.
     bad = out.filter("lo IS NOT NULL AND hi IS NOT NULL AND lo >= hi")
     assert bad.count() == 0
+
+
+def test_one_huge_value_does_not_hide_the_best_classes():
+    v = np.append(np.arange(1.0, 61.0), 54_000_000.0)
+    ends = breaks.solve_breaks(np.ones(61), v, v * v, 11)
+    assert v[ends].tolist() == [6, 12, 18, 24, 30, 36, 42, 48, 54, 60, 54_000_000]
