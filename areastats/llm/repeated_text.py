@@ -70,8 +70,8 @@ def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(p) for p in zip(*parts, strict=True)) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
-def _first_here(keys: list[np.ndarray], doc_id: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the rows, and whether an earlier place in this batch already has the same keys.
+def _met_before(keys: list[np.ndarray], doc_id: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Whether an earlier place in this batch already has the same keys.
 
     Such rows are settled; they need not meet the others, so a string that very
     many texts hold reaches its task once per batch.
@@ -80,7 +80,9 @@ def _first_here(keys: list[np.ndarray], doc_id: np.ndarray, code: np.ndarray) ->
     new = np.ones(len(order), bool)
     new[1:] = np.logical_or.reduce([k[order][1:] != k[order][:-1] for k in keys])
     head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    return order, (doc_id[order] != doc_id[head]) | (code[order] != code[head])
+    known = np.empty(len(order), bool)
+    known[order] = (doc_id[order] != doc_id[head]) | (code[order] != code[head])
+    return known
 
 
 def _spread(known: np.ndarray, key: np.ndarray, doc_id: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -96,8 +98,7 @@ def _run_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         doc_id = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
         anchor, run, code = (np.concatenate([f[k] for f in found]) for k in (1, 2, 3))
-        order, known = _first_here([run, anchor], doc_id, code)
-        anchor, run, doc_id, code = anchor[order], run[order], doc_id[order], code[order]
+        known = _met_before([run, anchor], doc_id, code)
         yield pd.DataFrame({"anchor": _spread(known, anchor, doc_id, code), "run": run.view(np.int64), "doc_id": doc_id, "code": code, "known": known})
 
 
@@ -112,8 +113,7 @@ def _window_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if not found:
             continue
         doc_id, window, at = (np.concatenate([f[k] for f in found]) for k in range(3))
-        order, known = _first_here([window], doc_id, at)
-        doc_id, window, at = doc_id[order], window[order], at[order]
+        known = _met_before([window], doc_id, at)
         yield pd.DataFrame({"window": _spread(known, window, doc_id, at), "doc_id": doc_id, "code": at * RUN, "known": known})
 
 
