@@ -174,7 +174,7 @@ def _fact_keys(facts: DataFrame) -> DataFrame:
 
 
 def _covered_keys(facts: DataFrame, gazetteer: DataFrame, coverage: DataFrame, levels_df: DataFrame) -> DataFrame:
-    labels = file_labels(delivered_files(facts), coverage)
+    labels = file_labels(delivered_files(facts), coverage, check=False)
     cov = covered_by_file(project_areas(gazetteer, levels_df), labels)
     return cov.groupBy("project", "source_file", "sumlev", "fips").agg(F.count("*").alias("n_cov"))
 
@@ -248,7 +248,7 @@ def quarantine(facts: DataFrame, gazetteer: DataFrame, coverage: DataFrame, leve
     code; ``not_covered``: the code exists, but not at a covered level matching
     the row.
     """
-    labels = file_labels(delivered_files(facts), coverage)
+    labels = file_labels(delivered_files(facts), coverage, check=False)
     cov = covered_by_file(project_areas(gazetteer, levels_df), labels).select("project", "source_file", "sumlev", "fips")
     cov = cov.distinct().select(
         F.col("project").alias("_c_project"),

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from areastats.operators import hierarchy, load
 from areastats.operators.levels import collect_levels
+from areastats.sources.tables import Tables
 
 LEVELS = [
     ("T2000", 1, "SL010", "Country", 2, 2, 0),
@@ -110,3 +112,10 @@ def test_a_hot_unknown_code_is_dropped_before_the_shuffle(spark, inputs):
     assert out.count() == 8
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "LeftSemi" in plan and "BroadcastHashJoin" in plan
+
+
+def test_rows_of_a_dataset_without_coverage_are_quarantined(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    renamed = t["area_facts"].where("project = 'PAD2018'").withColumn("source_file", F.lit("NEW_Tabla1.csv"))
+    rows = load.quarantine(renamed, t["gazetteer"], t["geo_coverage"], t["geo_levels"])
+    assert rows.count() == renamed.count()
