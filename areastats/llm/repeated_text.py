@@ -29,6 +29,7 @@ from areastats.sources.tables import Tables
 LENGTH = 100
 GRAM = 32
 RUN = 128  # a run is written as first window * RUN + further windows; it has LENGTH - GRAM + 1 windows at most
+NO_ID = -(1 << 63)  # join key of rows without a doc_id
 SEGMENT = 1 << 22  # windows of one text handled at a time; a position fits the low bits of a bucket identifier
 
 
@@ -120,12 +121,12 @@ def _window_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """``doc_id, code`` of all runs of windows whose string starts earlier too (``texts``: doc_id, text without nulls)."""
     rows = texts.select("doc_id", "text").where(F.octet_length("text") >= LENGTH).mapInPandas(_run_rows, "anchor long, run long, doc_id long, code long, known boolean")
+    # The same order in both windows: one shuffle and one sort serve them.
+    place = ("run", "doc_id", "code")
+    same_anchor = Window.partitionBy("anchor").orderBy(*place).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same_run = Window.partitionBy("anchor", "run").orderBy("doc_id", "code")
-    same_anchor = Window.partitionBy("anchor")
-    rows = rows.select(
-        "doc_id", "code", (F.col("known") | (F.rank().over(same_run) > 1)).alias("repeated"),
-        (F.min("run").over(same_anchor) != F.max("run").over(same_anchor)).alias("mixed"),
-    )
+    rows = rows.withColumn("mixed", F.first("run").over(same_anchor) != F.last("run").over(same_anchor))
+    rows = rows.withColumn("repeated", F.col("known") | (F.rank().over(same_run) > 1))
     return stage(rows.where("repeated or mixed").select("doc_id", "code", "repeated"), "repeated-runs")
 
 
@@ -150,24 +151,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     document with a smaller doc_id, or before it in the same one. Overlaps count,
     strings never cross documents, and the first occurrence stays. Null texts are
     empty; rows with one doc_id are one document that is listed more than once.
+    Rows without a doc_id have no place in the order: they stay whole.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    by_id = texts.repartition("doc_id")  # shuffled once, read by both joins
-    settled = repeated_windows(texts)
-    unsettled = settled.where("not repeated").groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
-    windows = by_id.join(unsettled, "doc_id").select("doc_id", "text", "codes").mapInPandas(
+    # Shuffled once and read by both joins: on a key that is never null, neither join adds a filter of its own below the shuffle.
+    by_id = texts.withColumn("key", F.coalesce("doc_id", F.lit(NO_ID))).repartition("key")
+    settled = repeated_windows(texts.where("doc_id is not null"))
+    unsettled = settled.where("not repeated").groupBy(F.col("doc_id").alias("key")).agg(F.collect_list("code").alias("codes"))
+    windows = by_id.join(unsettled, "key").select("doc_id", "text", "codes").mapInPandas(
         _window_rows, "window long, doc_id long, code long, known boolean"
     )
     earlier = F.col("known") | (F.rank().over(Window.partitionBy("window").orderBy("doc_id", "code")) > 1)
     windows = windows.select("doc_id", "code", earlier.alias("repeated")).where("repeated")
     gone = settled.where("repeated").select("doc_id", "code").union(windows.select("doc_id", "code"))
-    gone = gone.groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
+    gone = gone.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list("code").alias("codes"))
 
     @F.pandas_udf("n_bytes: long, n_removed: long, n_spans: long, kept: binary")
     def cut(texts: pd.Series, codes: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_cut(t, c) for t, c in zip(texts, codes, strict=True)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return by_id.join(gone, "doc_id", "left").select("doc_id", cut("text", "codes").alias("c")).select("doc_id", "c.*")
+    return by_id.join(gone, "key", "left").select("doc_id", cut("text", "codes").alias("c")).select("doc_id", "c.*")
 
 
 def clean_document_table(spark: SparkSession, folder: str) -> DataFrame:
