@@ -8,7 +8,7 @@ only its own measures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -52,6 +52,34 @@ def merge_latest(facts: DataFrame, keys: tuple[str, ...] = FACT_KEYS, order_col:
     return merged.select(*[F.col(f"_best.{c}").alias(c) if c not in keys else F.col(c) for c in facts.columns])
 
 
+def latest_values(facts: DataFrame, measures: list[str], keys: tuple[str, ...] = FACT_KEYS) -> DataFrame:
+    """``keys``, ``delivered_at`` and ``measures`` of each key's latest row; the scan reads no other column."""
+    return merge_latest(facts.select(*keys, "delivered_at", *measures), keys)
+
+
+def revisions(facts: DataFrame, measures: list[str]) -> DataFrame:
+    """Values that a later delivery of the same area changed.
+
+    Each delivery of a key is compared with the one just before it. Repeated rows
+    of one delivery count once; of differing ones the greatest row counts. A
+    change from or to NULL is a change. Returns the keys, ``measure,
+    revised_at, old_value, new_value``.
+    """
+    row = F.struct(*[F.col(m) for m in measures])
+    deliveries = facts.groupBy(*FACT_KEYS, "delivered_at").agg(F.max(row).alias("_new"))
+    before = F.lag("_new").over(Window.partitionBy(*FACT_KEYS).orderBy("delivered_at"))
+    pairs = deliveries.withColumn("_old", before).where(F.col("_old").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new")))
+    cells = F.array(*[
+        F.struct(
+            F.lit(m).alias("measure"), F.col("delivered_at").alias("revised_at"),
+            F.col(f"_old.{m}").cast("double").alias("old_value"), F.col(f"_new.{m}").cast("double").alias("new_value"),
+            F.col(f"_old.{m}").eqNullSafe(F.col(f"_new.{m}")).alias("_same"),
+        )
+        for m in measures
+    ])
+    return pairs.select(*FACT_KEYS, F.inline(cells)).where(~F.col("_same")).drop("_same")
+
+
 def filled_measures(facts: DataFrame, group: tuple[str, ...] = ("project", "source_file")) -> DataFrame:
     """The measures each file fills: non-null in at least one of its rows.
 
@@ -93,8 +121,6 @@ def split_wide(filled: DataFrame, width: int = 200) -> DataFrame:
     numbered = exploded.withColumn(
         "_n", F.regexp_extract("measure", r"(\d+)$", 1).cast("int")
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("project", "source_file").orderBy("_n", "measure")
     return numbered.select(
         "project",

@@ -323,14 +323,14 @@ def repair_codes(facts: DataFrame, gazetteer: DataFrame, levels_df: DataFrame) -
     all digits, is left-padded to its level's code length (or, without a
     level, to each of the project's code lengths not shorter than it, kept only
     when exactly one result is a code at that level). Repeated candidates
-    repeat. Candidates are grouped first, so the probe joins see distinct keys.
+    repeat. Only distinct candidates are probed; the repairs then join the facts,
+    where a code written in very many rows can be split over tasks.
     """
     codes = gazetteer.select(F.col("fips").alias("geo")).distinct()
-    # Counting first collapses repeats of a code on each partition before any
+    # Distinct keys first: that collapses repeats of a code on each partition before any
     # shuffle, so one code written in very many rows is one row from here on.
     cand = (
-        facts.groupBy("project", "source_file", "geo", "sumlev")
-        .agg(F.count("*").alias("_n"))
+        facts.select("project", "source_file", "geo", "sumlev").distinct()
         .join(codes, "geo", "left_anti")
         .withColumn("_trim", F.regexp_replace("geo", r"^\s+|\s+$", ""))
         .filter(is_all_digits("_trim"))
@@ -346,20 +346,17 @@ def repair_codes(facts: DataFrame, gazetteer: DataFrame, levels_df: DataFrame) -
     tries = tries.withColumn("_padded", pad_code("_trim", F.col("_len")))
     known = gazetteer.select(F.col("sumlev").alias("_lv"), F.col("fips").alias("_padded")).distinct()
     hits = tries.join(known, ["_lv", "_padded"])
-    per_cand = hits.groupBy("project", "source_file", "geo", "sumlev", "_n").agg(
+    per_cand = hits.groupBy("project", "source_file", "geo", "sumlev").agg(
         F.count("*").alias("_hits"),
         F.min("_padded").alias("repaired_geo"),
         F.min("_lv").alias("_level"),
     )
     ok = per_cand.filter(F.col("_hits") == 1)
-    return ok.select(
-        "project",
-        "source_file",
-        "geo",
-        "repaired_geo",
-        F.col("_level").alias("sumlev"),
-        F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_rep"),
-    ).drop("_rep")
+    rows = facts.select("project", "source_file", "geo", F.col("sumlev").alias("_own"))
+    on = [rows[c] == ok[c] for c in ("project", "source_file", "geo")] + [rows["_own"].eqNullSafe(ok["sumlev"])]
+    return rows.join(ok, on).select(
+        rows["project"], rows["source_file"], rows["geo"], "repaired_geo", F.col("_level").alias("sumlev")
+    )
 
 
 def check_level_keys(conformed: DataFrame, levels_df: DataFrame, levels: list[Level]) -> DataFrame:

@@ -29,14 +29,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from areastats.functions import code_prefix, parse_rule
-from areastats.operators.facts import merge_latest
+from areastats.operators.facts import latest_values, numeric_measures
 from areastats.operators.levels import clean_levels
 from areastats.sources import fits_broadcast
 
 
-def source_rows(facts: DataFrame, gazetteer: DataFrame, source_level: str = "SL050") -> DataFrame:
-    """Deduplicated fact rows of the source level whose code is a gazetteer code of that level."""
-    merged = merge_latest(facts)
+def source_rows(
+    facts: DataFrame, gazetteer: DataFrame, source_level: str = "SL050", measures: list[str] | None = None
+) -> DataFrame:
+    """Deduplicated fact rows of the source level whose code is a gazetteer code of that level.
+
+    Only ``measures`` (by default every numeric one) are read and kept.
+    """
+    merged = latest_values(facts, measures or numeric_measures(facts))
     codes = gazetteer.filter(F.col("sumlev") == source_level).select(F.col("fips").alias("geo")).distinct()
     rows = merged.filter((F.col("sumlev") == source_level) | F.col("sumlev").isNull())
     return rows.join(codes, "geo", "left_semi")

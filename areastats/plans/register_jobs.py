@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.operators import register
-from areastats.operators.facts import merge_latest
+from areastats.operators.facts import latest_values
 from areastats.operators.levels import clean_levels
 from areastats.sources import Tables, replace_partitions
 
@@ -144,10 +144,10 @@ def write_register_facts(
 
 def published_population(facts: DataFrame, table_file: str = "PAD_Tabla1.csv", level: str = "SL050",
                          code_len: int = 11, measure: str = "pad_v1") -> DataFrame:
-    """Published municipal population per year from the deduplicated facts."""
-    merged = merge_latest(facts.filter(F.col("source_file") == table_file))
+    """Published municipal population per year: each code's latest delivery, whether or not its row names a level."""
     at_level = (F.col("sumlev") == level) | (F.col("sumlev").isNull() & (F.length("geo") == code_len))
-    return merged.filter(at_level & F.col("project").startswith("PAD")).select(
+    rows = facts.filter((F.col("source_file") == table_file) & at_level & F.col("project").startswith("PAD"))
+    return latest_values(rows, [measure], ("project", "geo")).select(
         F.right("project", F.lit(4)).cast("int").alias("year"),
         F.col("geo").alias("fips"),
         F.col(measure).alias("published_population"),
@@ -285,11 +285,12 @@ LATEST_FACTS_SQL = (
     + ") AS rn FROM area_facts) WHERE rn = 1"
 )
 
-PUBLISHED_POPULATION_SQL = f"""
+PUBLISHED_POPULATION_SQL = """
 SELECT CAST(right(project, 4) AS INTEGER) AS year, geo AS fips, pad_v1 AS published_population
-FROM ({LATEST_FACTS_SQL})
+FROM area_facts
 WHERE source_file = 'PAD_Tabla1.csv' AND starts_with(project, 'PAD')
   AND (sumlev = 'SL050' OR (sumlev IS NULL AND length(geo) = 11))
+QUALIFY row_number() OVER (PARTITION BY project, geo ORDER BY delivered_at DESC, pad_v1 DESC NULLS LAST) = 1
 """
 
 RECONCILE_REGISTER_WITH_FACTS_SQL = f"""

@@ -10,12 +10,13 @@ The measure layout of the municipal register publication:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from areastats.operators import rollup
 from areastats.operators.catalog import clean_dictionary
-from areastats.operators.facts import filled_measures, measure_columns, merge_latest, numeric_measures
+from areastats.operators.facts import filled_measures, latest_values, measure_columns, numeric_measures
 from areastats.operators.levels import clean_levels
 from areastats.plans.catalog_jobs import VARIABLE_DICTIONARY_SQL
 from areastats.plans.load_jobs import FILLED_MEASURES_SQL
@@ -41,24 +42,24 @@ INCOME_BRACKETS = [
 ]
 # Percent-of-parent is not shown when the parent value is below this base.
 PERCENT_BASE_MIN = 1.0
-# Relative difference under which a parent value equals the sum of its children.
+# Relative difference under which a floating-point parent value equals the sum of its children.
 ADDITIVITY_TOLERANCE = 1e-9
 
 
-def _expanded(spark: SparkSession, data_dir: str, source_level: str) -> DataFrame:
+def _expanded(spark: SparkSession, data_dir: str, source_level: str, measures: list[str]) -> DataFrame:
     t = Tables(spark, data_dir)
-    rows = rollup.source_rows(t["area_facts"], t["gazetteer"], source_level)
+    rows = rollup.source_rows(t["area_facts"], t["gazetteer"], source_level, measures)
     return rollup.expand_levels(rows, t["geo_levels"], source_level)
 
 
 def rollup_add(spark: SparkSession, data_dir: str, source_level: str = SOURCE_LEVEL) -> DataFrame:
     """Sums of every additive measure from the source level up through all higher levels."""
-    return rollup.rollup_add(_expanded(spark, data_dir, source_level), ADDITIVE_MEASURES)
+    return rollup.rollup_add(_expanded(spark, data_dir, source_level, ADDITIVE_MEASURES), ADDITIVE_MEASURES)
 
 
 def rollup_density(spark: SparkSession, data_dir: str, source_level: str = SOURCE_LEVEL) -> DataFrame:
     """Population density at every level as summed population over summed area."""
-    r = rollup.ratio_of_sums(_expanded(spark, data_dir, source_level), POPULATION, AREA_KM2)
+    r = rollup.ratio_of_sums(_expanded(spark, data_dir, source_level, [POPULATION, AREA_KM2]), POPULATION, AREA_KM2)
     return r.select(
         "project", "sumlev", "fips",
         F.col("_num").cast("long").alias("population"),
@@ -69,7 +70,7 @@ def rollup_density(spark: SparkSession, data_dir: str, source_level: str = SOURC
 
 def rollup_sex_ratio(spark: SparkSession, data_dir: str, source_level: str = SOURCE_LEVEL) -> DataFrame:
     """Women per 100 men at every level as a scaled ratio of sums."""
-    r = rollup.ratio_of_sums(_expanded(spark, data_dir, source_level), WOMEN, MEN, 100.0)
+    r = rollup.ratio_of_sums(_expanded(spark, data_dir, source_level, [WOMEN, MEN]), WOMEN, MEN, 100.0)
     return r.select(
         "project", "sumlev", "fips",
         F.col("_den").cast("long").alias("men"),
@@ -81,8 +82,8 @@ def rollup_sex_ratio(spark: SparkSession, data_dir: str, source_level: str = SOU
 def rollup_household_size(spark: SparkSession, data_dir: str, source_level: str = SOURCE_LEVEL) -> DataFrame:
     """Mean household size at every level, weighted by households."""
     t = Tables(spark, data_dir)
-    rows = rollup.source_rows(t["area_facts"], t["gazetteer"], source_level)
-    pairs = rollup.pair_by_area(rows, [HOUSEHOLDS, MEAN_HOUSEHOLD_SIZE])
+    used = [HOUSEHOLDS, MEAN_HOUSEHOLD_SIZE]
+    pairs = rollup.pair_by_area(rollup.source_rows(t["area_facts"], t["gazetteer"], source_level, used), used)
     expanded = rollup.expand_levels(pairs, t["geo_levels"], source_level)
     r = rollup.weighted_average(expanded, MEAN_HOUSEHOLD_SIZE, HOUSEHOLDS)
     return r.select(
@@ -92,7 +93,7 @@ def rollup_household_size(spark: SparkSession, data_dir: str, source_level: str
 
 def rollup_median_income(spark: SparkSession, data_dir: str, source_level: str = SOURCE_LEVEL) -> DataFrame:
     """Median household income at every level, interpolated within summed brackets."""
-    r = rollup.bracket_median(_expanded(spark, data_dir, source_level), INCOME_BRACKETS)
+    r = rollup.bracket_median(_expanded(spark, data_dir, source_level, [b.measure for b in INCOME_BRACKETS]), INCOME_BRACKETS)
     return r.select("project", "sumlev", "fips", "households", F.col("median").alias("median_income"))
 
 
@@ -158,7 +159,7 @@ def percent_of_parent(spark: SparkSession, data_dir: str, base_min: float = PERC
     )
     nums = numeric_measures(facts)
     values = F.create_map(*[x for m in nums for x in (F.lit(m), F.col(m).cast("double"))])
-    merged = merge_latest(facts)
+    merged = latest_values(facts, nums)
     rows = merged.join(F.broadcast(pairs), ["project", "source_file"]).select(
         "project", "source_file", "sumlev", "geo", values.alias("_v"), F.explode("_pairs").alias("_p")
     )
@@ -177,18 +178,19 @@ def check_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
     A child is a row of the same project and file at the next level whose code
     starts with the parent's. Children are aggregated per candidate parent
     code (one prefix per distinct parent code length of the level, a small
-    set), then joined to the parents: no row-by-row comparison.
+    set), then joined to the parents: no row-by-row comparison. Integer
+    measures must agree exactly; sums of floating-point ones depend on the order
+    of addition and may differ by ``ADDITIVITY_TOLERANCE``.
     """
     t = Tables(spark, data_dir)
-    merged = merge_latest(t["area_facts"]).filter(F.col("sumlev").isNotNull())
+    facts = t["area_facts"].filter(F.col("sumlev").isNotNull())
+    floats = {f.name for f in facts.schema.fields if isinstance(f.dataType, (FloatType, DoubleType))}
+    merged = latest_values(facts, ADDITIVE_MEASURES)
     lv = clean_levels(t["geo_levels"])
-    nxt = lv.select(
-        "project",
-        F.col("sumlev").alias("_child_lv"),
-        (F.col("ord") - 1).alias("_parent_ord"),
-    ).join(lv.select("project", F.col("ord").alias("_parent_ord"), F.col("sumlev").alias("_parent_lv")), ["project", "_parent_ord"])
+    below = F.lead("sumlev").over(Window.partitionBy("project").orderBy("ord"))
+    nxt = lv.select("project", F.col("sumlev").alias("_parent_lv"), below.alias("_child_lv")).filter(F.col("_child_lv").isNotNull())
     parents = merged.select("project", "source_file", "sumlev", "geo", *ADDITIVE_MEASURES)
-    lens = parents.groupBy("project", "source_file", F.col("sumlev").alias("_parent_lv")).agg(
+    lens = facts.groupBy("project", "source_file", F.col("sumlev").alias("_parent_lv")).agg(
         F.collect_set(F.length("geo")).alias("_lens")
     )
     children = (
@@ -216,19 +218,20 @@ def check_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.col(m).cast("double").alias("parent_value"),
                 F.col(f"_s_{m}").cast("double").alias("children_sum"),
                 F.col(f"_n_{m}").alias("n_children"),
+                _differs(F.col(m), F.col(f"_s_{m}"), m in floats).alias("_differs"),
             )
             for m in ADDITIVE_MEASURES
         ]
     )
     long = joined.select("project", "source_file", "sumlev", "geo", F.inline(cells))
-    # Sums of floating-point measures depend on the order of addition, so
-    # values equal to within rounding (relative 1e-9) count as equal.
-    tolerance = F.lit(ADDITIVITY_TOLERANCE) * F.greatest(F.abs("parent_value"), F.lit(1.0))
-    return long.filter(
-        F.col("parent_value").isNotNull()
-        & (F.col("n_children") > 0)
-        & (F.abs(F.col("children_sum") - F.col("parent_value")) > tolerance)
-    )
+    # Null where the parent or every child has no value.
+    return long.filter("_differs").drop("_differs")
+
+
+def _differs(value: Column, total: Column, floating: bool) -> Column:
+    if not floating:
+        return value != total
+    return F.abs(total - value) > F.lit(ADDITIVITY_TOLERANCE) * F.greatest(F.abs(value), F.abs(total))
 
 
 # ---------------------------------------------------------------------------
@@ -340,7 +343,7 @@ LEFT JOIN vals pv ON pv.project = a.project AND pv.source_file = a.source_file A
 CHECK_ADDITIVITY_SQL = f"""
 WITH latest AS (SELECT * FROM ({_LATEST_FACTS_SQL}) WHERE sumlev IS NOT NULL),
 lv AS (SELECT DISTINCT project, ord, sumlev FROM geo_levels),
-pc AS (SELECT p.project, p.sumlev AS parent_lv, c.sumlev AS child_lv FROM lv p JOIN lv c ON c.project = p.project AND c.ord = p.ord + 1),
+pc AS (SELECT project, sumlev AS parent_lv, lead(sumlev) OVER (PARTITION BY project ORDER BY ord) AS child_lv FROM lv),
 u AS (SELECT * FROM (UNPIVOT (SELECT project, source_file, sumlev, geo, {", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in ADDITIVE_MEASURES)} FROM latest)
       ON {", ".join(ADDITIVE_MEASURES)} INTO NAME measure VALUE value))
 SELECT p.project, p.source_file, p.sumlev, p.geo, p.measure, p.value AS parent_value, sum(c.value) AS children_sum,
@@ -349,7 +352,8 @@ FROM u p JOIN pc ON pc.project = p.project AND pc.parent_lv = p.sumlev
 JOIN u c ON c.project = p.project AND c.source_file = p.source_file AND c.sumlev = pc.child_lv
         AND starts_with(c.geo, p.geo) AND c.measure = p.measure
 GROUP BY p.project, p.source_file, p.sumlev, p.geo, p.measure, p.value
-HAVING count(c.value) > 0 AND abs(sum(c.value) - p.value) > {ADDITIVITY_TOLERANCE} * greatest(abs(p.value), 1.0)
+HAVING CASE WHEN p.measure = '{AREA_KM2}' THEN abs(sum(c.value) - p.value) > {ADDITIVITY_TOLERANCE} * greatest(abs(p.value), abs(sum(c.value)))
+            ELSE sum(c.value) <> p.value END
 """
 
 _NUMERIC = [m for m in MEASURE_COLUMNS if m not in TEXT_MEASURE_COLUMNS]
