@@ -46,6 +46,7 @@ ORACLE_SQL: dict[str, str] = {
     "rollup_household_size": rollup_jobs.ROLLUP_HOUSEHOLD_SIZE_SQL,
     "rollup_median_income": rollup_jobs.ROLLUP_MEDIAN_INCOME_SQL,
     "year_over_year_change": publication_jobs.YEAR_OVER_YEAR_CHANGE_SQL,
+    "delivery_revisions": publication_jobs.DELIVERY_REVISIONS_SQL,
     "top_dense_municipalities": publication_jobs.TOP_DENSE_MUNICIPALITIES_SQL,
     "level_acronyms": load_jobs.LEVEL_ACRONYMS_SQL,
     "level_bindings": load_jobs.LEVEL_BINDINGS_SQL,

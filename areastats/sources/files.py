@@ -10,6 +10,8 @@ receives into those tables' shapes.
   files are read one by one (their headers differ) and stacked by column
   name; ``source_file`` is the file's name and ``delivered_at`` its
   modification time.
+* Fact files that arrive as texts in a table, with measures of any name, are
+  parsed file by file inside the tasks (``parse_fact_lines``).
 * The gazetteer's first two columns are the code and the name, whatever
   their headers say; level id and level label follow.
 * Coverage lists are headerless ``dataset,label`` pairs.
@@ -19,10 +21,14 @@ receives into those tables' shapes.
 
 from __future__ import annotations
 
+import csv
+import io
 import posixpath
 import re
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -132,3 +138,46 @@ def read_sheet(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", glo
     # Ids increase with the position inside a file; with the file name first
     # the pair sorts rows in file order without a global sort.
     return named.withColumn("ord", F.struct(F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("pos")))
+
+
+_DECIMAL = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)\s*", re.ASCII)
+LINES = "path string, has_geo boolean, line int, geo string, sumlev string, cells array<struct<measure: string, value: double, text: string>>"
+
+
+def fact_lines(path: str, content: str | None) -> list[tuple]:
+    """Lines of one fact file as rows of ``LINES``; one row without a line number if the file has none."""
+    csv.field_size_limit(sys.maxsize)
+    rows = csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline=""))
+    rows = [r for r in rows if r and (len(r) > 1 or r[0].strip())]
+    header, lines = (rows[0], rows[1:]) if rows else ([], [])
+    has_geo = "Geo" in header
+    place = {name: header.index(name) for name in header}  # of equal names the first
+    filled = {
+        name: {k: r[at] for k, r in enumerate(lines) if at < len(r) and r[at] not in ("", "NA")}
+        for name, at in place.items() if name not in GEO_COLUMNS and name not in _reserved(header)
+    }
+    numeric = {name for name, cells in filled.items() if all(map(_DECIMAL.fullmatch, cells.values()))}
+
+    def cell(name: str, text: str) -> dict:
+        return {"measure": name, "value": float(text) if name in numeric else None, "text": None if name in numeric else text}
+
+    def key(row: list[str], name: str) -> str | None:
+        return (row[place[name]] if place[name] < len(row) else "") if name in place else None
+
+    out = [
+        (path, has_geo, k, key(r, "Geo"), key(r, "SUMLEV"), [cell(name, cells[k]) for name, cells in filled.items() if k in cells])
+        for k, r in enumerate(lines)
+    ]
+    return out or [(path, has_geo, None, None, None, [])]
+
+
+def parse_fact_lines(files: DataFrame) -> DataFrame:
+    """Lines of fact files given as rows ``path, content``: codes as written and the filled cells of every measure."""
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                rows = pd.DataFrame(fact_lines(path, content), columns=["path", "has_geo", "line", "geo", "sumlev", "cells"])
+                yield rows.astype({"line": "Int32"})
+
+    return files.select("path", "content").mapInPandas(parse, LINES)
