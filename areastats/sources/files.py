@@ -55,7 +55,8 @@ def read_fact_file(
     """One fact CSV file as rows of the fact table shape.
 
     Returns ``project, source_file, delivered_at, geo, sumlev`` and the
-    measures renamed ``{measure_prefix}{n}``. ``sumlev`` is NULL when the
+    measures: numbered ones renamed ``{measure_prefix}{n}``, others under their
+    own names. ``sumlev`` is NULL when the
     file has no level column. Without ``schema`` the measure types are
     inferred in one pass over the file and then the file is read with
     ``Geo``/``SUMLEV`` forced to text.
@@ -68,7 +69,7 @@ def read_fact_file(
         )
     df = reader.schema(schema).csv(path)
     df = df.drop(*_reserved(df.columns))
-    measures = [(c, _MEASURE.match(c)) for c in df.columns]
+    measures = [(c, _MEASURE.match(c)) for c in df.columns if c not in GEO_COLUMNS]
     cols = [
         F.lit(project).alias("project"),
         F.lit(posixpath.basename(path.rstrip("/"))).alias("source_file"),
@@ -76,7 +77,7 @@ def read_fact_file(
         F.col("Geo").alias("geo"),
         (F.col("SUMLEV") if "SUMLEV" in df.columns else F.lit(None).cast("string")).alias("sumlev"),
     ]
-    cols += [F.col(c).alias(f"{measure_prefix}{int(m.group(1))}") for c, m in measures if m]
+    cols += [F.col(f"`{c}`").alias(f"{measure_prefix}{int(m.group(1))}" if m else c) for c, m in measures]
     return df.select(*cols)
 
 
@@ -97,8 +98,10 @@ def read_fact_files(
     if out is None:
         raise ValueError("no fact files given")
     fixed = ["project", "source_file", "delivered_at", "geo", "sumlev"]
-    measures = sorted((c for c in out.columns if c not in fixed), key=lambda c: int(re.sub(r"\D", "", c) or 0))
-    return out.select(*fixed, *measures)
+    numbered = re.compile(re.escape(measure_prefix) + r"(\d+)")
+    found = [(c, numbered.fullmatch(c)) for c in out.columns if c not in fixed]
+    measures = [c for c, m in sorted((x for x in found if x[1]), key=lambda x: int(x[1].group(1)))] + [c for c, m in found if not m]
+    return out.select(*fixed, *[F.col(f"`{c}`") for c in measures])
 
 
 def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:

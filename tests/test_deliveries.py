@@ -9,7 +9,7 @@ import pytest
 from areastats.operators.levels import clean_levels
 from areastats.plans import delivery_jobs, rollup_jobs
 from areastats.plans.register_jobs import published_population
-from areastats.sources.files import fact_lines
+from areastats.sources.files import fact_lines, read_fact_files
 
 # A made-up delivery: byte-order mark, quoted names and cells, blank line, doubled and reserved columns, short line.
 RAW = '﻿Geo,SUMLEV,FIPS,FIPS_X,Total,"Size, m2",Note,Total\r\n00,SL010,1,1, 7 ,1.5,"a ""b""\r\nc",9\r\n\r\n01,SL030,1,1,NA,,5,9\r\n02\r\n'
@@ -24,6 +24,13 @@ def test_lines_keep_every_measure():
     assert fact_lines("p", "A,B\n1,2")[0][1:5] == (False, 0, None, None)
 
 
+def test_fact_files_keep_measures_of_any_name(spark, tmp_path):
+    path = tmp_path / "D_1.csv"
+    path.write_text("Geo,D_V10,Total,D_V2,Size v. 2\n01,1,2,3,4\n")
+    rows = read_fact_files(spark, [("P", str(path))])
+    assert rows.columns[5:] == ["pad_v2", "pad_v10", "Total", "Size v. 2"] and tuple(rows.first())[5:] == (3, 1, 2, 4)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_report_agrees_with_loaded_lines(spark, data_root, folder):
     path = f"{data_root}/{folder}"
