@@ -1,10 +1,10 @@
 """Toxicity scores from gradient-boosted trees over dense text features.
 
-The labelled rows are split in three by a hash. From the first part comes a
-lexicon: words much more frequent in toxic documents than in others. The
-second part trains the trees on features that use this lexicon, so they see it
-as it will be on new text. The third part fits an isotonic curve from the
-trees' raw score to the share of toxic documents.
+A lexicon holds words much more frequent in toxic documents than in others. The
+labelled rows are dealt into folds, and the features of a fold use a lexicon
+learned from the other folds, so the trees see it as it will be on new text. New
+text gets the lexicon of all folds. The last fold trains no tree: it fits an
+isotonic curve from the trees' raw score to the share of toxic documents.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.sources.sinks import stage
@@ -27,6 +27,7 @@ SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine i
 NEAR_WORDS = 5
 
 TRAINING_ROWS = 30_000  # labelled rows used, chosen by a hash when there are more
+FOLDS = 5
 LEXICON_WORDS = 200
 MIN_TOXIC_DOCUMENTS = 5
 MIN_LOG_ODDS = 2.0
@@ -58,6 +59,16 @@ def text_features(text: str | None, lexicon: frozenset[str]) -> list[float]:
     ]
 
 
+def features(lexicons: list[frozenset[str]], which: Column) -> Column:
+    """The features of column ``text`` as a vector, by the lexicon at place ``which``."""
+
+    @F.pandas_udf("array<double>")
+    def dense(texts: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([text_features(t, lexicons[i]) for t, i in zip(texts, places, strict=True)])
+
+    return array_to_vector(dense("text", which))
+
+
 @dataclass
 class ToxicityModel:
     """``trees`` and ``curve`` are None where the labels could not train them; then every score is ``prior``."""
@@ -67,47 +78,57 @@ class ToxicityModel:
     curve: IsotonicRegressionModel | None
     prior: float
 
-    def margins(self, docs: DataFrame) -> DataFrame:
-        lexicon = self.lexicon
-
-        @F.pandas_udf("array<double>")
-        def features(texts: pd.Series) -> pd.Series:
-            return pd.Series([text_features(t, lexicon) for t in texts])
-
-        rows = self.trees.transform(docs.withColumn("features", array_to_vector(features("text"))))
-        return rows.withColumn("margin", vector_to_array("rawPrediction")[1])
+    def margins(self, rows: DataFrame) -> DataFrame:
+        """``rows`` (with ``features``) and the trees' raw score as ``margin``."""
+        return self.trees.transform(rows).withColumn("margin", vector_to_array("rawPrediction")[1])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, score`` (0 to 1) for every row, and the row itself as the struct ``row``."""
         docs = docs.select("doc_id", "text", F.struct("*").alias("row"))
         if self.trees is None:
             return docs.select("doc_id", F.lit(self.prior).alias("score"), "row")
+        docs = docs.withColumn("features", features([self.lexicon], F.lit(0)))
         rows = self.curve.transform(self.margins(docs).select("doc_id", "margin", "row"))
         return rows.select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"), "row")
 
 
-def learn_lexicon(rows: DataFrame) -> frozenset[str]:
-    """Words whose document frequency is much higher among toxic rows (``text``, ``label``).
+def with_families(rows: DataFrame) -> DataFrame:
+    """``rows`` with their distinct ``words``, a ``family`` and its ``fold``.
 
-    Near copies share their rare words. They mostly share the long word with the
-    smallest hash too, so toxic documents count once for each such word.
+    Near copies share their rare words, and mostly the long word with the
+    smallest hash too, which names their family. A family lies in one fold.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    family = F.array_min(F.transform(F.filter("words", lambda w: F.length(w) > 7), lambda w: F.xxhash64(w)))
-    toxic_family = F.when(F.col("label") == 1, F.coalesce("family", F.lit(0)))
-    counts = (
-        # Written first, so that the family is found once per text and not once per word.
-        stage(rows.select("label", words.alias("words")).select("label", family.alias("family"), "words"), "toxicity-words")
-        .select("label", "family", F.explode("words").alias("word")).where("length(word) > 1")
-        .groupBy("word").agg(F.countDistinct(toxic_family).alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where(F.col("toxic") >= MIN_TOXIC_DOCUMENTS)
+    long_word = F.array_min(F.transform(F.filter("words", lambda w: F.length(w) > 7), lambda w: F.xxhash64(w)))
+    rows = rows.withColumn("words", words).withColumn("family", F.coalesce(long_word, F.xxhash64("text")))
+    return rows.withColumn("fold", F.pmod(F.xxhash64("family"), F.lit(FOLDS)).cast("int"))
+
+
+def learn_lexicons(rows: DataFrame) -> list[frozenset[str]]:
+    """For each fold, the words whose document frequency is much higher among toxic rows of the other folds; last, of all folds.
+
+    Toxic documents of one family count once for each word.
+    """
+    toxic_family = F.when(F.col("label") == 1, F.col("family"))
+    by_fold = (
+        rows.select("label", "family", "fold", F.explode("words").alias("word")).where("length(word) > 1")
+        .groupBy("word", "fold").agg(F.countDistinct(toxic_family).alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     )
-    total = rows.agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c")).first()
-    if not total["t"] or not total["c"]:
-        return frozenset()
-    odds = F.log((F.col("toxic") + 0.5) / total["t"]) - F.log((F.col("clean") + 0.5) / total["c"])
-    best = counts.withColumn("odds", odds).where(F.col("odds") >= MIN_LOG_ODDS)
-    return frozenset(r["word"] for r in best.orderBy(F.desc(F.col("odds") * F.log1p("toxic")), "word").limit(LEXICON_WORDS).collect())
+    totals = rows.groupBy("fold").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).collect()
+
+    def without(fold: int) -> Column:
+        share = {}
+        for kind in ("toxic", "clean"):
+            total = sum(t[kind] for t in totals if t["fold"] != fold)
+            share[kind] = (F.sum(F.when(F.col("fold") != fold, F.col(kind)).otherwise(0)) + 0.5) / max(total, 1.0)
+        toxic = F.sum(F.when(F.col("fold") != fold, F.col("toxic")).otherwise(0))
+        return F.struct(F.lit(fold).alias("left_out"), toxic.alias("toxic"), F.log(share["toxic"] / share["clean"]).alias("odds"))
+
+    counts = by_fold.groupBy("word").agg(F.array(*map(without, range(FOLDS + 1))).alias("counts")).select("word", F.inline("counts"))
+    best_first = Window.partitionBy("left_out").orderBy(F.desc(F.col("odds") * F.log1p("toxic")), "word")
+    best = counts.where((F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (F.col("odds") >= MIN_LOG_ODDS))
+    best = best.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= LEXICON_WORDS).collect()
+    return [frozenset(r["word"] for r in best if r["left_out"] == fold) for fold in range(FOLDS + 1)]
 
 
 def train(docs: DataFrame, labels: DataFrame, use: Column | None = None, rows: int = TRAINING_ROWS) -> ToxicityModel:
@@ -121,22 +142,16 @@ def train(docs: DataFrame, labels: DataFrame, use: Column | None = None, rows: i
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / max(labels.count(), 1)))
     sample = docs.select("doc_id", "text").join(labels.where(share), "doc_id").where("text is not null")
     # One row per text: copies of one document would make its own words look typical of a label.
-    sample = stage(sample.groupBy("text").agg(F.max("label").alias("label"), F.min("doc_id").alias("doc_id")), "toxicity-sample")
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5))
-    prior = sample.agg(F.avg("label")).first()[0] or 0.0
-    lexicon = learn_lexicon(sample.where(part < 2))
-    model = ToxicityModel(lexicon, None, None, prior)
-    kinds = [sample.where(p).select("label").distinct().count() for p in ((part >= 2) & (part < 4), part == 4)]
-    if kinds != [2, 2]:
+    sample = sample.groupBy("text").agg(F.max("label").alias("label"))
+    sample = stage(with_families(sample), "toxicity-sample")
+    lexicons = learn_lexicons(sample)
+    model = ToxicityModel(lexicons[-1], None, None, sample.agg(F.avg("label")).first()[0] or 0.0)
+    ready = stage(sample.select("label", "fold", features(lexicons, F.col("fold")).alias("features")), "toxicity-features")
+    for_trees, for_curve = ready.where(F.col("fold") < FOLDS - 1), ready.where(F.col("fold") == FOLDS - 1)
+    if any(part.select("label").distinct().count() < 2 for part in (for_trees, for_curve)):
         return model
-
-    @F.pandas_udf("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_features(t, lexicon) for t in texts])
-
-    ready = sample.where((part >= 2) & (part < 4)).select("label", array_to_vector(features("text")).alias("features"))
-    model.trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, minInstancesPerNode=5, seed=1).fit(ready)
-    model.curve = IsotonicRegression(featuresCol="margin").fit(model.margins(sample.where(part == 4)).select("label", "margin"))
+    model.trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, minInstancesPerNode=5, seed=1).fit(for_trees)
+    model.curve = IsotonicRegression(featuresCol="margin").fit(model.margins(for_curve).select("label", "margin"))
     return model
 
 
