@@ -109,8 +109,13 @@ def similar_pairs(signatures: np.ndarray, sets: list[np.ndarray], a: np.ndarray,
 
 def _linked(rows: pd.DataFrame, band: int, across: bool, threshold: float, tolerance: float) -> pd.DataFrame:
     """Links of the texts in one bucket block, or between its two blocks."""
+    if not rows["text_id"].is_unique:  # the table holds rows more than once; ``copies`` counts them
+        rows = rows.drop_duplicates(["text_id", "grams"])
     n = len(rows)
     a, b = np.triu_indices(n, 1)
+    if len(rows["text_id"].unique()) < n:
+        others = rows["text_id"].to_numpy()[a] != rows["text_id"].to_numpy()[b]
+        a, b = a[others], b[others]
     if across:
         side = rows["side"].to_numpy()
         apart = side[a] != side[b]
@@ -137,7 +142,8 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float
     ``n_links``: other documents with similarity ``threshold`` or more, copies
     included. ``class_id``: the smallest doc_id among all documents connected by
     such links; ``text_id``: the smallest among those with the same n-grams. A
-    text without words (null, empty, blank) is linked to nothing.
+    text without words (null, empty, blank) is linked to nothing. A repeated row
+    counts as a copy; different texts under one doc_id share their class and links.
     """
 
     @F.pandas_udf("content: binary, bands: array<long>")
