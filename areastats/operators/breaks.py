@@ -7,9 +7,9 @@ within-class sum of squared deviations, every repeat of a value counted
 Work split:
 
 * Spark reduces each measure to its distinct values with counts (one grouped
-  aggregation); a measure with too many distinct values is reduced instead to
-  geometric bins of relative width ``rel_width`` holding count, sum, sum of
-  squares, minimum and maximum, and its result is flagged approximate.
+  aggregation), or on request to geometric bins of relative width ``rel_width``,
+  cut at quantiles too so that close values keep apart. A bin holds count, sum, sum
+  of squares, minimum and maximum, and the result is flagged approximate.
 * ``applyInPandas`` then solves one measure per group on those rows. The
   solver is the dynamic program over suffixes with divide-and-conquer
   optimisation (the optimal split point is monotone for this cost), run level
@@ -188,8 +188,8 @@ def _solver(key_names: list[str], k: int):
 
 
 def value_bins(
-    long_values: DataFrame, keys: list[str], *, exact_max: int | None = None, rel_width: float = BIN_REL_WIDTH,
-    force_bins: bool = False,
+    long_values: DataFrame, keys: list[str], *, rel_width: float = BIN_REL_WIDTH, force_bins: bool = False,
+    least_bins: int = DEFAULT_CLASSES,
 ) -> DataFrame:
     """Per measure, its distinct values with counts, or geometric bins on request.
 
@@ -197,32 +197,33 @@ def value_bins(
     the measure's number of distinct values. The values are read once: the
     first aggregation gives distinct values with counts (partially combined
     before the shuffle), and both the per-measure sizes and the bins are
-    aggregations of that much smaller result.
+    aggregations of that much smaller result. A measure with ``least_bins``
+    distinct values gets that many bins at least.
     """
     distinct = long_values.groupBy(*keys, "value").agg(F.count("*").alias("_c"))
-    sizes = distinct.groupBy(*keys).agg(F.count("*").alias("m"))
+    quantiles = [i / (2 * least_bins) for i in range(1, 2 * least_bins)]
+    cuts = F.percentile_approx("value", quantiles) if force_bins else F.array()
+    sizes = distinct.groupBy(*keys).agg(F.count("*").alias("m"), cuts.alias("_cuts"))
     # One row per measure: bounded by the number of measures, not by the data.
     with_m = distinct.join(F.broadcast(sizes), keys)
     v, c = F.col("value"), F.col("_c")
-    binned = F.lit(force_bins) if force_bins or exact_max is None else F.col("m") > exact_max
-    sign = F.signum(v)
-    step = F.log1p(F.lit(rel_width))
-    idx = F.when(v == 0, F.lit(0.0)).otherwise(F.floor(F.log(F.abs(v)) / step).cast("double"))
-    bin_key = F.when(binned, F.struct(sign.alias("s"), idx.alias("i"))).otherwise(F.struct(sign.alias("s"), v.alias("i")))
+    bin_key = v
+    if force_bins:
+        width = F.when(v == 0, F.lit(0)).otherwise(F.floor(F.log(F.abs(v)) / F.log1p(F.lit(rel_width))))
+        bin_key = F.struct(F.signum(v), width, F.size(F.filter("_cuts", lambda cut: cut < v)))
     return with_m.groupBy(*keys, bin_key.alias("_bin")).agg(
         F.min(v).alias("bmin"),
         F.max(v).alias("bmax"),
         F.sum(c).alias("n"),
         F.sum(v * c).alias("total"),
         F.sum(v * v * c).alias("sumsq"),
-        F.max(binned).alias("approximate"),
+        F.lit(force_bins).alias("approximate"),
         F.max("m").alias("m"),
     ).drop("_bin")
 
 
 def natural_breaks(
-    long_values: DataFrame, keys: list[str], k: int = DEFAULT_CLASSES, *, exact_max: int | None = None,
-    rel_width: float = BIN_REL_WIDTH, force_bins: bool = False,
+    long_values: DataFrame, keys: list[str], k: int = DEFAULT_CLASSES, *, rel_width: float = BIN_REL_WIDTH, force_bins: bool = False
 ) -> DataFrame:
     """k natural-break classes per group of ``keys`` over column ``value``.
 
@@ -230,7 +231,7 @@ def natural_breaks(
     previous class's maximum (NULL for class 1), ``hi`` the class maximum (NULL
     for class k). Groups with fewer than k distinct values give no rows.
     """
-    bins = value_bins(long_values, keys, exact_max=exact_max, rel_width=rel_width, force_bins=force_bins)
+    bins = value_bins(long_values, keys, rel_width=rel_width, force_bins=force_bins, least_bins=k)
     bins = bins.filter(F.col("m") >= k)
     key_fields = [f for f in long_values.schema.fields if f.name in keys]
     key_fields = [next(f for f in key_fields if f.name == kname) for kname in keys]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from areastats.sources import read_table, remove_folder, replace_partitions, stage_at, write_table
+from areastats.sources import finish_replacement, read_table, remove_folder, replace_from_stage, stage_at, write_table
 
 FACT_KEYS = ("project", "source_file", "sumlev", "geo")
 FACT_ID_COLUMNS = ("project", "source_file", "delivered_at", "geo", "sumlev")
@@ -143,13 +143,15 @@ def upsert_latest(
     dynamic partition overwrite); the others are not touched. The rewritten
     partitions are the merge of their current rows with the new ones, staged
     under the checkpoint folder first, because a table cannot be replaced
-    while it is being read. Merging is idempotent and keeps the latest row,
-    so running the same upsert again, also after a stop part-way, gives the
-    same table. Returns the changed rows (kept in a staged folder), or
+    while it is being read. A replacement that a stop left unfinished is
+    completed from its staged rows first. Merging is idempotent and keeps the
+    latest row, so running the same upsert again, also after a stop part-way,
+    gives the same table. Returns the changed rows (kept in a staged folder), or
     None with ``keep_changes=False``, which removes every staged folder.
     """
     spark = updates.sparkSession
     incoming = merge_latest(updates, keys)
+    finish_replacement(spark, target, partition_by)
     current = read_table(spark, target)
     if current is None:
         write_table(incoming, target, partition_by)
@@ -181,11 +183,12 @@ def upsert_latest(
         )
     ).select(*incoming.columns)
     changes_path, changed = stage_at(changed, "fact-upsert-changes")
-    touched = changed.select(*partition_by).distinct()
+    touched = changed.select(*[F.col(c).alias(f"_t_{c}") for c in partition_by]).distinct()
+    same_partition = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in partition_by]
     # A few rows, one per touched partition.
-    rewrite = merge_latest(current.join(F.broadcast(touched), list(partition_by), "left_semi").unionByName(changed), keys)
-    rewrite_path, staged = stage_at(rewrite, "fact-upsert-partitions")
-    replace_partitions(staged, target, partition_by)
+    rewrite = merge_latest(current.join(F.broadcast(touched), same_partition, "left_semi").unionByName(changed), keys)
+    rewrite_path, _ = stage_at(rewrite, "fact-upsert-partitions")
+    replace_from_stage(spark, rewrite_path, target, partition_by)
     remove_folder(spark, rewrite_path)
     if keep_changes:
         return changed

@@ -37,11 +37,11 @@ def complete_file_values(facts: DataFrame) -> DataFrame:
 
 
 def cutpoint_sets(
-    facts: DataFrame, k: int = breaks.DEFAULT_CLASSES, *, exact_max: int | None = None, force_bins: bool = False
+    facts: DataFrame, k: int = breaks.DEFAULT_CLASSES, *, force_bins: bool = False
 ) -> DataFrame:
     """k natural-break classes of every numeric measure of every project and file."""
     values = complete_file_values(facts)
-    out = breaks.natural_breaks(values, SET_KEYS, k, exact_max=exact_max, force_bins=force_bins)
+    out = breaks.natural_breaks(values, SET_KEYS, k, force_bins=force_bins)
     return out.withColumn("set_name", breaks.set_name("project", "measure"))
 
 

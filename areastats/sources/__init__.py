@@ -1,8 +1,10 @@
 """Readers and writers."""
 
 from areastats.sources.sinks import (
+    finish_replacement,
     read_table,
     remove_folder,
+    replace_from_stage,
     replace_partitions,
     run_writes,
     stage,
@@ -15,9 +17,11 @@ from areastats.sources.tables import Tables, column_inventory, fits_broadcast, w
 __all__ = [
     "Tables",
     "column_inventory",
+    "finish_replacement",
     "fits_broadcast",
     "read_table",
     "remove_folder",
+    "replace_from_stage",
     "replace_partitions",
     "run_writes",
     "stage",

@@ -7,6 +7,8 @@ the executors in parallel and never passes through the driver.
 * ``replace_partitions`` replaces only the partitions present in the new rows
   (dynamic partition overwrite): reloading one year leaves the other years'
   rows as they are, and writing the same rows again changes nothing.
+* ``replace_from_stage`` does the same with a staged table and notes it beside
+  the target, so ``finish_replacement`` can complete it after a stop part-way.
 * ``stage`` writes an intermediate result to a fresh folder under the
   cluster's checkpoint folder and reads it back. It cuts the lineage, so a
   lost executor recomputes from the staged files, and lets a job read and then
@@ -29,6 +31,8 @@ from areastats.sources.tables import work_dir
 
 # Files per partition value of a partitioned write; see ``cluster_for_write``.
 FILES_PER_PARTITION = 64
+# Folder of the note of an unfinished replacement; readers of a table skip names that start with "_".
+REPLACEMENT = "_replacement"
 
 
 def cluster_for_write(df: DataFrame, partition_by: Sequence[str], files: int | None = FILES_PER_PARTITION) -> DataFrame:
@@ -71,6 +75,25 @@ def replace_partitions(
     )
 
 
+def replace_from_stage(spark: SparkSession, staged: str, path: str, partition_by: Sequence[str]) -> None:
+    """Replace partitions of ``path`` by the table in the folder ``staged``, noting the folder until it is done.
+
+    Spark deletes the old partitions before it moves the new ones in. After a stop
+    between the two, ``finish_replacement`` writes them from ``staged`` again.
+    """
+    note = spark.createDataFrame([(staged,)], "staged string")
+    write_table(note, f"{path}/{REPLACEMENT}")
+    replace_partitions(spark.read.parquet(staged), path, partition_by)
+    write_table(note.limit(0), f"{path}/{REPLACEMENT}")
+
+
+def finish_replacement(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Complete the replacement that a stopped job left unfinished at ``path``, if any."""
+    note = read_table(spark, f"{path}/{REPLACEMENT}")
+    for row in note.collect() if note is not None else []:
+        replace_from_stage(spark, row["staged"], path, partition_by)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:

@@ -80,6 +80,14 @@ def test_binned_path_is_flagged_and_close(spark):
         assert a["hi"] == pytest.approx(e["hi"], rel=0.01)
 
 
+def test_close_values_get_binned_classes(spark):
+    df = spark.createDataFrame(
+        [("close", 100_000.0 + i) for i in range(60)] + [("few", 1e9 + i) for i in range(11)], "g string, value double"
+    )
+    out = breaks.natural_breaks(df, ["g"], force_bins=True)
+    assert {r["g"]: r["count"] for r in out.groupBy("g").count().collect()} == {"close": 11, "few": 11}
+
+
 def test_classify_uses_open_ends(spark):
     cut = spark.createDataFrame(
         [("m", 1, None, 3.0), ("m", 2, 3.0, 12.0), ("m", 3, 12.0, None)], "g string, class_no int, lo double, hi double"

@@ -151,6 +151,32 @@ def test_upsert_applies_only_newer_rows(spark, tmp_path):
     assert got == {("F_a.csv", "01"): 10, ("F_a.csv", "02"): 2, ("F_b.csv", "01"): 3}
 
 
+def test_upsert_recovers_partitions_lost_in_a_stop(spark, tmp_path, monkeypatch):
+    import shutil
+
+    from areastats.operators.facts import upsert_latest
+    from areastats.sources import sinks
+
+    def delivery(*rows):
+        columns = "project string, source_file string, delivered_at string, geo string, sumlev string, pad_v1 bigint"
+        return spark.createDataFrame([("P", file, day, geo, None, v) for file, day, geo, v in rows], columns)
+
+    def stop_part_way(staged, path, partition_by):
+        shutil.rmtree(f"{path}/project=P/source_file=a.csv")
+        raise KeyboardInterrupt
+
+    target = str(tmp_path / "facts")
+    upsert_latest(delivery(("a.csv", "2020", "01", 1), ("a.csv", "2020", "02", 2), (None, "2020", "01", 3), (None, "2020", "02", 4)), target)
+    update = delivery(("a.csv", "2021", "01", 10), (None, "2021", "01", 30))
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "replace_partitions", stop_part_way)
+        with pytest.raises(KeyboardInterrupt):
+            upsert_latest(update, target)
+    upsert_latest(update, target)
+    got = {(r["source_file"], r["geo"]): r["pad_v1"] for r in spark.read.parquet(target).collect()}
+    assert got == {("a.csv", "01"): 10, ("a.csv", "02"): 2, (None, "01"): 30, (None, "02"): 4}
+
+
 def test_quarantine_is_written_with_all_columns(spark, small, tmp_path):
     got = load_jobs.write_quarantine(spark, small, str(tmp_path / "q"))
     facts = spark.read.parquet(f"{small}/area_facts.parquet")
