@@ -151,7 +151,8 @@ def train(docs: DataFrame, labels: DataFrame, use: Column | None = None, rows: i
     if any(part.select("label").distinct().count() < 2 for part in (for_trees, for_curve)):
         return model
     model.trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, minInstancesPerNode=5, seed=1).fit(for_trees)
-    model.curve = IsotonicRegression(featuresCol="margin").fit(model.margins(for_curve).select("label", "margin"))
+    points = model.margins(for_curve).groupBy("margin").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("rows"))
+    model.curve = IsotonicRegression(featuresCol="margin", weightCol="rows").fit(points)
     return model
 
 
