@@ -233,7 +233,8 @@ def measure_rules(
 
     The rule is the ``aggregation_str`` of the project's own ORG variable
     carrying the measure (the first by table and order), else of the
-    template survey's. ``overrides`` maps a measure, or a ``(project,
+    template survey's. A variable with a null rule has none of its own: yearly
+    catalogs leave attributes empty that the template fills. ``overrides`` maps a measure, or a ``(project,
     measure)`` pair, to rule text and wins over the catalog. ``projects`` has
     a ``project`` column; ``measures`` are column names (schema, not data).
     """

@@ -23,51 +23,37 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from areastats.sources.tables import work_dir
 
 
-# Files per partition value of a partitioned write; see ``cluster_for_write``.
-FILES_PER_PARTITION = 64
 # Folder of the note of an unfinished replacement; readers of a table skip names that start with "_".
 REPLACEMENT = "_replacement"
 
 
-def cluster_for_write(df: DataFrame, partition_by: Sequence[str], files: int | None = FILES_PER_PARTITION) -> DataFrame:
-    """Group rows so each partition value is written as at most ``files`` files.
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by partition value, in tasks and so files of about the session's advisory partition size.
 
-    Without this, every task of a wide plan writes one file into every
-    partition value it holds: thousands of tasks times hundreds of values
-    make millions of small files. Rows are shuffled by the partition columns
-    plus a hash bucket of the whole row, so a large partition still spreads
-    over ``files`` tasks and a one-row partition is one file.
+    Without this, every task of a wide plan writes one file into every partition
+    value it holds: thousands of tasks times hundreds of values make millions of
+    small files. Adaptive execution splits a large partition value over as many
+    tasks as its size asks for.
     """
-    if not partition_by or not files:
-        return df
-    hashable = [f.name for f in df.schema.fields if not isinstance(f.dataType, MapType)]
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in hashable]), F.lit(files))
-    return df.repartition(*[F.col(c) for c in partition_by], bucket)
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def write_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
-    files_per_partition: int | None = FILES_PER_PARTITION,
-) -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
     """Write ``df`` to ``path``, replacing whatever table was there."""
-    w = cluster_for_write(df, partition_by, files_per_partition).write.mode("overwrite").format(fmt)
+    w = cluster_for_write(df, partition_by).write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
 
 
-def replace_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], files_per_partition: int | None = FILES_PER_PARTITION
-) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; keep all others."""
     (
-        cluster_for_write(df, partition_by, files_per_partition)
+        cluster_for_write(df, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

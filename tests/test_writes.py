@@ -213,14 +213,20 @@ def test_inventory_lists_exactly_the_written_tables(spark, small, tmp_path):
     assert table_rows(written.select(*cols)) == table_rows(listed.select(*cols))
 
 
-def test_partitioned_writes_are_few_files_per_partition(spark, tmp_path):
+def test_partitioned_writes_size_files_from_the_data(spark, tmp_path):
     import os
 
     from areastats.sources import write_table
 
-    df = spark.range(0, 4000, numPartitions=40).select((F.col("id") % 3).alias("part"), F.col("id"))
-    write_table(df, str(tmp_path / "t"), ["part"], files_per_partition=4)
-    for part in ("part=0", "part=1", "part=2"):
-        files = [f for f in os.listdir(tmp_path / "t" / part) if f.endswith(".parquet")]
-        assert 1 <= len(files) <= 4
-    assert spark.read.parquet(str(tmp_path / "t")).count() == 4000
+    # One partition value holds nearly all rows, the others one row for each task.
+    part = F.when(F.col("id") % 1000 < 2, F.col("id") % 1000).otherwise(9)
+    df = spark.range(0, 400_000, numPartitions=100).select(part.alias("part"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "200k")
+    try:
+        write_table(df, str(tmp_path / "t"), ["part"])
+    finally:
+        spark.conf.unset(size)
+    files = {p: len([f for f in os.listdir(tmp_path / "t" / f"part={p}") if f.endswith(".parquet")]) for p in (0, 1, 9)}
+    assert files[0] <= 4 and files[1] <= 4 and files[9] > 64
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 400_000
