@@ -29,10 +29,15 @@ import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+# Fact files are parsed in Python workers; ship this module's code with the job so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GEO_COLUMNS = ("Geo", "SUMLEV")
 _MEASURE = re.compile(r"^[A-Za-z0-9]+_V(\d+)$")
 
