@@ -29,7 +29,7 @@ COMMON_GROUPS = r"(?i)(tion|ment|ing|ion|the|and|ent|est|ung|ein|sch|ich|der|que
 # Forms that issuers document, for labelling findings without a reviewer.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|ASIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{24,})$"
 
-TRAINING_TEXTS = 20_000  # texts searched for labelled findings, chosen by a hash when there are more
+TRAINING_FINDINGS = 100_000  # findings of each label that a forest learns from, about; more are drawn from at random
 TREES, DEPTH = 10, 4
 
 
@@ -73,16 +73,22 @@ def label_findings(found: DataFrame) -> DataFrame:
     return found.withColumn("label", known.cast("double"))
 
 
-def train(labelled: DataFrame) -> Callable[[Column], Column] | None:
+def train(labelled: DataFrame, per_label: int = TRAINING_FINDINGS) -> Callable[[Column], Column]:
     """A function from a finding's array of features to the chance that it is a secret, both as columns.
 
-    ``labelled``: ``value, before, after, label`` (0 or 1). None if only one label occurs.
+    ``labelled``: ``value, before, after, label`` (0 or 1). Of a label with more
+    than ``per_label`` findings about that many are drawn, and they weigh as much
+    as all. If only one label occurs, every finding gets it; without findings, 0.
     """
     features = F.array(*finding_features(F.col("value"), F.col("before"), F.col("after")))
     rows = stage(labelled.select("label", features.alias("features")), "secret-findings")
-    if rows.select("label").distinct().count() < 2:
-        return None
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(rows.withColumn("features", array_to_vector("features")))
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        only = max(counts, default=0.0)
+        return lambda f: F.lit(only)
+    share = F.when(F.col("label") == 1, min(1.0, per_label / counts[1.0])).otherwise(min(1.0, per_label / counts[0.0]))
+    drawn = rows.where(F.rand(1) < share).select("label", array_to_vector("features").alias("features"), (1 / share).alias("weight"))
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1, weightCol="weight").fit(drawn)
     return lambda f: sum(_chance(tree._call_java("rootNode"), f) for tree in forest.trees) / len(forest.trees)
 
 
@@ -96,10 +102,9 @@ def _chance(node, features: Column) -> Column:
     return F.when(goes_left, _chance(node.leftChild(), features)).otherwise(_chance(node.rightChild(), features))
 
 
-def train_on_texts(docs: DataFrame, texts: int = TRAINING_TEXTS) -> Callable[[Column], Column] | None:
-    """A forest from the findings in about ``texts`` of the documents, labelled by documented forms."""
-    limit = int(min(1.0, texts / max(docs.count(), 1)) * 1_000_000)
-    return train(label_findings(findings(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit))))
+def train_on_texts(docs: DataFrame, per_label: int = TRAINING_FINDINGS) -> Callable[[Column], Column]:
+    """A forest from the findings in all documents, labelled by documented forms; ``per_label`` as in ``train``."""
+    return train(label_findings(findings(docs)), per_label)
 
 
 def scan(docs: DataFrame, chance: Callable[[Column], Column] | None, threshold: float = 0.5) -> DataFrame:
@@ -108,7 +113,7 @@ def scan(docs: DataFrame, chance: Callable[[Column], Column] | None, threshold:
     ``secrets``: start (from 0, in characters), length and chance of each
     candidate judged a secret. ``redacted``: the text with each secret replaced by
     ``[secret]``. Null texts stay null and hold nothing. ``chance``: what ``train``
-    gave; None keeps every candidate.
+    gave; None takes every candidate for a secret.
     """
     values, parts = _parts(F.col("text"))
     judge = chance or (lambda features: F.lit(1.0))
