@@ -1,9 +1,10 @@
 """Secrets in texts: candidates by form, false positives removed by a random forest.
 
-Every run of 16 or more letters, digits and ``_ - + /`` with a digit in it is a
-candidate. A forest judges it by length, changes between kinds of characters,
-how much of it common letter groups cover, signs of a path and the words around
-it. Trained forests become plain column expressions, so a scan is one pass over
+Candidates are values that a key name assigns (``password = "..."``), of any
+length; keys in a form that issuers document; and every run of 16 or more
+letters, digits and ``_ - + /`` with a digit in it. A forest judges them by
+length, changes between kinds of characters, how much common letter groups
+cover, signs of a path and the words around them. Trained forests become plain column expressions, so a scan is one pass over
 the texts without a shuffle.
 """
 
@@ -19,15 +20,32 @@ from pyspark.sql import functions as F
 from areastats.sources.sinks import stage
 from areastats.sources.tables import Tables
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"
-CONTEXT = 24  # characters kept on each side
+CONTEXT = 48  # characters kept on each side
 
-KEY_NAMES = r"(?i)(pass(word|wd|phrase)?|secret|token|api.?key|access.?key|private.?key|auth|bearer|credentials?)\W{0,5}$"
+PASSWORD = r"(?<!com|by|sur|tres)pass(?:word|wd|phrase)?"
+OTHER_KEY = r"(?:secret|token|api.?key|access.?key|private.?key|auth|bearer|credentials?)"
+ASSIGNS = r"""["'\]]{0,2}[ \t]{0,16}(?:=>|:=|[=:])[ \t]{0,16}"""
+KEY_NAMES = rf"""(?i)(?:{PASSWORD}|{OTHER_KEY})(?:\W{{0,5}}|{ASSIGNS}["']?)$"""
 # Letter groups frequent in English, German, French and Spanish words.
 COMMON_GROUPS = r"(?i)(tion|ment|ing|ion|the|and|ent|est|ung|ein|sch|ich|der|que|ado|les|con|er|en|es|an|on|re|in|th|te|ti|st|de|la)"
 
-# Forms that issuers document, for labelling findings without a reviewer.
-ISSUED = r"^(AKIA[0-9A-Z]{16}|ASIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{24,})$"
+# Forms that issuers document; they also label findings without a reviewer.
+ISSUED_KEY = r"(?:AKIA[0-9A-Z]{16}|ASIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{24,})"
+ISSUED = f"^{ISSUED_KEY}$"
+
+# In quotes, a password may hold blanks and other keys may not. Without quotes, a value ends at a blank or quote and
+# leaves closing punctuation; a plain word after "secret: " is prose. The short look-behinds spare most places the long ones.
+QUOTED = (
+    rf"""(?<=["'])(?:(?<=(?i:{PASSWORD}){ASSIGNS}(["']))(?:(?!\1)[^\\\r\n]|\\.)++(?=\1)"""
+    rf"""|(?<=(?i:{OTHER_KEY}){ASSIGNS}(["']))(?:(?!\2)[^\\\s]|\\\S)++(?=\2))"""
+)
+BARE = (
+    rf"""(?<=[=:>"' \t])(?=[^\s"'])(?<=[=:>][ \t]{{0,16}}["']?)(?<=(?i:{PASSWORD}|{OTHER_KEY}){ASSIGNS}["']?)"""
+    rf"""(?!(?<=(?i:{OTHER_KEY}):[ \t]{{1,16}}["']?)\p{{L}}++[.,;:!?)]*+(?:["'\s]|$))[^\s"']*[^\s"'.,;:)\]}}>]"""
+)
+RUN_START, RUN_END = "(?<![A-Za-z0-9_+/-])", "(?![A-Za-z0-9_+/-])"
+RUN = r"(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"
+CANDIDATE = f"{QUOTED}|{BARE}|{RUN_START}(?:{ISSUED_KEY}{RUN_END}|{RUN})"
 
 TRAINING_FINDINGS = 100_000  # findings of each label that a forest learns from, about; more are drawn from at random
 TREES, DEPTH = 10, 4
@@ -69,7 +87,7 @@ def findings(docs: DataFrame) -> DataFrame:
 
 def label_findings(found: DataFrame) -> DataFrame:
     """``found`` with ``label`` 1 where the form is one that issuers document, or a key name assigns the value."""
-    known = F.rlike("value", F.lit(ISSUED)) | (F.rlike("before", F.lit(KEY_NAMES)) & F.rlike("before", F.lit("[=:]")))
+    known = F.rlike("value", F.lit(ISSUED)) | (F.rlike("before", F.lit(KEY_NAMES)) & F.rlike("before", F.lit(f"(?s)[=:].{{0,23}}$|{ASSIGNS}[\"']?$")))
     return found.withColumn("label", known.cast("double"))
 
 
