@@ -49,17 +49,19 @@ def source_targets(sizes: DataFrame, max_epochs: int = 3, weights: tuple[int, ..
     return rows.select("source", "source_size", F.least("limit", F.col("level") * F.col("weight")).alias("target"))
 
 
-def mix(docs: DataFrame, max_epochs: int = 3, seed: int = 1) -> DataFrame:
-    """``doc_id, size, source_size, target, times, taken`` for every document.
+def mix(docs: DataFrame, max_epochs: int = 3, seed: int = 1, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, size, source_size, target, times, taken`` for every document, and its columns named in ``carried``.
 
     ``times``: how often the mix takes the document; ``taken``: its words, repeats counted. The last document taken by sampling is the one
     at which the source's total comes nearest to its target. Null texts have size
-    0; a null source is a source of its own. Equal inputs give equal results.
+    0; a null source is a source of its own; without a doc_id, the text decides the
+    draw. Equal inputs give equal results.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    chance = (F.xxhash64(F.lit(seed), "doc_id").bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
-    sized = docs.select("doc_id", "source", size.alias("size"), "text").select(
-        "doc_id", "source", "size", (-F.log(chance) / quality(F.col("text"), F.col("size"))).alias("key")
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    chance = (draw.bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
+    sized = docs.select("doc_id", "source", size.alias("size"), "text", *carried).select(
+        "doc_id", "source", "size", *carried, (-F.log(chance) / quality(F.col("text"), F.col("size"))).alias("key")
     )
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     ordered = stage(running_total(sized, "size", name, ["key", "doc_id"], "before"), "mix-order")
@@ -69,7 +71,7 @@ def mix(docs: DataFrame, max_epochs: int = 3, seed: int = 1) -> DataFrame:
     left = F.col("target") - epochs * F.col("source_size")
     sampled = (F.col("before") + F.col("size") / 2 <= left).cast("long")
     rows = rows.withColumn("times", epochs + sampled)
-    return rows.select("doc_id", "size", "source_size", "target", "times", (F.col("size") * F.col("times")).alias("taken"))
+    return rows.select("doc_id", "size", "source_size", "target", "times", (F.col("size") * F.col("times")).alias("taken"), *carried)
 
 
 def mix_document_table(spark: SparkSession, folder: str) -> DataFrame:

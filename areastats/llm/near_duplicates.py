@@ -109,13 +109,8 @@ def similar_pairs(signatures: np.ndarray, sets: list[np.ndarray], a: np.ndarray,
 
 def _linked(rows: pd.DataFrame, band: int, across: bool, threshold: float, tolerance: float) -> pd.DataFrame:
     """Links of the texts in one bucket block, or between its two blocks."""
-    if not rows["text_id"].is_unique:  # the table holds rows more than once; ``copies`` counts them
-        rows = rows.drop_duplicates(["text_id", "grams"])
     n = len(rows)
     a, b = np.triu_indices(n, 1)
-    if len(rows["text_id"].unique()) < n:
-        others = rows["text_id"].to_numpy()[a] != rows["text_id"].to_numpy()[b]
-        a, b = a[others], b[others]
     if across:
         side = rows["side"].to_numpy()
         apart = side[a] != side[b]
@@ -126,24 +121,26 @@ def _linked(rows: pd.DataFrame, band: int, across: bool, threshold: float, toler
     keys = np.stack(rows["keys"].to_numpy())
     first = ((keys[a] == keys[b]) & (keys[a] != 0)).argmax(axis=1) == band
     a, b = a[first], b[first]
-    ids, copies = rows["text_id"].to_numpy(), rows["copies"].to_numpy()
+    ids, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     links = np.bincount(a, copies[b], n) + np.bincount(b, copies[a], n)
     root, before = ids.copy(), None
     while before is None or (root != before).any():
         before = root.copy()
         np.minimum.at(root, a, before[b])
         np.minimum.at(root, b, before[a])
-    return pd.DataFrame({"text_id": ids, "root": root, "links": links.astype(np.int64)})[links > 0]
+    return pd.DataFrame({"node": ids, "root": root, "links": links.astype(np.int64)})[links > 0]
 
 
 def join_similar(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
-    """``doc_id, class_id, text_id, n_links`` for every document.
+    """``doc_id, class_id, text_id, n_links, first`` for every row, and the row itself as the struct ``row``.
 
     ``n_links``: other documents with similarity ``threshold`` or more, copies
     included. ``class_id``: the smallest doc_id among all documents connected by
-    such links; ``text_id``: the smallest among those with the same n-grams. A
-    text without words (null, empty, blank) is linked to nothing. A repeated row
-    counts as a copy; different texts under one doc_id share their class and links.
+    such links; ``text_id``: the smallest among those with the same n-grams; both
+    are null if none of them has a doc_id. ``first``: true for one row of each
+    class, with the smallest doc_id. A text without words (null, empty, blank) is
+    linked to nothing. A repeated row counts as a copy. Rows are told apart by a
+    number of their own, so doc_id may be null or stand for several texts.
     """
 
     @F.pandas_udf("content: binary, bands: array<long>")
@@ -158,23 +155,28 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float
             out.append((xxh3_64_intdigest(grams.tobytes()).to_bytes(8) + grams[:1].tobytes(), [xxh3_64_intdigest(v.tobytes(), i) >> 1 for i, v in enumerate(values)]))
         return pd.DataFrame(out, columns=["content", "bands"])
 
-    signed = docs.select("doc_id", banded("text").alias("s"))
-    own = F.concat(F.lit("id "), F.col("doc_id").cast("string")).cast("binary")
-    signed = stage(signed.select("doc_id", F.coalesce("s.content", own).alias("content"), "s.bands"), "signed")
-    texts = stage(signed.groupBy("content").agg(
-        F.min("doc_id").alias("text_id"), F.count("*").alias("copies"), F.min_by("bands", "doc_id").alias("bands")
-    ), "texts")
+    signed = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.struct("*").alias("row"), banded("text").alias("s"))
+    own = F.concat(F.lit("row "), F.col("row_id").cast("string")).cast("binary")
+    signed = stage(signed.select("row_id", "doc_id", "row", F.coalesce("s.content", own).alias("content"), "s.bands"), "signed")
+    head = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")).alias("head")
+    texts = signed.groupBy("content").agg(head, F.count("*").alias("copies"), F.min_by("bands", "row_id").alias("bands"))
+    # Nodes are numbered in the order of their doc_id, so the smallest node of a class has its smallest doc_id.
+    order = ["head.no_id", "head.doc_id", "head.row_id"]
+    texts = texts.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        F.monotonically_increasing_id().alias("node"), "content", F.col("head.doc_id").alias("text_id"), F.col("head.row_id").alias("head"), "copies", "bands"
+    )
+    texts = stage(texts, "texts")
 
     # Buckets with the same members are one bucket: near copies share most of their bands.
-    placed = texts.select("text_id", F.posexplode("bands").alias("band", "key"))
-    members = placed.groupBy("band", "key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("text_id")).alias("who")).where("members > 1")
+    placed = texts.select("node", F.posexplode("bands").alias("band", "key"))
+    members = placed.groupBy("band", "key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who")).where("members > 1")
     buckets = stage(members.groupBy("members", "who").agg(F.min(F.struct("band", "key")).alias("b")).select("b.*", "members"), "buckets")
-    own_buckets = placed.join(buckets, ["band", "key"]).groupBy("text_id").agg(F.collect_list(F.struct("band", "key", "members")).alias("buckets"))
+    own_buckets = placed.join(buckets, ["band", "key"]).groupBy("node").agg(F.collect_list(F.struct("band", "key", "members")).alias("buckets"))
     blocks = F.ceil(F.col("members") / BLOCK)
     groups = -(-(buckets.agg(F.sum(F.col("members") * blocks)).first()[0] or 1) // ROWS_PER_GROUP)
 
-    asked = own_buckets.join(texts.select("text_id", "copies"), "text_id")
-    whole = asked.join(docs.select(F.col("doc_id").alias("text_id"), "text"), "text_id")
+    asked = own_buckets.join(texts.select("node", "head", "copies"), "node")
+    whole = asked.join(signed.select(F.col("row_id").alias("head"), F.col("row.text").alias("text")), "head")
 
     @F.pandas_udf("signature: binary, grams: binary")
     def signed_again(texts: pd.Series) -> pd.DataFrame:
@@ -183,8 +185,8 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float
 
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.coalesce(
         F.get(F.filter("buckets", lambda b: b["band"] == i), F.lit(0))["key"], F.lit(0)))
-    sent = whole.select("text_id", "copies", keys.alias("keys"), signed_again("text").alias("s"), F.explode("buckets").alias("bucket"))
-    sent = sent.select("text_id", "copies", "keys", "s.*", "bucket.*").withColumn("side", F.pmod(F.xxhash64("text_id"), blocks))
+    sent = whole.select("node", "copies", keys.alias("keys"), signed_again("text").alias("s"), F.explode("buckets").alias("bucket"))
+    sent = sent.select("node", "copies", "keys", "s.*", "bucket.*").withColumn("side", F.pmod(F.xxhash64("node"), blocks))
     sent = sent.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     sent = sent.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")}).drop("other")
     sent = sent.withColumn("group", F.pmod(F.xxhash64("band", "key", "low", "high"), F.lit(groups)))
@@ -194,17 +196,23 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float
             _linked(bucket.reset_index(drop=True), band, low != high, threshold, tolerance)
             for (band, _, low, high), bucket in rows.groupby(["band", "key", "low", "high"], sort=False) if len(bucket) > 1
         ]
-        return pd.concat(out) if out else pd.DataFrame({"text_id": [], "root": [], "links": []})
-
-    found = stage(sent.groupBy("group").applyInPandas(compare, "text_id long, root long, links long"), "links")
-    links = found.groupBy("text_id").agg(F.sum("links").alias("links"))
-    roots = components(found.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
-    classes = texts.join(links, "text_id", "left").join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
-    return signed.select("doc_id", "content").join(classes, "content").select(
-        "doc_id", F.coalesce("root", "text_id").alias("class_id"), "text_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+        return pd.concat(out) if out else pd.DataFrame({"node": [], "root": [], "links": []})
+
+    found = stage(sent.groupBy("group").applyInPandas(compare, "node long, root long, links long"), "links")
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    roots = roots.join(texts.select(F.col("node").alias("root"), F.col("text_id").alias("class_id")), "root")
+    classes = texts.drop("bands").join(links, "node", "left").join(roots, "node", "left")
+    return signed.select("row_id", "doc_id", "row", "content").join(classes, "content").select(
+        "doc_id",
+        F.coalesce("class_id", "text_id").alias("class_id"),
+        "text_id",
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        ((F.col("row_id") == F.col("head")) & (F.coalesce("root", "node") == F.col("node"))).alias("first"),
+        "row",
     )
 
 
 def join_document_table(spark: SparkSession, folder: str) -> DataFrame:
     """The similarity join of the ``documents`` table at five words and 0.8."""
-    return join_similar(Tables(spark, folder)["documents"])
+    return join_similar(Tables(spark, folder)["documents"]).select("doc_id", "class_id", "text_id", "n_links")

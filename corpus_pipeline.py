@@ -26,8 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    kept = near_duplicates.join_similar(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return near_duplicates.join_similar(docs).where("first").select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +38,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    times = mixing.mix(docs).where("times > 0").groupBy("doc_id").agg(F.max("times").alias("_times"))
-    return docs.join(times, "doc_id").withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).drop("_times")
+    # Rows are told apart by a written number: doc_id may be null or stand for several texts.
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    times = mixing.mix(rows, carried=("_row",)).where("times > 0").select("_row", F.col("times").cast("int").alias("_times"))
+    return rows.join(times, "_row").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).drop("_row", "_times")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
