@@ -58,7 +58,8 @@ def count_words(docs: DataFrame, alter: Callable[[int | None, list[bytes]], list
                 if len(counts) >= WORDS_HELD:
                     yield rows()
                     counts.clear()
-        yield rows()
+        if counts:
+            yield rows()
 
     return docs.select("doc_id", "text").mapInPandas(count, "word string, n long")
 
