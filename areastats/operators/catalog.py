@@ -265,10 +265,12 @@ def inherit_tables(tables: DataFrame, template: str) -> DataFrame:
     )
 
 
-def year_display_name(template_name: Column, year: Column) -> Column:
-    """The template's display name with its year replaced by ``year``, or the year appended."""
-    has_year = template_name.rlike(r"(19|20)\d\d")
-    return F.when(has_year, F.regexp_replace(template_name, r"(19|20)\d\d", year)).otherwise(
+def year_display_name(template_name: Column, year: Column, template_year: Column) -> Column:
+    """The template's display name with ``year`` for the template's own year, or appended if that does not occur.
+
+    Other years in the name, such as a base year, stay.
+    """
+    return F.when(F.contains(template_name, template_year), F.replace(template_name, template_year, year)).otherwise(
         F.concat_ws(" ", template_name, year)
     )
 
@@ -287,7 +289,7 @@ def inherit_display_names(surveys: DataFrame, template: str) -> DataFrame:
     return surveys.withColumn("_k", F.lit(1)).join(F.broadcast(tpl), "_k", "left").select(
         "survey",
         F.when(F.col("survey") == template, F.col("display_name"))
-        .otherwise(year_display_name(F.col("_tpl"), F.right("survey", F.lit(4))))
+        .otherwise(year_display_name(F.col("_tpl"), F.right("survey", F.lit(4)), F.lit(template[-4:])))
         .alias("display_name"),
     )
 

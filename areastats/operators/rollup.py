@@ -233,8 +233,8 @@ def measure_rules(
 
     The rule is the ``aggregation_str`` of the project's own ORG variable
     carrying the measure (the first by table and order), else of the
-    template survey's. A variable with a null rule has none of its own: yearly
-    catalogs leave attributes empty that the template fills. ``overrides`` maps a measure, or a ``(project,
+    template survey's if the project has no such variable. A null rule stays null: such a
+    measure is not rolled up. ``overrides`` maps a measure, or a ``(project,
     measure)`` pair, to rule text and wins over the catalog. ``projects`` has
     a ``project`` column; ``measures`` are column names (schema, not data).
     """
@@ -242,11 +242,11 @@ def measure_rules(
     first = org.groupBy("survey", "measure").agg(
         F.min(F.struct("table_name", "ord", "aggregation_str"))["aggregation_str"].alias("_rule")
     )
-    own = first.withColumnRenamed("survey", "project")
+    own = first.withColumnRenamed("survey", "project").withColumn("_own", F.lit(True))
     tpl = first.filter(F.col("survey") == template).select("measure", F.col("_rule").alias("_tpl"))
     grid = projects.select("project").distinct().withColumn("measure", F.explode(F.array(*[F.lit(m) for m in measures])))
     rules = grid.join(own, ["project", "measure"], "left").join(tpl, "measure", "left")
-    rule = F.coalesce(F.col("_rule"), F.col("_tpl"))
+    rule = F.when(F.col("_own"), F.col("_rule")).otherwise(F.col("_tpl"))
     overrides = overrides or {}
     if overrides:
         spark = variables.sparkSession

@@ -517,7 +517,7 @@ named AS (SELECT ids.survey, f.survey IS NOT NULL AS has_row, coalesce(f.project
 tpl AS (SELECT max(name) AS name FROM named WHERE survey = '{TEMPLATE_SURVEY}')
 SELECT n.survey,
        CASE WHEN n.has_row OR n.survey = '{TEMPLATE_SURVEY}' THEN n.name
-            WHEN regexp_matches(tpl.name, '(19|20)\\d\\d') THEN regexp_replace(tpl.name, '(19|20)\\d\\d', right(n.survey, 4), 'g')
+            WHEN contains(tpl.name, '{TEMPLATE_SURVEY[-4:]}') THEN replace(tpl.name, '{TEMPLATE_SURVEY[-4:]}', right(n.survey, 4))
             ELSE concat_ws(' ', tpl.name, right(n.survey, 4)) END AS display_name
 FROM named n, tpl
 """

@@ -373,7 +373,7 @@ own AS (SELECT survey, measure, aggregation_str FROM
         (SELECT *, row_number() OVER (PARTITION BY survey, measure ORDER BY table_name, ord) AS rn FROM vm WHERE dataset = 'ORG')
         WHERE rn = 1),
 projects AS (SELECT DISTINCT project FROM geo_levels),
-rules AS (SELECT p.project, m.measure, coalesce(o.aggregation_str, t.aggregation_str) AS rule
+rules AS (SELECT p.project, m.measure, CASE WHEN o.survey IS NOT NULL THEN o.aggregation_str ELSE t.aggregation_str END AS rule
           FROM projects p, (SELECT unnest([{", ".join(f"'{m}'" for m in _NUMERIC)}]) AS measure) m
           LEFT JOIN own o ON o.survey = p.project AND o.measure = m.measure
           LEFT JOIN own t ON t.survey = '{TEMPLATE_SURVEY}' AND t.measure = m.measure),

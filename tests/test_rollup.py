@@ -121,7 +121,7 @@ def test_derived_median_equals_the_income_median_rollup(spark, folder):
         assert (a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k]), k
 
 
-def test_null_rule_takes_the_template_rule(spark):
+def test_only_missing_variables_take_the_template_rule(spark):
     rows = [("PAD2018", "Add"), ("PAD2019", None), ("PAD2020", "None")]
     variables = spark.createDataFrame(
         [(s, "ORG", f"{s}_001", 1, f"{s}_001_PAD_V1", f"guid-{s}", rule) for s, rule in rows],
@@ -129,4 +129,4 @@ def test_null_rule_takes_the_template_rule(spark):
     )
     projects = spark.createDataFrame([(s,) for s, _ in rows] + [("PAD2015",)], "project string")
     got = rollup.measure_rules(variables, projects, ["pad_v1"], "PAD2018")
-    assert {r["project"]: r["rule"] for r in got.collect()} == {"PAD2018": "Add", "PAD2019": "Add", "PAD2020": "None", "PAD2015": "Add"}
+    assert {r["project"]: r["rule"] for r in got.collect()} == {"PAD2018": "Add", "PAD2019": None, "PAD2020": "None", "PAD2015": "Add"}
