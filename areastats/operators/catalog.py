@@ -381,6 +381,10 @@ def relabel_tables(tables: DataFrame, sheet: DataFrame) -> DataFrame:
     ).drop("_new_title", "_cmap")
 
 
+def _copy_guid(target: Column, name: Column) -> Column:
+    return stable_guid(F.lit("variable"), target, name)
+
+
 def copy_derived(
     variables: DataFrame, source_survey: str, targets: list[str], dataset: str = "SE"
 ) -> tuple[DataFrame, DataFrame]:
@@ -405,9 +409,13 @@ def copy_derived(
     fj = fields.join(owners, "_field", "left").withColumn(
         "_want", F.when(F.col("_pos") > 0, swap_survey("_oname", "_osurvey", F.col("_target")))
     )
-    tgt_vars = variables.select(
+    # The copies replace the targets' derived variables, so operands among them bind to the copies.
+    copy_name = swap_survey("name", "survey", F.col("_target"))
+    new_vars = copies.select("_target", copy_name.alias("_want"), _copy_guid(F.col("_target"), copy_name).alias("_new_guid"))
+    kept_vars = variables.filter((F.col("dataset") != dataset) | ~F.col("survey").isin(targets))
+    tgt_vars = kept_vars.select(
         F.col("survey").alias("_target"), F.col("name").alias("_want"), F.col("guid").alias("_new_guid")
-    )
+    ).union(new_vars)
     resolved = fj.join(tgt_vars, ["_target", "_want"], "left")
     is_operand = (F.col("_pos") > 0) & F.col("_osurvey").isNotNull()
     resolved = resolved.withColumn(
@@ -432,7 +440,9 @@ def copy_derived(
         elif c == "table_name":
             cols.append(new_table.alias("table_name"))
         elif c == "guid":
-            cols.append(stable_guid(F.lit("variable"), F.col("_target"), new_name).alias("guid"))
+            cols.append(_copy_guid(F.col("_target"), new_name).alias("guid"))
+        elif c == "formula":
+            cols.append(F.replace("formula", F.col("survey"), F.col("_target")).alias(c))
         elif c == "aggregation_str":
             cols.append(F.when(F.col("aggregation_str").isNull(), F.lit(None)).otherwise(F.col("_rule")).alias(c))
         else:
