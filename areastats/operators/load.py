@@ -98,12 +98,12 @@ def covered_by_file(areas: DataFrame, labels: DataFrame) -> DataFrame:
     return areas.join(F.broadcast(lab), ["project", "type"])
 
 
-def _match(cov: DataFrame, fct: DataFrame, cov_fips: str = "fips") -> Column:
+def _match(cov: DataFrame, fct: DataFrame) -> Column:
     """Fact rows match covered areas on (level, code), or code alone without a level."""
     return (
         (cov["project"] == fct["_f_project"])
         & (cov["source_file"] == fct["_f_source_file"])
-        & (cov[cov_fips] == fct["_f_geo"])
+        & (cov["fips"] == fct["_f_geo"])
         & (fct["_f_sumlev"].isNull() | (fct["_f_sumlev"] == cov["sumlev"]))
     )
 
@@ -139,7 +139,13 @@ def conform(
     areas = attach_ancestors(project_areas(gazetteer, levels_df), gazetteer, levels_df, levels, sizes=sizes)
     covered = covered_by_file(areas, labels)
     fct = placeable_facts(_fact_side(facts, measures), gazetteer, gazetteer_rows=sum(sizes.values()))
-    joined = covered.join(fct, _match(covered, fct), "left")
+    # An outer join could not split the facts of one code over tasks; an inner one can. The
+    # areas without facts are found apart, from each code's distinct keys.
+    keys = fct.select("_f_project", "_f_source_file", "_f_geo", "_f_sumlev").distinct()
+    missing = covered.join(keys, _match(covered, keys), "left_anti")
+    types = {f.name: f.dataType for f in facts.schema.fields}
+    padded = missing.withColumns({m: F.lit(None).cast(types[m]) for m in measures})
+    joined = covered.join(fct, _match(covered, fct)).select(*padded.columns).union(padded)
     suffixes = number_tables(manifest).select(
         "project", F.col("filename").alias("source_file"), "table_suffix"
     )

@@ -114,6 +114,28 @@ def test_a_hot_unknown_code_is_dropped_before_the_shuffle(spark, inputs):
     assert "LeftSemi" in plan and "BroadcastHashJoin" in plan
 
 
+def test_a_hot_valid_code_is_split_over_tasks(spark, inputs, tmp_path):
+    facts, gaz, cov, levels, manifest = inputs
+    # Made-up delivery: most rows are about one area.
+    many = spark.range(200_000).select(F.lit("00010100001").alias("geo"), F.col("id").alias("pad_v1"))
+    rest = facts.drop("geo", "pad_v1").limit(1)
+    many.crossJoin(rest).select(*facts.columns).unionByName(facts).write.parquet(f"{tmp_path}/facts")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = load.conform(spark.read.parquet(f"{tmp_path}/facts"), gaz, cov, levels, collect_levels(levels), manifest)
+        assert len(out.collect()) == 200_008
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_rows_of_a_dataset_without_coverage_are_quarantined(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.001")
     renamed = t["area_facts"].where("project = 'PAD2018'").withColumn("source_file", F.lit("NEW_Tabla1.csv"))
