@@ -45,23 +45,46 @@ BIN_REL_WIDTH = 1e-3
 # Solver (NumPy, one measure)
 
 
-def _prefix(a: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(a) + 1)
-    np.cumsum(a, out=out[1:])
-    return out
-
-
 class _Costs:
-    """Within-class sum of squares of bins i..j from prefix sums of centred moments."""
+    """Within-class sum of squares of bins i..j, without ever subtracting large sums.
+
+    Prefix sums would lose a narrow class beside a very large value. Here, bins are
+    halved again and again, and each half keeps the mean and the sum of squares of every run that
+    starts at its middle. Any range is one run to the left and one to the right of
+    some middle, and the squares of two runs together only add up.
+    """
 
-    def __init__(self, n: np.ndarray, s: np.ndarray, q: np.ndarray):
-        self.pn, self.ps, self.pq = _prefix(n), _prefix(s), _prefix(q)
+    def __init__(self, n: np.ndarray, mean: np.ndarray, squares: np.ndarray):
+        self.squares = squares
+        self.count = np.append(0.0, np.cumsum(n))
+        depth = max(1, int(len(n) - 1).bit_length())
+        padded = np.zeros((3, 1 << depth))
+        padded[:, : len(n)] = n, mean, squares
+        self.runs = np.empty((depth, 2, 1 << depth))
+        for level in range(depth):
+            half = 1 << level
+            blocks = padded.reshape(3, -1, 2, half)
+            runs = self.runs[level].reshape(2, -1, 2, half)
+            runs[:, :, 0] = self._outward(blocks[:, :, 0, ::-1])[:, :, ::-1]
+            runs[:, :, 1] = self._outward(blocks[:, :, 1])
+
+    @staticmethod
+    def _outward(bins: np.ndarray) -> np.ndarray:
+        """Mean and sum of squares of the first 1, 2, 3, ... bins of each row, about the first one's mean."""
+        n, mean, squares = bins
+        off = mean - mean[:, :1]
+        count, total = np.cumsum(n, axis=1), np.cumsum(n * off, axis=1)
+        shift = total / np.maximum(count, 1.0)
+        return np.stack([mean[:, :1] + shift, np.maximum(np.cumsum(squares + n * off * off, axis=1) - total * shift, 0.0)])
 
     def __call__(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        n = self.pn[j + 1] - self.pn[i]
-        s = self.ps[j + 1] - self.ps[i]
-        q = self.pq[j + 1] - self.pq[i]
-        return np.maximum(q - s * s / n, 0.0)
+        level = np.frexp((i ^ j).astype(float))[1] - 1
+        middle = (j >> np.maximum(level, 0)) << np.maximum(level, 0)
+        left, right = self.count[middle] - self.count[i], self.count[j + 1] - self.count[middle]
+        mean_left, squares_left = self.runs[level, 0, i], self.runs[level, 1, i]
+        mean_right, squares_right = self.runs[level, 0, j], self.runs[level, 1, j]
+        apart = (mean_right - mean_left) ** 2 * (left * right / np.maximum(left + right, 1.0))
+        return np.where(i == j, self.squares[j], squares_left + squares_right + apart)
 
 
 def _layer(cost: _Costs, prev: np.ndarray, m: int, j: int) -> np.ndarray:
@@ -95,16 +118,15 @@ def _layer(cost: _Costs, prev: np.ndarray, m: int, j: int) -> np.ndarray:
     return out
 
 
-def solve_breaks(n: np.ndarray, s: np.ndarray, q: np.ndarray, k: int) -> list[int]:
+def solve_breaks(n: np.ndarray, mean: np.ndarray, squares: np.ndarray, k: int) -> list[int]:
     """Last bin index of each of the k optimal classes (bins sorted ascending).
 
-    ``n``, ``s``, ``q`` are each bin's count, sum and sum of squares, centred
-    on a common value. Ties go to the partition with the smaller breaks first.
+    ``squares`` is each bin's own sum of squared deviations from its ``mean``. Ties go to the partition with the smaller breaks first.
     """
     m = len(n)
     if k < 1 or m < k:
         raise ValueError("need at least k bins")
-    cost = _Costs(n, s, q)
+    cost = _Costs(n, mean, squares)
     idx = np.arange(m)
     layers = [None, cost(idx, np.full(m, m - 1))]
     for j in range(2, k + 1):
@@ -126,9 +148,7 @@ def breaks_of_values(values: np.ndarray, counts: np.ndarray, k: int) -> list[flo
     """Jenks breaks of distinct sorted values with counts: the minimum, then each class maximum."""
     order = np.argsort(values, kind="stable")
     v, c = values[order].astype(float), counts[order].astype(float)
-    centre = float(np.sum(v * c) / np.sum(c))
-    d = v - centre
-    ends = solve_breaks(c, c * d, c * d * d, k)
+    ends = solve_breaks(c, v, np.zeros(len(v)), k)
     return [float(v[0])] + [float(v[e]) for e in ends]
 
 
@@ -157,17 +177,16 @@ def _solver(key_names: list[str], k: int):
         bmax = pdf["bmax"].to_numpy(float)
         total = pdf["total"].to_numpy(float)
         sumsq = pdf["sumsq"].to_numpy(float)
-        # Moments relative to each bin's minimum, then centred on the mean.
+        # Moments relative to each bin's minimum.
         s_rel = total - n * bmin
         q_rel = np.maximum(sumsq - 2 * bmin * total + n * bmin * bmin, 0.0)
-        centre = float(np.sum(total) / np.sum(n))
-        off = bmin - centre
-        s = s_rel + n * off
-        q = q_rel + 2 * off * s_rel + n * off * off
+        # A bin of one value has no spread, whatever rounding left in its sums.
+        mean = np.where(bmin == bmax, bmin, bmin + s_rel / n)
+        squares = np.where(bmin == bmax, 0.0, np.maximum(q_rel - s_rel * s_rel / n, 0.0))
         keys = {c: pdf[c].iloc[0] for c in key_names}
         if len(n) < k:
             return pd.DataFrame(columns=[*key_names, "class_no", "lo", "hi", "approximate", "n_values"])
-        ends = solve_breaks(n, s, q, k)
+        ends = solve_breaks(n, mean, squares, k)
         his = [float(bmax[e]) for e in ends]
         approximate = bool(pdf["approximate"].any())
         rows = []

@@ -123,5 +123,12 @@ def test_published_cutpoints_have_eleven_classes(spark, data_root):
 
 def test_one_huge_value_does_not_hide_the_best_classes():
     v = np.append(np.arange(1.0, 61.0), 54_000_000.0)
-    ends = breaks.solve_breaks(np.ones(61), v, v * v, 11)
+    ends = breaks.solve_breaks(np.ones(61), v, np.zeros(61), 11)
     assert v[ends].tolist() == [6, 12, 18, 24, 30, 36, 42, 48, 54, 60, 54_000_000]
+
+
+@pytest.mark.parametrize("outlier", [5_400_000_000, 54_000_000_000, 1e15])
+def test_a_huge_value_does_not_blur_narrow_classes(outlier):
+    values = np.array([*range(1, 61), outlier], float)
+    got = breaks.breaks_of_values(values, np.ones(61), 11)
+    assert got == [1.0, *range(6, 61, 6), outlier]
