@@ -18,6 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areastats.llm.sampling import drawn
 from areastats.sources.sinks import stage
 from areastats.sources.tables import Tables
 
@@ -66,8 +67,7 @@ def train(docs: DataFrame, use: Column | None = None, per_language: int = TEXTS_
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     keep = F.lit(False)
     for lang, n in counts.items():
-        limit = int(min(1.0, per_language / n) * 1_000_000)
-        keep = keep | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit))
+        keep = keep | ((F.col("lang") == lang) & drawn("doc_id", per_language, n))
 
     @F.pandas_udf("array<double>")
     def profile(texts: pd.Series) -> pd.Series:

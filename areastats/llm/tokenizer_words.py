@@ -35,6 +35,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder`` (default: the folder TOKENIZER_DIR names)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
+BEYOND_FIRST_PLANE = re.compile("[\U00010000-\U0010FFFF]")
+
 
 class WordIds(dict):
     """Little-endian unsigned 32-bit ids of each part of a text between white space, merged when first asked for."""
@@ -58,6 +60,8 @@ class WordIds(dict):
         )
         # White space and letters that Python and the tokenizer may treat differently.
         self.rare = re.compile(r"[\0\x1c-\x1f\x85Σİ]")
+        # Characters newer than Python's tables; the tokenizer may know them. All beyond the first plane are looked up apart.
+        self.unassigned = re.compile(f"[{''.join(c for c in map(chr, range(0x10000)) if unicodedata.category(c) == 'Cn')}]")
         self.special = [t["content"] for t in spec["added_tokens"]]
 
     def __missing__(self, word: str) -> bytes:
@@ -68,11 +72,17 @@ class WordIds(dict):
         self[word] = ids
         return ids
 
+    def _unknown(self, text: str) -> bool:
+        """Whether Python does not know some character of the text."""
+        if text.isascii():
+            return False
+        return bool(self.unassigned.search(text)) or any(unicodedata.category(c) == "Cn" for c in set(BEYOND_FIRST_PLANE.findall(text)))
+
     def ids(self, text: str | None) -> bytes:
         """The ids of the whole text (null: none); special strings in it get their special id."""
         if not text:
             return b""
-        if any(s in text for s in self.special) or self.marks_end and self.rare.search(text):
+        if any(s in text for s in self.special) or self.marks_end and (self.rare.search(text) or self._unknown(text)):
             return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if not self.marks_end:
             return _packed(self.merges.encode_ordinary(text))

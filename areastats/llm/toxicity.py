@@ -19,6 +19,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from areastats.llm.sampling import drawn
 from areastats.sources.sinks import stage
 from areastats.sources.tables import Tables
 
@@ -139,8 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, use: Column | None = None, rows: i
     """
     labels = labels.select("doc_id", F.col("toxic").cast("double").alias("label")).where("label is not null")
     labels = labels.where(use) if use is not None else labels
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / max(labels.count(), 1)))
-    sample = docs.select("doc_id", "text").join(labels.where(share), "doc_id").where("text is not null")
+    sample = docs.select("doc_id", "text").join(labels.where(drawn("doc_id", rows, labels.count())), "doc_id").where("text is not null")
     # One row per text: copies of one document would make its own words look typical of a label.
     sample = sample.groupBy("text").agg(F.max("label").alias("label"))
     sample = stage(with_families(sample), "toxicity-sample")
