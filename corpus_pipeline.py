@@ -19,8 +19,10 @@ TOXIC = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity score stays below ``TOXIC``."""
+    """Documents whose toxicity score stays below ``TOXIC``; all of them if the labels could train no model."""
     model = toxicity.train(docs, Tables(spark, folder)["labels"])
+    if model.trees is None:
+        return docs
     return model.score(docs).where(F.col("score") < TOXIC).select("row.*")
 
 
