@@ -8,6 +8,8 @@ records does not end up as one large task.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -157,9 +159,9 @@ def person_municipality(residents: DataFrame) -> DataFrame:
     The choice is combined on each partition before the shuffle, so even a
     person recorded in very many rows reaches the shuffle as a few rows.
     """
-    key = F.struct(
-        (-F.unix_micros(F.col("registered_at").cast("timestamp"))).alias("t"), F.col("municipality_code").alias("m")
-    )
+    # Counted from a fixed time without a zone, so clock changes cannot reorder registrations.
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    key = F.struct((-F.timestamp_diff("MICROSECOND", epoch, F.col("registered_at"))).alias("t"), F.col("municipality_code").alias("m"))
     return (
         residents.select("person_id", "year", "registered_at", "municipality_code")
         .groupBy("person_id", "year")
@@ -207,6 +209,15 @@ def approx_median_age(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def _area_keys(levels: list[tuple[str, int]], municipality_len: int) -> Column:
+    """A record's areas: one ``(sumlev, fips)`` per level, tracts by their own code and all others by municipality."""
+    keys = []
+    for sumlev, code_len in levels:
+        fips = code_prefix("municipality_code", code_len) if code_len <= municipality_len else F.col("tract_code")
+        keys.append(F.struct(F.lit(sumlev).alias("sumlev"), fips.alias("fips")))
+    return F.array(*keys)
+
+
 def tabulate_by_area(records: DataFrame, levels: list[tuple[str, int]], municipality_len: int = 11) -> DataFrame:
     """Population, men, women and weighted population for every area at every level.
 
@@ -217,15 +228,10 @@ def tabulate_by_area(records: DataFrame, levels: list[tuple[str, int]], municipa
     combines partially before the shuffle.
     """
     sex = clean_sex()
-    keys = []
-    for sumlev, code_len in levels:
-        fips = (
-            code_prefix("municipality_code", code_len) if code_len <= municipality_len else F.col("tract_code")
-        )
-        keys.append(F.struct(F.lit(sumlev).alias("sumlev"), fips.alias("fips")))
+    keys = _area_keys(levels, municipality_len)
     deduped = distinct_records(records, ["year", "municipality_code", "tract_code", "sex", "weight"])
     per_level = deduped.select(
-        "year", F.explode(F.array(*keys)).alias("_k"), sex.alias("_sex"), "weight"
+        "year", F.explode(keys).alias("_k"), sex.alias("_sex"), "weight"
     ).select("year", "_k.sumlev", "_k.fips", "_sex", "weight").filter(F.col("fips").isNotNull())
     return per_level.groupBy("year", "sumlev", "fips").agg(
         F.count("*").alias("population"),
@@ -233,3 +239,70 @@ def tabulate_by_area(records: DataFrame, levels: list[tuple[str, int]], municipa
         _count_if(F.col("_sex") == "M").alias("women"),
         F.sum("weight").alias("weighted_population"),
     )
+
+
+TRAITS = ("sex", "age_group", "nationality", "born")
+
+
+def cube_by_area(records: DataFrame, levels: list[tuple[str, int]], municipality_len: int = 11) -> DataFrame:
+    """Persons by sex, age group, nationality and place of birth, with all subtotals, for every area and year.
+
+    Records are first counted per smallest area and combination of traits; levels
+    and subtotals are sums of those far fewer counts. ``total`` stands for all values of a trait.
+    """
+    age, place = F.col("age"), F.lower(F.trim("birth_place"))
+    traits = {
+        "sex": F.when(clean_sex().isin("H", "M"), clean_sex()).otherwise("unknown"),
+        "age_group": F.when(age.isNull(), "unknown").when(age < 18, "under 18").when(age < 35, "18-34").when(age < 65, "35-64").otherwise("65+"),
+        "nationality": F.when(F.col("nationality") == "ES", "Spanish").otherwise("foreign"),
+        "born": F.when(place.isNull(), "unknown").when(place.startswith("extranjero"), "abroad").otherwise("Spain"),
+    }
+    areas = ["year", "municipality_code", "tract_code"]
+    rows = distinct_records(records, [*areas, "sex", "age", "nationality", "birth_place", "weight"])
+    cells = rows.select(*areas, *[c.alias(n) for n, c in traits.items()], "weight")
+    cells = cells.groupBy(*areas, *TRAITS).agg(F.count("*").alias("n"), F.sum("weight").alias("w"))
+    cells = cells.select("year", *TRAITS, "n", "w", F.inline(_area_keys(levels, municipality_len))).where("fips is not null")
+    cells = cells.groupBy("year", "sumlev", "fips", *TRAITS).agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
+    key = ["year", "sumlev", "fips"]
+    sets = [[*key, *kept] for n in range(len(TRAITS) + 1) for kept in combinations(TRAITS, n)]
+    totals = cells.groupingSets(sets, *key, *TRAITS).agg(F.sum("n").alias("persons"), F.sum("w").alias("weighted_persons"))
+    return totals.select(*key, *[F.coalesce(t, F.lit("total")).alias(t) for t in TRAITS], "persons", "weighted_persons")
+
+
+def population_balance(residents: DataFrame, levels: list[tuple[str, int]]) -> DataFrame:
+    """What changed each area's population between consecutive extracts: moves, new people and people who left.
+
+    People are first counted by where they were and where they are; the levels
+    are sums of those flows. A move inside an area is no move at its level.
+    """
+    person = person_municipality(residents)
+    years = residents.select("year").distinct()
+    pairs = years.join(years.select((F.col("year") - 1).alias("year")), "year").withColumnRenamed("year", "year_from")
+    by_year = Window.partitionBy("person_id").orderBy("year")  # a person has one row per year
+    near = person.select(
+        "year", "municipality_code",
+        F.when(F.lead("year").over(by_year) == F.col("year") + 1, F.lead("municipality_code").over(by_year)).alias("later"),
+        F.coalesce(F.lag("year").over(by_year) == F.col("year") - 1, F.lit(False)).alias("known"),
+    )
+    stays = F.struct(F.col("year").alias("year_from"), F.col("municipality_code").alias("origin"), F.col("later").alias("destination"))
+    joins = F.struct((F.col("year") - 1).alias("year_from"), F.lit(None).cast("string").alias("origin"), F.col("municipality_code").alias("destination"))
+    flows = near.select(F.inline(F.array_compact(F.array(stays, F.when(~F.col("known"), joins)))))
+    flows = flows.groupBy("year_from", "origin", "destination").agg(F.count("*").alias("n")).join(F.broadcast(pairs), "year_from")
+
+    def effects(sumlev: str, code_len: int) -> list[Column]:
+        origin, destination = code_prefix("origin", code_len), code_prefix("destination", code_len)
+        inside, new, gone = F.coalesce(origin == destination, F.lit(False)), F.col("origin").isNull(), F.col("destination").isNull()
+
+        def row(area: Column, **counted: Column) -> Column:
+            counts = [F.when(counted.get(c, F.lit(False)), F.col("n")).otherwise(0).alias(c) for c in BALANCE]
+            return F.struct(F.lit(sumlev).alias("sumlev"), area.alias("fips"), *counts)
+
+        start = row(origin, population_start=F.lit(True), population_end=inside, moved_out=~gone & ~inside, departed=gone)
+        end = row(destination, population_end=F.lit(True), moved_in=~new, joined=new)
+        return [F.when(~new, start), F.when(~gone & ~inside, end)]
+
+    rows = flows.select("year_from", F.inline(F.array_compact(F.array(*[e for lv in levels for e in effects(*lv)]))))
+    return rows.groupBy("year_from", "sumlev", "fips").agg(*[F.sum(c).alias(c) for c in BALANCE])
+
+
+BALANCE = ("population_start", "moved_in", "moved_out", "joined", "departed", "population_end")

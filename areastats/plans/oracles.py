@@ -39,6 +39,8 @@ ORACLE_SQL: dict[str, str] = {
     "household_size_distribution": register_jobs.HOUSEHOLD_SIZE_DISTRIBUTION_SQL,
     "migration_flows": register_jobs.MIGRATION_FLOWS_SQL,
     "tabulate_residents_by_area": register_jobs.TABULATE_RESIDENTS_BY_AREA_SQL,
+    "register_cube": register_jobs.REGISTER_CUBE_SQL,
+    "population_balance": register_jobs.POPULATION_BALANCE_SQL,
     "reconcile_register_with_facts": register_jobs.RECONCILE_REGISTER_WITH_FACTS_SQL,
     "rollup_add": rollup_jobs.ROLLUP_ADD_SQL,
     "rollup_density": rollup_jobs.ROLLUP_DENSITY_SQL,

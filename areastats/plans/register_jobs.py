@@ -88,11 +88,26 @@ def approx_median_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.approx_median_age(_records(spark, data_dir))
 
 
+def _levels(spark: SparkSession, data_dir: str, project: str) -> list[tuple[str, int]]:
+    """``(sumlev, code_len)`` of the project's levels, from the top."""
+    lv = clean_levels(Tables(spark, data_dir)["geo_levels"]).filter(F.col("project") == project).orderBy("ord").collect()
+    return [(r["sumlev"], r["code_len"]) for r in lv]
+
+
 def tabulate_residents_by_area(spark: SparkSession, data_dir: str, project: str = DEFAULT_PROJECT) -> DataFrame:
     """Population counts by sex for every area at every level and year."""
-    t = Tables(spark, data_dir)
-    lv = clean_levels(t["geo_levels"]).filter(F.col("project") == project).orderBy("ord").collect()
-    return register.tabulate_by_area(_records(spark, data_dir), [(r["sumlev"], r["code_len"]) for r in lv])
+    return register.tabulate_by_area(_records(spark, data_dir), _levels(spark, data_dir, project))
+
+
+def register_cube(spark: SparkSession, data_dir: str, project: str = DEFAULT_PROJECT) -> DataFrame:
+    """Persons by sex, age group, nationality and place of birth, with all subtotals, for every area and year."""
+    return register.cube_by_area(_records(spark, data_dir), _levels(spark, data_dir, project))
+
+
+def population_balance(spark: SparkSession, data_dir: str, project: str = DEFAULT_PROJECT, lowest: str = "SL050") -> DataFrame:
+    """Moves, arrivals and departures behind each area's population change, down to municipalities."""
+    levels = _levels(spark, data_dir, project)
+    return register.population_balance(_records(spark, data_dir), levels[: [sumlev for sumlev, _ in levels].index(lowest) + 1])
 
 
 def register_fact_rows(
@@ -277,6 +292,41 @@ SELECT year, sumlev, fips, count(*) AS population,
 FROM x WHERE fips IS NOT NULL GROUP BY ALL
 """
 
+REGISTER_CUBE_SQL = f"""
+WITH r AS ({DEDUPED_RECORDS_SQL}),
+lv AS (SELECT DISTINCT sumlev, code_len FROM geo_levels WHERE project = '{DEFAULT_PROJECT}'),
+x AS (SELECT r.year, lv.sumlev, CASE WHEN lv.code_len <= 11 THEN left(r.municipality_code, lv.code_len) ELSE r.tract_code END AS fips,
+             CASE upper(trim(r.sex)) WHEN 'H' THEN 'H' WHEN 'M' THEN 'M' ELSE 'unknown' END AS sex,
+             CASE WHEN age IS NULL THEN 'unknown' WHEN age < 18 THEN 'under 18' WHEN age <= 34 THEN '18-34' WHEN age <= 64 THEN '35-64' ELSE '65+' END AS age_group,
+             CASE WHEN nationality = 'ES' THEN 'Spanish' ELSE 'foreign' END AS nationality,
+             CASE WHEN birth_place IS NULL THEN 'unknown' WHEN trim(birth_place) ILIKE 'extranjero%' THEN 'abroad' ELSE 'Spain' END AS born, weight
+      FROM r CROSS JOIN lv)
+SELECT year, sumlev, fips, coalesce(sex, 'total') AS sex, coalesce(age_group, 'total') AS age_group,
+       coalesce(nationality, 'total') AS nationality, coalesce(born, 'total') AS born,
+       count(*) AS persons, sum(weight) AS weighted_persons
+FROM x WHERE fips IS NOT NULL GROUP BY year, sumlev, fips, CUBE (sex, age_group, nationality, born)
+"""
+
+POPULATION_BALANCE_SQL = f"""
+WITH pm AS (
+  SELECT person_id, year, municipality_code AS m FROM (
+    SELECT *, row_number() OVER (PARTITION BY person_id, year ORDER BY registered_at DESC, municipality_code) AS rn
+    FROM residents) WHERE rn = 1),
+y AS (SELECT DISTINCT a.year FROM residents a WHERE a.year + 1 IN (SELECT year FROM residents)),
+p AS (SELECT y.year AS year_from, a.m AS origin, b.m AS destination
+      FROM y JOIN pm a ON a.year = y.year LEFT JOIN pm b ON b.person_id = a.person_id AND b.year = y.year + 1
+      UNION ALL
+      SELECT y.year, NULL, b.m FROM y JOIN pm b ON b.year = y.year + 1
+      WHERE NOT EXISTS (SELECT 1 FROM pm a WHERE a.person_id = b.person_id AND a.year = y.year)),
+lv AS (SELECT DISTINCT sumlev, code_len FROM geo_levels WHERE project = '{DEFAULT_PROJECT}' AND code_len <= 11),
+x AS (SELECT year_from, sumlev, left(origin, code_len) AS o, left(destination, code_len) AS d FROM p, lv),
+a AS (SELECT *, o AS fips FROM x WHERE o IS NOT NULL UNION ALL SELECT *, d FROM x WHERE d IS NOT NULL AND d IS DISTINCT FROM o)
+SELECT year_from, sumlev, fips, count(*) FILTER (o = fips) AS population_start,
+       count(*) FILTER (d = fips AND o <> fips) AS moved_in, count(*) FILTER (o = fips AND d <> fips) AS moved_out,
+       count(*) FILTER (o IS NULL) AS joined, count(*) FILTER (d IS NULL) AS departed, count(*) FILTER (d = fips) AS population_end
+FROM a GROUP BY ALL
+"""
+
 # Latest delivery per key; among tied deliveries the greatest whole row, as merge_latest does.
 LATEST_FACTS_SQL = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY project, source_file, sumlev, geo "
