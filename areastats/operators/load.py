@@ -9,9 +9,10 @@ For each project and fact file the load
 3. pads every covered area without data with a row of NULL measures;
 4. attaches ancestor segments, names and the qualified name.
 
-Steps 2 and 3 are one left outer join from covered areas to facts, keyed on
-(project, file, code), so each side is shuffled once. Ancestors are computed
-on the gazetteer (once per project), not on the much larger fact rows.
+Step 2 is an inner join keyed on (project, file, code), which Spark can split
+where one code has very many facts; step 3 is an anti-join with the distinct keys
+of the facts. Ancestors are computed on the gazetteer (once per project), not on
+the much larger fact rows.
 The audits below are joins of pre-aggregated keys: no per-row ids are needed.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastats.functions import is_all_digits, pad_code, table_suffix
-from areastats.operators.facts import FACT_ID_COLUMNS, measure_columns
+from areastats.operators.facts import FACT_ID_COLUMNS, latest_values, measure_columns
 from areastats.operators.hierarchy import (
     CoverageError,
     ancestor_columns,
@@ -156,6 +157,29 @@ def conform(
     )
 
 
+def published_values(
+    facts: DataFrame, gazetteer: DataFrame, coverage: DataFrame, levels_df: DataFrame, levels: list[Level], measures: list[str]
+) -> DataFrame:
+    """``project, source_file, sumlev, fips, qname, measure, value``: each covered area's latest non-null values.
+
+    Facts match areas as in ``conform``; areas without data are not padded. Each
+    code's latest delivery is chosen before the join, so repeated deliveries are
+    combined on each partition. An area listed several times counts once, under one of its names.
+    """
+    labels = file_labels(delivered_files(facts), coverage)
+    areas = project_areas(gazetteer, levels_df)
+    covered = covered_by_file(areas, labels).select("project", "source_file", "sumlev", "fips").distinct()
+    fct = _fact_side(latest_values(facts, measures), ["delivered_at", *measures])
+    values = covered.join(fct, _match(covered, fct)).groupBy("project", "source_file", "sumlev", "fips").agg(
+        F.max(F.struct("delivered_at", *measures)).alias("latest")
+    )
+    names = attach_ancestors(areas, gazetteer, levels_df, levels, sizes=level_sizes(gazetteer)).groupBy("project", "sumlev", "fips").agg(F.min("qname").alias("qname"))
+    cells = [F.when(F.col(f"latest.{m}").isNotNull(), F.struct(F.lit(m).alias("measure"), F.col(f"latest.{m}").cast("double").alias("value"))) for m in measures]
+    return values.join(names, ["project", "sumlev", "fips"]).select(
+        "project", "source_file", "sumlev", "fips", "qname", F.inline(F.array_compact(F.array(*cells)))
+    )
+
+
 def placeable_facts(
     fct: DataFrame, gazetteer: DataFrame, max_codes: int = BROADCAST_CODES, gazetteer_rows: int | None = None
 ) -> DataFrame:

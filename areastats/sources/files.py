@@ -149,7 +149,8 @@ def read_sheet(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", glo
 
 
 _DECIMAL = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)\s*", re.ASCII)
-LINES = "path string, has_geo boolean, line int, geo string, sumlev string, cells array<struct<measure: string, value: double, text: string>>"
+_WHOLE = re.compile(r"\s*[+-]?\d+\s*", re.ASCII)
+LINES = "path string, has_geo boolean, line int, geo string, sumlev string, cells array<struct<measure: string, value: double, text: string, whole: boolean>>"
 
 
 def fact_lines(path: str, content: str | None) -> list[tuple]:
@@ -164,10 +165,11 @@ def fact_lines(path: str, content: str | None) -> list[tuple]:
         name: {k: r[at] for k, r in enumerate(lines) if at < len(r) and r[at] not in ("", "NA")}
         for name, at in place.items() if name not in GEO_COLUMNS and name not in _reserved(header)
     }
-    numeric = {name for name, cells in filled.items() if all(map(_DECIMAL.fullmatch, cells.values()))}
+    numeric, whole = ({name for name, cells in filled.items() if all(map(form.fullmatch, cells.values()))} for form in (_DECIMAL, _WHOLE))
 
     def cell(name: str, text: str) -> dict:
-        return {"measure": name, "value": float(text) if name in numeric else None, "text": None if name in numeric else text}
+        number = name in numeric
+        return {"measure": name, "value": float(text) if number else None, "text": None if number else text, "whole": name in whole}
 
     def key(row: list[str], name: str) -> str | None:
         return (row[place[name]] if place[name] < len(row) else "") if name in place else None
@@ -180,7 +182,10 @@ def fact_lines(path: str, content: str | None) -> list[tuple]:
 
 
 def parse_fact_lines(files: DataFrame) -> DataFrame:
-    """Lines of fact files given as rows ``path, content``: codes as written and the filled cells of every measure."""
+    """Lines of fact files given as rows ``path, content``: codes as written and the filled cells of every measure.
+
+    ``whole``: all filled cells of the file's column are digits with an optional sign.
+    """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
