@@ -331,9 +331,12 @@ def apply_settings(variables: DataFrame, settings: DataFrame, palettes: DataFram
     """
     s = recode_settings(settings, palettes).withColumn("_var", F.lower("variable"))
     v = variables.withColumn("_short", F.lower(short_name("name"))).withColumn("_full", F.lower("name"))
-    cand = v.select("guid", "survey", "_short", "_full").join(
-        s, (F.col("survey") == F.col("project")) & ((F.col("_var") == F.col("_short")) | (F.col("_var") == F.col("_full")))
-    ).withColumn("_tier", F.when(F.col("_var") == F.col("_short"), 1).otherwise(2))
+    # Two joins on equal names: one join on either name would pair all rows of a survey.
+    tiers = [
+        v.join(s, (v["survey"] == s["project"]) & (v[name] == s["_var"])).select(v["guid"], v["survey"], *s.columns, F.lit(tier).alias("_tier"))
+        for tier, name in ((1, "_short"), (2, "_full"))
+    ]
+    cand = tiers[0].union(tiers[1])
     w = Window.partitionBy("guid")
     best = cand.withColumn("_min", F.min("_tier").over(w)).filter(F.col("_tier") == F.col("_min"))
     best = best.withColumn("_n", F.count("*").over(w))

@@ -10,7 +10,7 @@ data is ever forced into memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastats.functions import code_prefix, code_segment
@@ -129,13 +129,11 @@ def orphan_areas(gazetteer: DataFrame, levels_df: DataFrame, project: str) -> Da
     The parent level is the one with the next smaller ord; the parent code is
     the area code's prefix of that level's length.
     """
-    lv = levels_df.filter(F.col("project") == project).select("sumlev", "ord", "code_len").distinct()
-    parent = lv.select(
-        (F.col("ord") + 1).alias("_child_ord"),
-        F.col("sumlev").alias("parent_sumlev"),
-        F.col("code_len").alias("parent_len"),
-    )
-    child_lv = lv.join(parent, lv["ord"] == parent["_child_ord"]).select("sumlev", "parent_sumlev", "parent_len")
+    lv = levels_df.filter(F.col("project") == project).select("project", "sumlev", "ord", "code_len").distinct()
+    above = Window.partitionBy("project").orderBy("ord")  # a few levels
+    child_lv = lv.select(
+        "sumlev", F.lag("sumlev").over(above).alias("parent_sumlev"), F.lag("code_len").over(above).alias("parent_len")
+    ).filter(F.col("parent_sumlev").isNotNull())
     areas = (
         gazetteer.select("sumlev", "fips")
         .distinct()

@@ -19,7 +19,7 @@ def test_lines_keep_every_measure():
     first, second, third = fact_lines("P/D_1.csv", RAW)
     assert first[1:5] == (True, 0, "00", "SL010") and third[2:] == (2, "02", "", [])
     assert [tuple(c.values()) for c in first[5]] == [("Total", 7.0, None, True), ("Size, m2", 1.5, None, False), ("Note", None, 'a "b"\r\nc', False)]
-    assert [tuple(c.values()) for c in second[5]] == [("Note", None, "5")]
+    assert [tuple(c.values()) for c in second[5]] == [("Note", None, "5", False)]
     assert fact_lines("p", None) == [("p", False, None, None, None, [])]
     assert fact_lines("p", "A,B\n1,2")[0][1:5] == (False, 0, None, None)
 

@@ -82,6 +82,9 @@ def test_orphans(spark, inputs):
     _, gaz, _, levels, _ = inputs
     got = [(r["fips"], r["parent_code"]) for r in hierarchy.orphan_areas(gaz, levels, "T2000").collect()]
     assert got == [("00099900004", "000999")]
+    # Orders need not be consecutive.
+    apart = levels.withColumn("ord", F.col("ord") * 10)
+    assert [r["fips"] for r in hierarchy.orphan_areas(gaz, apart, "T2000").collect()] == ["00099900004"]
 
 
 def test_dataset_without_coverage_stops_the_load(spark, inputs):
