@@ -16,8 +16,10 @@ from areastats.streaming.deliveries import read_snapshot, stream_latest_facts, s
 
 def _run(spark: SparkSession, data_dir: str, table: str, starter, name: str) -> str:
     folder = work_dir(spark, name)
-    schema = Tables(spark, data_dir)[table].schema
-    q = starter(spark, data_dir, f"{folder}/out", f"{folder}/checkpoint", file_glob=f"{table}.parquet", schema=schema)
+    tables = Tables(spark, data_dir)
+    # A pattern that only this table's path matches: a stream takes a single file by pattern only, and a folder of files either way.
+    source = f"{tables.folder}/{{{table}.parquet}}"
+    q = starter(spark, source, f"{folder}/out", f"{folder}/checkpoint", file_glob="*", schema=tables[table].schema)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

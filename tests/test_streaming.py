@@ -11,7 +11,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from areastats.plans import load_jobs
+from areastats.plans import load_jobs, stream_jobs
 from areastats.streaming.deliveries import (
     read_snapshot,
     registration_counts,
@@ -58,6 +58,18 @@ def test_fact_deliveries_restart_gives_the_merge(spark, data_root, tmp_path):
     assert rows_of([r.asDict() for r in got.collect()], keys) == rows_of([r.asDict() for r in want.collect()], keys)
 
 
+def test_fact_deliveries_of_a_table_in_several_files(spark, tmp_path):
+    rows = [("P1", "A.csv", "2020-01-01 00:00:00", f"ES{i % 20:02d}", "SL020", i) for i in range(20)]
+    rows += [("P1", "A.csv", "2021-01-01 00:00:00", f"ES{i:02d}", "SL020", 100 + i) for i in range(5)]
+    facts = spark.createDataFrame(rows, "project string, source_file string, delivered_at string, geo string, sumlev string, pad_v1 long")
+    facts = facts.withColumn("delivered_at", F.col("delivered_at").cast("timestamp_ntz"))
+    facts.repartition(3).write.parquet(str(tmp_path / "area_facts.parquet"))
+    got = stream_jobs.stream_fact_deliveries(spark, str(tmp_path))
+    assert got.columns == facts.columns
+    assert {r["geo"]: r["pad_v1"] for r in got.collect()} == {f"ES{i:02d}": 100 + i if i < 5 else i for i in range(20)}
+    assert got.count() == 20
+
+
 def test_registration_counts_restart_neither_loses_nor_doubles(spark, data_root, tmp_path):
     src = f"{data_root}/odd"
     residents = spark.read.parquet(f"{src}/residents.parquet")
