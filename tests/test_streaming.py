@@ -89,3 +89,19 @@ def test_registration_counts_restart_neither_loses_nor_doubles(spark, data_root,
     want = registration_counts(residents)
     cols = ["municipality_code", "month", "registrations"]
     assert rows_of([r.asDict() for r in got.collect()], cols) == rows_of([r.asDict() for r in want.collect()], cols)
+
+
+def test_registration_counts_of_a_table_in_several_files(spark, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    rows = [(f"r{i}", f"ES{i % 2}", f"2020-0{1 + i % 3}-15 10:00:00") for i in range(12)]
+    residents = spark.createDataFrame(rows + rows[:5], "record_id string, municipality_code string, registered_at string")
+    residents = residents.withColumn("registered_at", F.col("registered_at").cast("timestamp_ntz"))
+    residents.repartition(3).write.parquet(str(tmp_path / "residents.parquet"))
+    got = stream_jobs.stream_registration_counts_job(spark, str(tmp_path)).collect()
+    assert {(r["municipality_code"], r["month"].month): r["registrations"] for r in got} == {
+        (f"ES{a}", m): 2 for a in range(2) for m in (1, 2, 3)
+    }
+    assert len(got) == 6
+    # The stream's own settings end with its start.
+    assert spark.conf.get(provider) == before
