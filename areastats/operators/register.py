@@ -8,6 +8,7 @@ records does not end up as one large task.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -241,14 +242,42 @@ def tabulate_by_area(records: DataFrame, levels: list[tuple[str, int]], municipa
     )
 
 
-TRAITS = ("sex", "age_group", "nationality", "born")
+# Values of the cube's traits. Each value is one bit, so a combination is a sum of bits; all bits of a trait are its total.
+TRAITS = {
+    "sex": ("H", "M", "unknown"),
+    "age_group": ("under 18", "18-34", "35-64", "65+", "unknown"),
+    "nationality": ("Spanish", "foreign"),
+    "born": ("Spain", "abroad", "unknown"),
+}
+_VALUES = [(trait, value) for trait, values in TRAITS.items() for value in values]
+_BITS = {trait: {v: 1 << i for i, (t, v) in enumerate(_VALUES) if t == trait} for trait in TRAITS}
+
+
+def _with_subtotals(cells: Column) -> Column:
+    """``(combination, persons, weighted_persons)`` of every combination, totals included, that some of one area's cells fall into."""
+    totals = [sum(bits) for n in range(len(TRAITS) + 1) for bits in combinations([sum(b.values()) for b in _BITS.values()], n)]
+    found = F.array_distinct(F.flatten(F.transform(cells, lambda c: F.array(*[c["cell"].bitwiseOR(F.lit(t)) for t in totals]))))
+
+    def summed(combination: Column) -> Column:
+        def add(s: Column, c: Column) -> Column:
+            weight = F.coalesce(s["weighted_persons"] + c["w"], s["weighted_persons"], c["w"])
+            more = F.struct((s["persons"] + c["n"]).alias("persons"), weight.alias("weighted_persons"))
+            return F.when(c["cell"].bitwiseAND(combination) == c["cell"], more).otherwise(s)
+
+        none = F.struct(F.lit(0).cast("long").alias("persons"), F.lit(None).cast("double").alias("weighted_persons"))
+        s = F.aggregate(cells, none, add)
+        return F.struct(combination.alias("combination"), s.alias("sums"))
+
+    return F.transform(found, summed)
 
 
 def cube_by_area(records: DataFrame, levels: list[tuple[str, int]], municipality_len: int = 11) -> DataFrame:
     """Persons by sex, age group, nationality and place of birth, with all subtotals, for every area and year.
 
     Records are first counted per smallest area and combination of traits; levels
-    and subtotals are sums of those far fewer counts. ``total`` stands for all values of a trait.
+    are sums of those far fewer counts. An area has at most 90 such counts, so its subtotals
+    are computed from them row by row, and the many rows of the result are neither
+    shuffled nor held in memory. ``total`` stands for all values of a trait.
     """
     age, place = F.col("age"), F.lower(F.trim("birth_place"))
     traits = {
@@ -257,16 +286,22 @@ def cube_by_area(records: DataFrame, levels: list[tuple[str, int]], municipality
         "nationality": F.when(F.col("nationality") == "ES", "Spanish").otherwise("foreign"),
         "born": F.when(place.isNull(), "unknown").when(place.startswith("extranjero"), "abroad").otherwise("Spain"),
     }
-    areas = ["year", "municipality_code", "tract_code"]
+    areas, key = ["year", "municipality_code", "tract_code"], ["year", "sumlev", "fips"]
     rows = distinct_records(records, [*areas, "sex", "age", "nationality", "birth_place", "weight"])
-    cells = rows.select(*areas, *[c.alias(n) for n, c in traits.items()], "weight")
-    cells = cells.groupBy(*areas, *TRAITS).agg(F.count("*").alias("n"), F.sum("weight").alias("w"))
-    cells = cells.select("year", *TRAITS, "n", "w", F.inline(_area_keys(levels, municipality_len))).where("fips is not null")
-    cells = cells.groupBy("year", "sumlev", "fips", *TRAITS).agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
-    key = ["year", "sumlev", "fips"]
-    sets = [[*key, *kept] for n in range(len(TRAITS) + 1) for kept in combinations(TRAITS, n)]
-    totals = cells.groupingSets(sets, *key, *TRAITS).agg(F.sum("n").alias("persons"), F.sum("w").alias("weighted_persons"))
-    return totals.select(*key, *[F.coalesce(t, F.lit("total")).alias(t) for t in TRAITS], "persons", "weighted_persons")
+    rows = rows.select(*areas, *[c.alias(n) for n, c in traits.items()], "weight")
+    bits = [F.coalesce(*[F.when(F.col(t) == v, F.lit(bit)) for v, bit in _BITS[t].items()]) for t in TRAITS]
+    cells = rows.select(*areas, reduce(Column.bitwiseOR, bits).alias("cell"), "weight")
+    cells = cells.groupBy(*areas, "cell").agg(F.count("*").alias("n"), F.sum("weight").alias("w"))
+    cells = cells.select("year", "cell", "n", "w", F.inline(_area_keys(levels, municipality_len))).where("fips is not null")
+    cells = cells.groupBy(*key, "cell").agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
+    by_area = cells.groupBy(*key).agg(F.collect_list(F.struct("cell", "n", "w")).alias("cells"))
+    cube = by_area.select(*key, F.inline(_with_subtotals(F.col("cells"))))
+
+    def value(trait: str) -> Column:
+        own = F.col("combination").bitwiseAND(F.lit(sum(_BITS[trait].values())))
+        return F.coalesce(*[F.when(own == bit, v) for v, bit in _BITS[trait].items()], F.lit("total")).alias(trait)
+
+    return cube.select(*key, *[value(t) for t in TRAITS], "sums.persons", "sums.weighted_persons")
 
 
 def population_balance(residents: DataFrame, levels: list[tuple[str, int]]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import pytest
@@ -75,3 +76,30 @@ def test_hand_made_records(spark):
     top = register.top_birth_place(records).first()
     # Three groups of one person each: the tie goes to the smallest name.
     assert (top["birth_place"], top["persons"]) == ("extranjero - europa", 1)
+
+
+def test_cube_computes_subtotals_within_each_area(spark):
+    cols = ("record_id long, year int, municipality_code string, tract_code string, sex string, age int, "
+            "nationality string, birth_place string, weight double")
+    # Made-up register records for the test, one of them repeated.
+    rows = [
+        (1, 2020, "00010100100", "0001010010000001", " h", 10, "ES", "Misma comunidad", 1.0),
+        (1, 2020, "00010100100", "0001010010000001", " h", 10, "ES", "Misma comunidad", 1.0),
+        (2, 2020, "00010100100", None, "M", None, "FR", "Extranjero UE", 2.0),
+        (3, 2020, "00010100200", "0001010020000001", "x", 70, "ES", None, 0.5),
+    ]
+    cube = register.cube_by_area(spark.createDataFrame(rows, cols), [("SL010", 2), ("SL050", 11), ("SL140", 16)])
+    # Sixteen rows for every count would otherwise be held and shuffled.
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    got = {(r["fips"], r["sex"], r["age_group"], r["nationality"], r["born"]): (r["persons"], r["weighted_persons"]) for r in cube.collect()}
+    traits = {
+        1: ("H", "under 18", "Spanish", "Spain"), 2: ("M", "unknown", "foreign", "abroad"), 3: ("unknown", "65+", "Spanish", "unknown"),
+    }
+    areas = {1: ("00", "00010100100", "0001010010000001"), 2: ("00", "00010100100"), 3: ("00", "00010100200", "0001010020000001")}
+    want = {}
+    for record, weight in ((1, 1.0), (2, 2.0), (3, 0.5)):
+        for fips in areas[record]:
+            for key in itertools.product([fips], *[(t, "total") for t in traits[record]]):
+                n, w = want.get(key, (0, 0.0))
+                want[key] = (n + 1, w + weight)
+    assert got == want

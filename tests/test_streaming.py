@@ -59,6 +59,7 @@ def test_fact_deliveries_restart_gives_the_merge(spark, data_root, tmp_path):
 
 
 def test_fact_deliveries_of_a_table_in_several_files(spark, tmp_path):
+    # Made-up deliveries for the test; the second one corrects five areas.
     rows = [("P1", "A.csv", "2020-01-01 00:00:00", f"ES{i % 20:02d}", "SL020", i) for i in range(20)]
     rows += [("P1", "A.csv", "2021-01-01 00:00:00", f"ES{i:02d}", "SL020", 100 + i) for i in range(5)]
     facts = spark.createDataFrame(rows, "project string, source_file string, delivered_at string, geo string, sumlev string, pad_v1 long")
@@ -94,6 +95,7 @@ def test_registration_counts_restart_neither_loses_nor_doubles(spark, data_root,
 def test_registration_counts_of_a_table_in_several_files(spark, tmp_path):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
+    # Made-up register records for the test, five of them repeated.
     rows = [(f"r{i}", f"ES{i % 2}", f"2020-0{1 + i % 3}-15 10:00:00") for i in range(12)]
     residents = spark.createDataFrame(rows + rows[:5], "record_id string, municipality_code string, registered_at string")
     residents = residents.withColumn("registered_at", F.col("registered_at").cast("timestamp_ntz"))
